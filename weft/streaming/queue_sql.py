@@ -85,12 +85,12 @@ w AS (SELECT ingest_ts, unnest(words) AS word FROM t)
 """
 
 STREAM_WORD_COUNT = _WORDS + """
-SELECT epoch_ms(CAST(floor(epoch_ms(ingest_ts) / 5000) AS BIGINT) * 5000) AS bucket_start, word, COUNT(*) AS n
+SELECT make_timestamp(CAST(floor(epoch_us(ingest_ts) / 5000000) AS BIGINT) * 5000000) AS bucket_start, word, COUNT(*) AS n
 FROM w GROUP BY ALL
 """
 
 KAFKA_WORD_COUNT_RESUME = _WORDS + """
-SELECT epoch_ms(CAST(floor(epoch_ms(ingest_ts) / 2000) AS BIGINT) * 2000) AS bucket_start, word, COUNT(*) AS n
+SELECT make_timestamp(CAST(floor(epoch_us(ingest_ts) / 2000000) AS BIGINT) * 2000000) AS bucket_start, word, COUNT(*) AS n
 FROM w GROUP BY ALL
 """
 
@@ -98,7 +98,7 @@ RUNNING_WORD_COUNT = _WORDS + "SELECT word, COUNT(*) AS n FROM w GROUP BY ALL"
 
 STREAM_RECORD_COUNT = _FIRST + """
 , p AS (SELECT ingest_ts, string_split(body, ',') AS f FROM msg WHERE topic = 'persons')
-SELECT epoch_ms(CAST(floor(epoch_ms(ingest_ts) / 5000) AS BIGINT) * 5000) AS bucket_start, COUNT(*) AS n
+SELECT make_timestamp(CAST(floor(epoch_us(ingest_ts) / 5000000) AS BIGINT) * 5000000) AS bucket_start, COUNT(*) AS n
 FROM p WHERE len(f) = 2 AND regexp_full_match(f[2], '-?[0-9]+') AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
 GROUP BY ALL
 """
