@@ -30,8 +30,11 @@ class CatalogTableSink:
         )
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        rows = df.withColumn("batch_id", F.lit(batch_id))
-        rows.write.option("partitionOverwriteMode", "dynamic").insertInto(self.table, overwrite=True)
+        """Replace partition ``batch_id`` with ``df`` (a static partition overwrite)."""
+        self.spark.sql(
+            f"INSERT OVERWRITE TABLE {self.table} PARTITION (batch_id = {int(batch_id)}) SELECT * FROM {{rows}}",
+            rows=df,
+        )
 
     def read(self) -> DataFrame:
         return self.spark.table(self.table)
