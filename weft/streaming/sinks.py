@@ -31,7 +31,7 @@ class CatalogTableSink:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Replace partition ``batch_id`` with ``df`` (a static partition overwrite)."""
-        self.spark.sql(
+        df.sparkSession.sql(
             f"INSERT OVERWRITE TABLE {self.table} PARTITION (batch_id = {int(batch_id)}) SELECT * FROM {{rows}}",
             rows=df,
         )
