@@ -26,7 +26,7 @@ from weft.session import new_run_dir
 from weft.sources.catalog import create_database
 from weft.sources.tables import read_table
 from weft.streaming.batches import init_log, read_log, sum_partials, write_batch
-from weft.streaming.partials import PartialJob, bucket_start, run_and_merge, summed
+from weft.streaming.partials import PartialJob, bucket_start, run_and_merge, since_earliest, summed
 from weft.streaming.runner import run_to_files
 from weft.streaming.sinks import CatalogTableSink, current_rows
 from weft.streaming.sources import table_stream
@@ -119,8 +119,7 @@ def parse_category_clicks(clicks: DataFrame, col: str = "line") -> DataFrame:
 def _touched_top(session: SparkSession, partials: str, schema, batch: DataFrame, window_keys: Sequence[str],
                  item: str, n: str, k: int) -> DataFrame:
     """Current top-``k`` rows of the windows this batch touched, from all partials."""
-    touched = batch.select(*window_keys).distinct()
-    log = read_log(session, partials, schema).drop("batch_id").join(touched, list(window_keys), "left_semi")
+    log = since_earliest(read_log(session, partials, schema).drop("batch_id"), batch, window_keys, "window_start")
     totals = sum_partials(log, [*window_keys, item], [n])
     return top_per_window(totals, window_keys, item, n, k)
 
@@ -173,10 +172,9 @@ def item_counts_to_table(sink, every: str = "5 seconds") -> PartialJob:
         return rows.groupBy("bucket_start", "item").agg(F.count(F.lit(1)).alias("n"))
 
     def after(session: SparkSession, batch: DataFrame, batch_id: int, partials: str) -> None:
-        touched = batch.select("bucket_start", "item")
         log = read_log(session, partials, batch.schema).drop("batch_id")
-        current = sum_partials(log.join(touched, ["bucket_start", "item"], "left_semi"), ["bucket_start", "item"],
-                               ["n"])
+        current = sum_partials(since_earliest(log, batch, ["bucket_start", "item"], "bucket_start"),
+                               ["bucket_start", "item"], ["n"])
         sink.write(current, batch_id)
 
     return PartialJob(partial=partial, merge=summed(["bucket_start", "item"], ["n"]), after_batch=after)

@@ -16,7 +16,7 @@ from weft.functions.text import split_all
 from weft.streaming.batches import init_log, read_log, write_batch
 
 MESSAGE_ID = ["topic", "kafka_partition", "msg_offset"]
-SEEN_SCHEMA = "topic string, kafka_partition int, msg_offset bigint"
+SEEN_SCHEMA = "topic string, kafka_partition int, msg_offset bigint, ingest_ts timestamp"
 
 
 def first_in_batch(batch: DataFrame) -> DataFrame:
@@ -26,16 +26,30 @@ def first_in_batch(batch: DataFrame) -> DataFrame:
     return batch.groupBy(*MESSAGE_ID).agg(first).select(*MESSAGE_ID, "_first.*")
 
 
-def first_deliveries(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+def first_deliveries(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int,
+                     horizon: str | None = None) -> DataFrame:
     """Messages of this batch that were never delivered in an earlier batch.
 
+    The ids taken by earlier batches are scanned once and probed against this batch's
+    ids (a semi join whose small side Spark broadcasts at run time), so the seen log
+    is never shuffled.  ``horizon`` (e.g. ``"7 days"``) bounds how far back a
+    redelivery is looked for: older seen files are skipped through their Parquet
+    statistics on ``ingest_ts``.  Without it every earlier id is checked (exact).
+
     Records this batch's new ids under ``seen_path`` (replacing the batch's folder, so
     a replay stays exact) and returns them, cached; the caller unpersists.  The log
     must exist (:func:`weft.streaming.batches.init_log` with ``SEEN_SCHEMA``).
     """
-    earlier = read_log(spark, seen_path, SEEN_SCHEMA, before=batch_id).select(*MESSAGE_ID)
-    new = first_in_batch(batch).join(earlier, on=MESSAGE_ID, how="left_anti").persist()
-    write_batch(new.select(*MESSAGE_ID), seen_path, batch_id)
+    firsts = first_in_batch(batch).persist()
+    earlier = read_log(spark, seen_path, SEEN_SCHEMA, before=batch_id)
+    if horizon is not None:
+        oldest = firsts.agg(F.min("ingest_ts")).first()[0]
+        if oldest is not None:
+            earlier = earlier.filter(F.col("ingest_ts") >= F.lit(oldest) - F.expr(f"INTERVAL {horizon}"))
+    already = earlier.select(*MESSAGE_ID).join(firsts.select(*MESSAGE_ID), MESSAGE_ID, "left_semi")
+    new = firsts.join(already, on=MESSAGE_ID, how="left_anti").persist()
+    write_batch(new.select(*MESSAGE_ID, "ingest_ts"), seen_path, batch_id)
+    firsts.unpersist()
     return new
 
 

@@ -32,6 +32,7 @@ class PartialJob:
     partial: Transform
     merge: Transform
     first_delivery: bool = False
+    redelivery_horizon: str | None = None
     after_batch: Callable[[SparkSession, DataFrame, int, str], None] | None = field(default=None)
 
 
@@ -64,7 +65,10 @@ def run_partial_job(spark: SparkSession, stream: DataFrame, job: PartialJob, wor
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        rows = first_deliveries(session, batch, paths["seen"], batch_id) if job.first_delivery else batch
+        if job.first_delivery:
+            rows = first_deliveries(session, batch, paths["seen"], batch_id, job.redelivery_horizon)
+        else:
+            rows = batch
         partial = job.partial(rows)
         write_batch(partial, paths["partials"], batch_id)
         if job.after_batch is not None:
@@ -89,6 +93,19 @@ def run_and_merge(spark: SparkSession, stream: DataFrame, job: PartialJob, workd
     return merged(spark, stream, job, workdir)
 
 
+def since_earliest(log: DataFrame, touched: DataFrame, keys: Sequence[str], time_col: str) -> DataFrame:
+    """Rows of ``log`` whose ``keys`` occur in ``touched``.
+
+    ``log`` is first cut to ``time_col >= min(touched.time_col)``; with a stream in
+    time order that skips the files of old batches through their Parquet statistics.
+    The semi join then probes the remaining rows against the (small) touched keys.
+    """
+    earliest = touched.agg(F.min(time_col)).first()[0]
+    if earliest is not None:
+        log = log.filter(F.col(time_col) >= F.lit(earliest))
+    return log.join(touched.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def bucket_start(ts: str, every: str):
     """Start of the tumbling interval of length ``every`` holding ``ts``."""
     return F.window(ts, every).start
