@@ -98,20 +98,31 @@ def unique_visitors(logs: DataFrame, day: DateLike = None) -> DataFrame:
     )
 
 
-def approx_unique_visitors(logs: DataFrame, day: DateLike = None, rsd: float = 0.01) -> DataFrame:
-    """``day, page_id, uv_estimate``: HyperLogLog++ estimate of distinct signed-in viewers.
-
-    One mergeable sketch per group and no shuffle of user ids, for pages too busy for
-    exact counting.  With ``rsd=0.01`` the standard error is 1%; small counts are
-    close to exact.
+def approx_unique_visitors(logs: DataFrame, day: DateLike = None, lg_config_k: int = 14) -> DataFrame:
+    """``day, page_id, uv_estimate``: HyperLogLog estimate of distinct signed-in viewers.
+
+    One mergeable sketch per group, built map-side, so user ids are never shuffled;
+    busy pages cost one sketch per task instead of one row per distinct user.  The
+    sketch keeps small groups as compact lists (nearly exact) and switches to
+    ``2^lg_config_k`` registers only for large ones; ``lg_config_k=14`` has a relative
+    standard error of about 0.8%.  Anonymous views add nothing; a page with only
+    anonymous views estimates 0.
     """
+    sketch = F.hll_sketch_agg("user_id", lg_config_k)
     return (
         views(logs, day)
         .groupBy("day", "page_id")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("uv_estimate"))
+        .agg(F.hll_sketch_estimate(sketch).cast("double").alias("uv_estimate"))
     )
 
 
+def daily_visitor_sketches(logs: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """``day, page_id, sketch``: the per-day visitor sketches themselves (binary), which
+    can be stored and later merged with ``hll_union_agg`` into weeks or months
+    without rereading the log."""
+    return views(logs).groupBy("day", "page_id").agg(F.hll_sketch_agg("user_id", lg_config_k).alias("sketch"))
+
+
 def hot_channels(logs: DataFrame, day: DateLike = None) -> DataFrame:
     """``day, channel, pv``: views per channel as written (NULL is one channel)."""
     return (
