@@ -183,3 +183,21 @@ def test_text_files_round_trip_keeps_carriage_returns(spark, tmp_path):
     files.write_text(df, str(tmp_path / "t"))
     back = sorted(r[0] for r in rows(files.read_text(spark, str(tmp_path / "t"))))
     assert back == ["", "a b\r", "c\td"]
+
+
+def test_json_column_and_literal_rows(spark):
+    df = lines(spark, ['{"k": 69, "x": "a"}', '{"k": "zz"}', "{broken"])
+    got = rows(files.parse_json_column(df, "line", "k bigint, x string"))
+    assert got == [(69, "a"), (None, None), (None, None)]
+    lookup = files.from_rows(spark, [(1, "one"), (2, "two")], "id int, label string")
+    assert lookup.count() == 2
+
+
+def test_agent_events_decode_bodies(spark, tmp_path):
+    from weft.streaming.runner import run_to_files
+    from weft.streaming.sources import agent_event_stream
+
+    spark.createDataFrame([(b"hello agent",), (b"\xff",), (None,)], "body binary").write.parquet(
+        str(tmp_path / "events"))
+    run_to_files(agent_event_stream(spark, str(tmp_path / "events")), str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert rows(spark.read.parquet(str(tmp_path / "out"))) == [("hello agent",)]

@@ -41,6 +41,17 @@ def write_json(df: DataFrame, path: str, mode: str = "error") -> None:
     df.write.mode(mode).json(path)
 
 
+def parse_json_column(df: DataFrame, col: str, schema: StructType | str, keep: Sequence[str] = ()) -> DataFrame:
+    """Expand JSON text already in a column into typed columns with a fixed schema;
+    a missing member is NULL and a malformed line gives all NULLs."""
+    return df.select(*keep, F.from_json(F.col(col), schema).alias("_j")).select(*keep, "_j.*")
+
+
+def from_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """A small literal table (a lookup side); its size is known, so joins may broadcast it."""
+    return spark.createDataFrame(list(rows), schema)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:

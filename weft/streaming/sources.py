@@ -73,6 +73,15 @@ def kafka_stream(spark: SparkSession, brokers: str, topics: str | list[str], sta
     )
 
 
+def agent_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``line`` rows from log-agent events landed as Parquet files with a ``body``
+    binary column.  Bodies are decoded as UTF-8; invalid ones become NULL and are
+    dropped rather than turned into object ids."""
+    events = parquet_stream(spark, path, "body binary", max_files_per_trigger)
+    line = F.try_validate_utf8(F.col("body").cast("string"))
+    return events.select(line.alias("line")).filter(F.col("line").isNotNull())
+
+
 def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     """``line`` rows from a TCP text socket (cannot be replayed after a failure)."""
     return (
