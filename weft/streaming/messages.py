@@ -20,10 +20,27 @@ SEEN_SCHEMA = "topic string, kafka_partition int, msg_offset bigint, ingest_ts t
 
 
 def first_in_batch(batch: DataFrame) -> DataFrame:
-    """One row per message id: its earliest delivery in this batch."""
-    rest = [c for c in batch.columns if c not in MESSAGE_ID]
-    first = F.min_by(F.struct(*rest), F.col("ingest_ts")).alias("_first")
-    return batch.groupBy(*MESSAGE_ID).agg(first).select(*MESSAGE_ID, "_first.*")
+    """One row per message id: its earliest delivery in this batch.
+
+    Only ids and arrival times are shuffled to find ids delivered more than once in
+    the batch (a small set, which adaptive execution broadcasts); messages delivered
+    once pass through without their bodies being shuffled.  Of several copies with
+    the same earliest arrival time one is kept.
+    """
+    repeated = (
+        batch.groupBy(*MESSAGE_ID)
+        .agg(F.count(F.lit(1)).alias("_copies"), F.min("ingest_ts").alias("_first_ts"))
+        .filter(F.col("_copies") > 1)
+        .drop("_copies")
+    )
+    once = batch.join(repeated, MESSAGE_ID, "left_anti")
+    earliest = (
+        batch.join(repeated, MESSAGE_ID, "inner")
+        .filter(F.col("ingest_ts") == F.col("_first_ts"))
+        .dropDuplicates(MESSAGE_ID)
+        .select(*batch.columns)
+    )
+    return once.unionByName(earliest)
 
 
 def first_deliveries(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int,
