@@ -85,3 +85,23 @@ def test_store_by_day_round_trip(spark, sf001, tmp_path):
     assert_matches_sql(out, sf001, __import__("weft.plans.weblog_sql", fromlist=["x"]).LOGS_PARTITIONED_BY_DAY)
     assert any(p.name.startswith("log_day=") for p in (tmp_path / "by_day").iterdir())
     assert out.count() == logs.count()
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_data_quality_reports_match_sql(spark, data_root, which):
+    folder = f"{data_root}/{which}"
+    logs = read_table(spark, folder, "page_logs")
+    assert_matches_sql(weblog.page_views_by_event_day(logs), folder, weblog_sql.PAGE_VIEWS_BY_EVENT_DAY)
+    assert_matches_sql(weblog.late_rows_per_day(logs), folder, weblog_sql.LATE_ROWS_PER_DAY)
+    assert_matches_sql(weblog.repeated_rows_per_day(logs), folder, weblog_sql.REPEATED_ROWS_PER_DAY)
+
+
+def test_weekly_sketches_within_five_percent_of_exact(spark, sf001):
+    from pyspark.sql import functions as F
+
+    logs = read_table(spark, sf001, "page_logs")
+    approx = {(r[0], r[1]): r[2] for r in rows(weblog.weekly_visitors_job(spark, sf001))}
+    views = weblog.views(logs).withColumn("week_start", F.date_trunc("week", "day").cast("date"))
+    exact = {(r[0], r[1]): r[2] for r in rows(views.groupBy("week_start", "page_id").agg(F.count_distinct("user_id")))}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[k] - n) <= 0.05 * n for k, n in exact.items())

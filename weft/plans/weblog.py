@@ -283,6 +283,51 @@ def read_stored_by_day(spark: SparkSession, path: str, day: DateLike = None) ->
     return stored.select("log_day", *LOG_COLUMNS[1:])
 
 
+def event_day(ts_millis: str = "ts_millis") -> Column:
+    """UTC date of the event time, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.col(ts_millis) / F.lit(86_400_000)).cast("int"))
+
+
+def page_views_by_event_day(logs: DataFrame) -> DataFrame:
+    """``day, page_id, pv``: views per page keyed by the UTC date of ``ts_millis``
+    rather than by the log file's date, so rows written late to the next day's file
+    count on the day they happened.  Rows without a valid time are left out."""
+    return (
+        logs.filter(is_view() & F.col("ts_millis").isNotNull())
+        .groupBy(event_day().alias("day"), "page_id")
+        .agg(F.count(F.lit(1)).alias("pv"))
+    )
+
+
+def late_rows_per_day(logs: DataFrame) -> DataFrame:
+    """``day, rows, late_rows``: per log-file day, rows whose event date is earlier
+    than the file's date (delivered late), for sizing reprocessing windows."""
+    with_days = with_day(logs).withColumn("event_day", event_day())
+    return with_days.groupBy("day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("event_day") < F.col("day")).cast("bigint").alias("late_rows"),
+    )
+
+
+def repeated_rows_per_day(logs: DataFrame) -> DataFrame:
+    """``day, distinct_rows, extra_copies``: per log-file day, the distinct rows and
+    the number of surplus copies of rows delivered more than once."""
+    copies = with_day(logs).groupBy("day", *LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return copies.groupBy("day").agg(
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum(F.col("copies") - 1).cast("bigint").alias("extra_copies"),
+    )
+
+
+def weekly_visitors_from_sketches(sketches: DataFrame) -> DataFrame:
+    """``week_start, page_id, uv_estimate``: distinct visitors per page and ISO week,
+    merged from daily sketches (:func:`daily_visitor_sketches`) without the raw log."""
+    return (
+        sketches.groupBy(F.date_trunc("week", F.col("day")).cast("date").alias("week_start"), "page_id")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("uv_estimate"))
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables.
 
@@ -339,6 +384,22 @@ def count_log_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     return count_rows(_logs(spark, folder))
 
 
+def page_views_by_event_day_job(spark: SparkSession, folder: str) -> DataFrame:
+    return page_views_by_event_day(_logs(spark, folder))
+
+
+def late_rows_per_day_job(spark: SparkSession, folder: str) -> DataFrame:
+    return late_rows_per_day(_logs(spark, folder))
+
+
+def repeated_rows_per_day_job(spark: SparkSession, folder: str) -> DataFrame:
+    return repeated_rows_per_day(_logs(spark, folder))
+
+
+def weekly_visitors_job(spark: SparkSession, folder: str) -> DataFrame:
+    return weekly_visitors_from_sketches(daily_visitor_sketches(_logs(spark, folder)))
+
+
 def logs_partitioned_by_day_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store ``page_logs`` partitioned by day under ``target`` (a new folder under the
     work folder when omitted) and return the stored table read back."""

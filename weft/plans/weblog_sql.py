@@ -92,3 +92,24 @@ SELECT CAST(strptime(log_date, '%Y-%m-%d') AS DATE) AS log_day,
        ts_millis, user_id, page_id, channel, action
 FROM page_logs
 """
+
+PAGE_VIEWS_BY_EVENT_DAY = """
+SELECT CAST(epoch_ms(ts_millis) AS DATE) AS day, page_id, COUNT(*) AS pv
+FROM page_logs WHERE action = 'View' AND ts_millis IS NOT NULL GROUP BY ALL
+"""
+
+LATE_ROWS_PER_DAY = """
+SELECT CAST(strptime(log_date, '%Y-%m-%d') AS DATE) AS day, COUNT(*) AS rows,
+       CAST(COUNT(*) FILTER (WHERE CAST(epoch_ms(ts_millis) AS DATE)
+                                   < CAST(strptime(log_date, '%Y-%m-%d') AS DATE)) AS BIGINT) AS late_rows
+FROM page_logs GROUP BY ALL
+"""
+
+REPEATED_ROWS_PER_DAY = """
+WITH c AS (
+  SELECT CAST(strptime(log_date, '%Y-%m-%d') AS DATE) AS day, log_date, ts_millis, user_id, page_id, channel,
+         action, COUNT(*) AS copies
+  FROM page_logs GROUP BY ALL
+)
+SELECT day, COUNT(*) AS distinct_rows, CAST(SUM(copies - 1) AS BIGINT) AS extra_copies FROM c GROUP BY day
+"""
