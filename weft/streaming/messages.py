@@ -53,20 +53,22 @@ def first_deliveries(spark: SparkSession, batch: DataFrame, seen_path: str, batc
     redelivery is looked for: older seen files are skipped through their Parquet
     statistics on ``ingest_ts``.  Without it every earlier id is checked (exact).
 
-    Records this batch's new ids under ``seen_path`` (replacing the batch's folder, so
+    The first batch of a job has no earlier batches and skips the lookup.  Records
+    this batch's new ids under ``seen_path`` (replacing the batch's folder, so
     a replay stays exact) and returns them, cached; the caller unpersists.  The log
     must exist (:func:`weft.streaming.batches.init_log` with ``SEEN_SCHEMA``).
     """
-    firsts = first_in_batch(batch).persist()
-    earlier = read_log(spark, seen_path, SEEN_SCHEMA, before=batch_id)
-    if horizon is not None:
-        oldest = firsts.agg(F.min("ingest_ts")).first()[0]
-        if oldest is not None:
-            earlier = earlier.filter(F.col("ingest_ts") >= F.lit(oldest) - F.expr(f"INTERVAL {horizon}"))
-    already = earlier.select(*MESSAGE_ID).join(firsts.select(*MESSAGE_ID), MESSAGE_ID, "left_semi")
-    new = firsts.join(already, on=MESSAGE_ID, how="left_anti").persist()
+    firsts = first_in_batch(batch)
+    if batch_id > 0:
+        earlier = read_log(spark, seen_path, SEEN_SCHEMA, before=batch_id)
+        if horizon is not None:
+            oldest = batch.agg(F.min("ingest_ts")).first()[0]
+            if oldest is not None:
+                earlier = earlier.filter(F.col("ingest_ts") >= F.lit(oldest) - F.expr(f"INTERVAL {horizon}"))
+        already = earlier.select(*MESSAGE_ID).join(batch.select(*MESSAGE_ID), MESSAGE_ID, "left_semi")
+        firsts = firsts.join(already, on=MESSAGE_ID, how="left_anti")
+    new = firsts.persist()
     write_batch(new.select(*MESSAGE_ID, "ingest_ts"), seen_path, batch_id)
-    firsts.unpersist()
     return new
 
 

@@ -66,6 +66,8 @@ def run_partial_job(spark: SparkSession, stream: DataFrame, job: PartialJob, wor
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         if job.first_delivery:
+            # the batch is read by several steps; keep one copy instead of rescanning
+            batch = batch.persist()
             rows = first_deliveries(session, batch, paths["seen"], batch_id, job.redelivery_horizon)
         else:
             rows = batch
@@ -75,6 +77,7 @@ def run_partial_job(spark: SparkSession, stream: DataFrame, job: PartialJob, wor
             job.after_batch(session, partial, batch_id, paths["partials"])
         if job.first_delivery:
             rows.unpersist()
+            batch.unpersist()
 
     return run_foreach_batch(stream, handle, paths["checkpoint"], trigger, wait=wait)
 
