@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tests.helpers import rows
 from weft.streaming import click_streams, weblog_stream, word_streams
 from weft.streaming.partials import merged, run_partial_job
@@ -163,3 +165,21 @@ def test_top_items_table_tracks_windows_across_batches(spark, tmp_path):
     books = [(r[2], r[3], r[4]) for r in got if r[0] == at(0) and r[1] == "books"]
     assert books == [(1, "i1", 3), (2, "i2", 2)]
     assert sorted({r[0] for r in got}) == [at(-40), at(-20), at(0)]
+
+
+def test_closed_windows_emit_final_top_keywords(spark, tmp_path):
+    from weft.streaming.windows import append_top_k, closed_window_counts
+
+    # searches at seconds 5, 25, 25 and 65; the last row (made up for the test, an
+    # hour later) only moves the watermark so that every earlier window closes
+    batches = [[("a,t", at(5)), ("a,t", at(25))], [("b,t", at(25)), ("b,t", at(65))], [("z,t", at(3600))]]
+    source = parquet_stream(spark, stage(spark, str(tmp_path / "in"), batches, CLICK_SCHEMA),
+                            spark.createDataFrame([], CLICK_SCHEMA).schema, max_files_per_trigger=1)
+    searches = source.withColumn("keyword", F.substring_index("line", ",", 1))
+    counts = closed_window_counts(searches, "arrival_ts", ["keyword"], "60 seconds", "20 seconds", "1 minute")
+    db = create_database(spark, str(tmp_path / "db"))
+    sink = CatalogTableSink(spark, db, "top_keywords",
+                            "window_start timestamp, window_end timestamp, keyword string, n bigint, rank int")
+    append_top_k(counts, sink, [], "keyword", 1, str(tmp_path / "ck"))
+    got = {(r[0] - T0).total_seconds(): (r[2], r[3]) for r in rows(sink.read().drop("batch_id"))}
+    assert got == {-40: ("a", 1), -20: ("a", 2), 0: ("a", 2), 20: ("b", 2), 40: ("b", 1), 60: ("b", 1)}

@@ -54,8 +54,14 @@ def secondary_sort(df: DataFrame, first: str, second: str, ascending: bool = Tru
     """Total order on two columns, both ascending or both descending.
 
     A range-partitioned sort: each task sorts one key range, so the output is ordered
-    across partitions without a single-task merge.
+    across partitions without a single-task merge.  Rows with equal keys may come in
+    any order, so a row id is added as a last sort key: a pair repeated millions of
+    times is then split over several ranges instead of landing in one task.
     """
+    tie = "_row_id"
+    keyed = df.withColumn(tie, F.monotonically_increasing_id())
     if ascending:
-        return df.orderBy(F.asc(first), F.asc(second))
-    return df.orderBy(F.desc(first), F.desc(second))
+        ordered = keyed.orderBy(F.asc(first), F.asc(second), F.asc(tie))
+    else:
+        ordered = keyed.orderBy(F.desc(first), F.desc(second), F.asc(tie))
+    return ordered.drop(tie)

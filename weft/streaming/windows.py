@@ -1,0 +1,61 @@
+"""Watermarked window counts for long-running streams, emitted once per window.
+
+These operators suit dashboards and sinks that want each window exactly once, when
+it is complete: the watermark (latest event time seen minus ``lateness``) closes a
+window, append mode then emits its final counts, and the state store frees it.  Rows
+arriving later than ``lateness`` behind the newest event are dropped by design, and
+the newest windows are only emitted once later rows move the watermark past them.
+Where every row must count however late it comes, use the partial-aggregate jobs of
+:mod:`weft.streaming.partials` instead.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+
+def closed_window_counts(stream: DataFrame, ts: str, keys: Sequence[str], length: str,
+                         slide: str | None = None, lateness: str = "10 minutes", out: str = "n") -> DataFrame:
+    """``window_start, window_end, *keys, n`` for windows the watermark has closed
+    (use with append output mode)."""
+    window = F.window(ts, length, slide) if slide else F.window(ts, length)
+    counts = (
+        stream.withWatermark(ts, lateness)
+        .groupBy(window.alias("window"), *keys)
+        .agg(F.count(F.lit(1)).alias(out))
+    )
+    return counts.select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *keys, out
+    )
+
+
+def top_k_of_closed_windows(counts: DataFrame, partition: Sequence[str], item: str, k: int,
+                            n: str = "n") -> DataFrame:
+    """Rank the rows of closed windows (a micro-batch of :func:`closed_window_counts`
+    output, where every key of a window arrives together) and keep the top ``k``."""
+    order = Window.partitionBy("window_start", *partition).orderBy(F.desc(n), F.asc(item))
+    return counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+
+
+def append_top_k(counts: DataFrame, sink, partition: Sequence[str], item: str, k: int, checkpoint: str,
+                 n: str = "n", trigger: str | None = None, wait: bool = True):
+    """Write the top ``k`` items of every closed window to ``sink`` (a table sink with
+    ``write(df, batch_id)``); a window is written once, in the batch that closes it."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        sink.write(top_k_of_closed_windows(batch, partition, item, k, n), batch_id)
+
+    query = (
+        counts.writeStream.outputMode("append").foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+    )
+    query = query.trigger(availableNow=True) if trigger is None else query.trigger(processingTime=trigger)
+    started = query.start()
+    if wait and trigger is None:
+        started.awaitTermination()
+    return started
+
