@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from weft.functions.parse import loose_date, strict_int
 from weft.functions.text import split_all
-from weft.streaming.batches import init_log, read_log, write_batch
+from weft.streaming.batches import read_log, write_batch
 
 MESSAGE_ID = ["topic", "kafka_partition", "msg_offset"]
 SEEN_SCHEMA = "topic string, kafka_partition int, msg_offset bigint, ingest_ts timestamp"
@@ -55,8 +55,7 @@ def first_deliveries(spark: SparkSession, batch: DataFrame, seen_path: str, batc
 
     The first batch of a job has no earlier batches and skips the lookup.  Records
     this batch's new ids under ``seen_path`` (replacing the batch's folder, so
-    a replay stays exact) and returns them, cached; the caller unpersists.  The log
-    must exist (:func:`weft.streaming.batches.init_log` with ``SEEN_SCHEMA``).
+    a replay stays exact) and returns them, cached; the caller unpersists.
     """
     firsts = first_in_batch(batch)
     if batch_id > 0:

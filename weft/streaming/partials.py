@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.streaming.batches import init_log, read_log, sum_partials, write_batch
-from weft.streaming.messages import SEEN_SCHEMA, first_deliveries
+from weft.streaming.messages import first_deliveries
 from weft.streaming.runner import run_foreach_batch
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -60,8 +60,6 @@ def run_partial_job(spark: SparkSession, stream: DataFrame, job: PartialJob, wor
     paths = layout(workdir)
     schema = partial_schema(spark, stream, job)
     init_log(spark, paths["partials"], schema)
-    if job.first_delivery:
-        init_log(spark, paths["seen"], SEEN_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from weft.session import new_run_dir
 from weft.streaming.batches import init_log, write_batch
-from weft.streaming.messages import MESSAGE_ID, SEEN_SCHEMA, decoded, first_deliveries, parse_userlogs, undecodable
+from weft.streaming.messages import MESSAGE_ID, decoded, first_deliveries, parse_userlogs, undecodable, userlog_fields
 from weft.streaming.partials import PartialJob, bucket_start, run_and_merge, summed
 from weft.streaming.runner import run_foreach_batch
 from weft.streaming.sources import table_stream
@@ -128,30 +128,31 @@ def ingest_userlogs(spark: SparkSession, stream: DataFrame, target: str, quarant
     Both outputs are written per batch (``batch_id=N``), so a replayed batch rewrites
     its own folders and nothing is appended twice.
     """
-    init_log(spark, seen, SEEN_SCHEMA)
     init_log(spark, target, INGESTED_SCHEMA.removesuffix(", batch_id int"))
+    fields = userlog_fields("body", strict_date=True)
+    columns = ["kafka_partition", "msg_offset", "log_date", "ts", "user_id", "page_id", "channel", "action"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        batch = batch.persist()
         firsts = first_deliveries(session, batch, seen, batch_id)
-        logs = firsts.filter(F.col("topic") == USERLOGS)
         body = F.try_validate_utf8(F.col("value").cast("string"))
-        fields = parse_userlogs(logs.withColumn("body", body), strict_date=True, keep=("kafka_partition", "msg_offset"))
-        write_batch(
-            fields.select("kafka_partition", "msg_offset", "log_date", "ts", "user_id", "page_id", "channel",
-                          "action"),
-            target, batch_id,
+        parsed = (
+            firsts.filter(F.col("topic") == USERLOGS)
+            .withColumn("body", body)
+            .select(*MESSAGE_ID, "value", "body", *[v.alias(k) for k, v in fields.items()])
+            .persist()
         )
-        decodable = logs.withColumn("body", body)
-        bad = decodable.join(fields.select("kafka_partition", "msg_offset"), ["kafka_partition", "msg_offset"],
-                             "left_anti")
-        write_batch(
-            bad.select(*MESSAGE_ID, "value", F.when(undecodable(bad), "undecodable")
-                       .when(F.col("value").isNull() | (F.col("body") == ""), "empty")
-                       .otherwise("malformed").alias("reason")),
-            quarantine, batch_id,
+        write_batch(parsed.filter("valid").select(*columns), target, batch_id)
+        reason = (
+            F.when(undecodable(parsed), "undecodable")
+            .when(F.col("value").isNull() | (F.col("body") == ""), "empty")
+            .otherwise("malformed")
         )
-        firsts.unpersist()
+        write_batch(parsed.filter(~F.col("valid")).select(*MESSAGE_ID, "value", reason.alias("reason")),
+                    quarantine, batch_id)
+        for cached in (parsed, firsts, batch):
+            cached.unpersist()
 
     return run_foreach_batch(stream, handle, checkpoint, trigger, wait=wait)
 
