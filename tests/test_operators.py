@@ -201,3 +201,28 @@ def test_agent_events_decode_bodies(spark, tmp_path):
         str(tmp_path / "events"))
     run_to_files(agent_event_stream(spark, str(tmp_path / "events")), str(tmp_path / "out"), str(tmp_path / "ck"))
     assert rows(spark.read.parquet(str(tmp_path / "out"))) == [("hello agent",)]
+
+
+def test_convert_appends_on_rerun(spark, tmp_path):
+    src = tmp_path / "people.json"
+    src.write_text('{"name": "Ann", "age": 3}\n{"name": "Bo"}\n')
+    dst = str(tmp_path / "names")
+    files.convert(spark, str(src), dst, ["name"])
+    files.convert(spark, str(src), dst, ["name"])
+    assert sorted(r[0] for r in rows(spark.read.parquet(dst))) == ["Ann", "Ann", "Bo", "Bo"]
+
+
+def test_delimited_catalog_table(spark, tmp_path):
+    db = catalog.create_database(spark, str(tmp_path / "db3"))
+    catalog.create_table(spark, db, "scores", "name string, score int", fmt="csv", options={"sep": "\t"})
+    (tmp_path / "score.txt").write_text("Michael\t98\nAndy\t95\nJustin\t91\n")
+    catalog.load_delimited(spark, str(tmp_path / "score.txt"), db, "scores", sep="\t")
+    joined = catalog.sql_over(spark, "SELECT name FROM {s} WHERE score > 92", s=spark.table(f"{db}.scores"))
+    assert sorted(r[0] for r in rows(joined)) == ["Andy", "Michael"]
+
+
+def test_field_at_and_lengths(spark):
+    df = lines(spark, ["a,b,,", "x", "😀é"])
+    got = rows(df.select(text.field_at("line", ",", 2), text.field_at("line", ",", 1),
+                         text.code_points("line"), text.utf16_units("line")))
+    assert got == [("", "b", 5, 5), (None, None, 1, 1), (None, None, 2, 3)]
