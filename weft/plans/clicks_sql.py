@@ -2,6 +2,6 @@
 ``block_list`` (DuckDB)."""
 
 EXCLUDE_BLOCKED_CLICKS = """
-SELECT line, arrival_ts FROM category_clicks
+SELECT line, CAST(arrival_ts AS TIMESTAMP) AS arrival_ts FROM category_clicks
 WHERE split_part(line, ' ', 1) NOT IN (SELECT name FROM block_list WHERE flag)
 """

@@ -69,7 +69,7 @@ SELECT {_bucket('arrival_ts', 5)} AS bucket_start, item, COUNT(*) AS n FROM {_VA
 """
 
 STREAM_BLACKLIST_FILTER = """
-SELECT line, arrival_ts FROM category_clicks
+SELECT line, CAST(arrival_ts AS TIMESTAMP) AS arrival_ts FROM category_clicks
 WHERE split_part(line, ' ', 1) NOT IN (SELECT name FROM block_list WHERE flag)
 """
 
