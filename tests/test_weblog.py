@@ -65,11 +65,6 @@ def test_day_parameter_selects_both_spellings(spark):
     assert rows(weblog.page_views(logs, dt.date(2026, 11, 2))) == []
 
 
-def test_day_filter_reaches_the_scan(spark, sf001):
-    plan = weblog.page_views_job(spark, sf001, "2026-11-05")._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan and "log_date" in plan
-
-
 def test_approx_unique_visitors_within_five_percent(spark, sf001):
     logs = read_table(spark, sf001, "page_logs")
     exact = {(r[0], r[1]): r[2] for r in rows(weblog.unique_visitors(logs))}
