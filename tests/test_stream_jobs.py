@@ -62,3 +62,11 @@ def test_sql_per_batch_word_counts(spark, data_root):
     counts = word_streams.stream_sql_word_count_job(spark, folder)
     total = counts.groupBy().sum("n").first()[0]
     assert total > 0 and set(counts.columns) == {"batch_id", "word", "n"}
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_added_stream_reports(spark, data_root, which):
+    folder = f"{data_root}/{which}"
+    assert_matches_sql(weblog_stream.stream_late_rows_job(spark, folder), folder, queue_sql.STREAM_LATE_ROWS)
+    assert_matches_sql(click_streams.ad_click_busy_addresses_job(spark, folder), folder,
+                       click_sql.AD_CLICK_BUSY_ADDRESSES)

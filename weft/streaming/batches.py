@@ -19,8 +19,9 @@ EMPTY_BATCH = -1
 
 def init_log(spark: SparkSession, path: str, schema: StructType | str) -> None:
     """Create the log with an empty ``batch_id=-1`` part so it can be read (with its
-    schema) before the first batch arrives.  Safe to call again."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/batch_id={EMPTY_BATCH}")
+    schema) before the first batch arrives.  A log that already exists is left as it
+    is, so resuming a job never rewrites earlier output."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch_id={EMPTY_BATCH}")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:

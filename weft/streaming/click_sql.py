@@ -21,6 +21,16 @@ FROM ad_click_log GROUP BY ALL HAVING COUNT(*) <= 100
 """
 
 
+AD_CLICK_BUSY_ADDRESSES = f"""
+WITH c AS (
+  SELECT {_bucket('arrival_ts', 86400)} AS bucket_start, ip, COUNT(*) AS clicks FROM ad_click_log GROUP BY ALL
+)
+SELECT * FROM (
+  SELECT bucket_start, ip, clicks, clicks / SUM(clicks) OVER (PARTITION BY bucket_start) AS share FROM c
+) WHERE clicks > 100
+"""
+
+
 def _windows(source: str, select: str, length: int, slide: int) -> str:
     n = length // slide
     us = slide * 1_000_000

@@ -105,6 +105,26 @@ def hot_keywords(length: str = "60 seconds", slide: str = "20 seconds", k: int =
     return PartialJob(partial=counts.partial, merge=merge)
 
 
+def busy_addresses(every: str = "1 day", cap: int = 100) -> PartialJob:
+    """``bucket_start, ip, clicks, share``: per interval, client addresses with more than
+    ``cap`` clicks (the rejected side of the daily cap) and their share of all clicks
+    in the interval."""
+
+    def partial(clicks: DataFrame) -> DataFrame:
+        return (
+            clicks.withColumn("bucket_start", bucket_start("arrival_ts", every))
+            .groupBy("bucket_start", "ip")
+            .agg(F.count(F.lit(1)).alias("clicks"))
+        )
+
+    def merge(log: DataFrame) -> DataFrame:
+        totals = sum_partials(log, ["bucket_start", "ip"], ["clicks"])
+        share = F.col("clicks") / F.sum("clicks").over(Window.partitionBy("bucket_start"))
+        return totals.withColumn("share", share).filter(F.col("clicks") > cap)
+
+    return PartialJob(partial=partial, merge=merge)
+
+
 def parse_category_clicks(clicks: DataFrame, col: str = "line") -> DataFrame:
     """``user, item, category`` of lines with exactly three space-separated fields
     (after removing trailing spaces); other lines are dropped."""
@@ -256,6 +276,12 @@ def ip_daily_click_cap_job(spark: SparkSession, folder: str, cap: int = 100, wor
                          workdir or new_run_dir(spark, "ip-cap"))
 
 
+def ad_click_busy_addresses_job(spark: SparkSession, folder: str, cap: int = 100,
+                                workdir: str | None = None) -> DataFrame:
+    return run_and_merge(spark, table_stream(spark, folder, "ad_click_log"), busy_addresses("1 day", cap),
+                         workdir or new_run_dir(spark, "busy-ips"))
+
+
 def sliding_keyword_counts_job(spark: SparkSession, folder: str, workdir: str | None = None) -> DataFrame:
     return run_and_merge(spark, table_stream(spark, folder, "search_log"), keyword_counts(),
                          workdir or new_run_dir(spark, "keywords"))

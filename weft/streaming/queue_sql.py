@@ -68,6 +68,20 @@ SELECT window_start, CAST(rank AS INTEGER) AS rank, page_id, pv FROM (
 ) WHERE rank <= 3
 """
 
+STREAM_LATE_ROWS = _FIRST + """
+, f AS (SELECT ingest_ts, string_split(body, chr(9)) AS f FROM msg WHERE topic = 'userlogs'),
+logs AS (
+  SELECT ingest_ts, TRY_CAST(f[2] AS BIGINT) AS ts_millis FROM f
+  WHERE len(f) = 6 AND regexp_full_match(f[2], '-?[0-9]+') AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+    AND regexp_full_match(f[4], '-?[0-9]+') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL
+    AND (f[3] = 'null' OR (regexp_full_match(f[3], '-?[0-9]+') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL))
+)
+SELECT epoch_ms(CAST(floor(ts_millis / 3600000) AS BIGINT) * 3600000) AS bucket_start, COUNT(*) AS rows,
+       CAST(COUNT(*) FILTER (WHERE epoch_us(ingest_ts) > ts_millis * 1000 + 600000000) AS BIGINT) AS late_rows,
+       MAX(epoch_us(ingest_ts) // 1000 - ts_millis) AS max_lag_ms
+FROM logs GROUP BY ALL
+"""
+
 WEBLOG_STREAM_INGEST = _USERLOGS + """
 SELECT kafka_partition, msg_offset, CAST(strptime(date_text, '%Y-%m-%d') AS DATE) AS log_date,
        epoch_ms(ts_millis) AS ts, user_id, page_id, channel, action

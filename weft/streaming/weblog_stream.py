@@ -120,6 +120,35 @@ def hot_pages_stream(length: str = "60 seconds", slide: str = "20 seconds", k: i
     return PartialJob(partial=partial, merge=merge, first_delivery=True)
 
 
+def late_rows_stream(every: str = "1 hour", bound: str = "10 minutes") -> PartialJob:
+    """``bucket_start, rows, late_rows, max_lag_ms``: per interval of event time,
+    valid web-log rows, those that reached the queue more than ``bound`` after their
+    event time, and the largest lag seen; used to size watermarks and reprocessing."""
+    bound_seconds = F.expr(f"INTERVAL {bound}")
+
+    def partial(m: DataFrame) -> DataFrame:
+        rows = _rows_with_arrival(m).withColumn("bucket_start", bucket_start("ts", every))
+        lag = F.unix_millis("ingest_ts") - F.col("ts_millis")
+        return rows.groupBy("bucket_start").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("ingest_ts") > F.col("ts") + bound_seconds).cast("bigint").alias("late_rows"),
+            F.max(lag).alias("max_lag_ms"),
+        )
+
+    def merge(log: DataFrame) -> DataFrame:
+        return log.groupBy("bucket_start").agg(
+            F.sum("rows").cast("bigint").alias("rows"),
+            F.sum("late_rows").cast("bigint").alias("late_rows"),
+            F.max("max_lag_ms").alias("max_lag_ms"),
+        )
+
+    return PartialJob(partial=partial, merge=merge, first_delivery=True)
+
+
+def _rows_with_arrival(messages: DataFrame) -> DataFrame:
+    return parse_userlogs(decoded(messages, [USERLOGS]), keep=("ingest_ts",))
+
+
 def ingest_userlogs(spark: SparkSession, stream: DataFrame, target: str, quarantine: str, checkpoint: str,
                     seen: str, trigger: str | None = None, wait: bool = True):
     """Validate and parse ``userlogs`` messages into typed rows appended to ``target``;
@@ -201,6 +230,11 @@ def stream_hot_pages_job(spark: SparkSession, folder: str, workdir: str | None =
     return _replay(spark, folder, hot_pages_stream(), "stream-hot-pages", workdir)
 
 
+def stream_late_rows_job(spark: SparkSession, folder: str, every: str = "1 hour", bound: str = "10 minutes",
+                         workdir: str | None = None) -> DataFrame:
+    return _replay(spark, folder, late_rows_stream(every, bound), "stream-late-rows", workdir)
+
+
 def weblog_stream_ingest_job(spark: SparkSession, folder: str, workdir: str | None = None) -> DataFrame:
     """Ingest the queue's web-log messages and return the parsed table."""
     base = workdir or new_run_dir(spark, "weblog-ingest")
