@@ -15,9 +15,13 @@ from weft.sources.tables import read_table, table_glob
 
 MESSAGE_COLUMNS = ["topic", "kafka_partition", "msg_offset", "msg_key", "value", "ingest_ts"]
 
+# Files admitted per micro-batch when a caller sets no limit: a backlog of a large
+# table is then worked off in bounded batches instead of one batch holding it all.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
 
 def table_stream(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Stream the files of table ``name`` in ``folder``; new files are picked up as
     they arrive.  The schema is taken from the table's metadata, not inferred."""
     schema = read_table(spark, folder, name).schema
@@ -27,7 +31,8 @@ def table_stream(spark: SparkSession, folder: str, name: str,
     return reader.parquet(table_glob(folder, name))
 
 
-def parquet_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str, schema,
+                   max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Stream new Parquet files landing in ``path``."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -35,7 +40,8 @@ def parquet_stream(spark: SparkSession, path: str, schema, max_files_per_trigger
     return reader.parquet(path)
 
 
-def text_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def text_file_stream(spark: SparkSession, path: str,
+                     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """``line`` rows of new text files in a watched folder; each file is read once
     (the checkpoint remembers which files were taken)."""
     reader = spark.readStream.format("text").option("lineSep", LINE_SEPARATOR)
