@@ -186,6 +186,7 @@ def test_text_files_round_trip_keeps_carriage_returns(spark, tmp_path):
 
 
 def test_json_column_and_literal_rows(spark):
+    # made-up JSON lines, one of them deliberately broken
     df = lines(spark, ['{"k": 69, "x": "a"}', '{"k": "zz"}', "{broken"])
     got = rows(files.parse_json_column(df, "line", "k bigint, x string"))
     assert got == [(69, "a"), (None, None), (None, None)]
@@ -197,6 +198,7 @@ def test_agent_events_decode_bodies(spark, tmp_path):
     from weft.streaming.runner import run_to_files
     from weft.streaming.sources import agent_event_stream
 
+    # made-up event bodies: one text, one byte that is not UTF-8, one missing
     spark.createDataFrame([(b"hello agent",), (b"\xff",), (None,)], "body binary").write.parquet(
         str(tmp_path / "events"))
     run_to_files(agent_event_stream(spark, str(tmp_path / "events")), str(tmp_path / "out"), str(tmp_path / "ck"))

@@ -32,6 +32,7 @@ def _lines(spark, *lines):
 
 
 def test_json_member_rules(spark):
+    # made-up people lines, some deliberately malformed
     lines = _lines(
         spark,
         '{"name": "Andy", "age": 30}',

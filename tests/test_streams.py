@@ -35,7 +35,8 @@ def log_line(user, page, channel, action, event_seconds):
     return f"2026-11-1\t{millis}\t{user}\t{page}\t{channel}\t{action}"
 
 
-# The six web-log rows of one interval, split over two files, plus a redelivery.
+# The six web-log rows of one interval, split over two files, plus a redelivery,
+# a body that is not UTF-8 and a short line; all made up for the test.
 WEBLOG_BATCHES = [
     [
         msg(0, log_line(1, 10, "Spark", "View", 1), 1),

@@ -79,7 +79,8 @@ def kafka_stream(spark: SparkSession, brokers: str, topics: str | list[str], sta
     )
 
 
-def agent_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def agent_event_stream(spark: SparkSession, path: str,
+                       max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """``line`` rows from log-agent events landed as Parquet files with a ``body``
     binary column.  Bodies are decoded as UTF-8; invalid ones become NULL and are
     dropped rather than turned into object ids."""
