@@ -76,10 +76,12 @@ def test_approx_unique_visitors_within_five_percent(spark, sf001):
 
 def test_store_by_day_round_trip(spark, sf001, tmp_path):
     logs = read_table(spark, sf001, "page_logs")
-    out = weblog.logs_partitioned_by_day_job(spark, sf001, str(tmp_path / "by_day"))
-    assert_matches_sql(out, sf001, __import__("weft.plans.weblog_sql", fromlist=["x"]).LOGS_PARTITIONED_BY_DAY)
-    assert any(p.name.startswith("log_day=") for p in (tmp_path / "by_day").iterdir())
+    out = weblog.logs_partitioned_by_day_job(spark, sf001)
+    assert_matches_sql(out, sf001, weblog_sql.LOGS_PARTITIONED_BY_DAY)
     assert out.count() == logs.count()
+    weblog.store_by_day(logs, str(tmp_path / "by_day"))
+    assert any(p.name.startswith("log_day=") for p in (tmp_path / "by_day").iterdir())
+    assert weblog.read_stored_by_day(spark, str(tmp_path / "by_day"), "2026-11-02").count() > 0
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
@@ -100,3 +102,11 @@ def test_weekly_sketches_within_five_percent_of_exact(spark, sf001):
     exact = {(r[0], r[1]): r[2] for r in rows(views.groupBy("week_start", "page_id").agg(F.count_distinct("user_id")))}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
+def test_daily_report_writes_rankings_for_the_day(spark, sf001, tmp_path):
+    summary = weblog.daily_summary_job(spark, sf001, "2026-11-03", str(tmp_path / "report"))
+    assert [r[0] for r in rows(summary)] == [dt.date(2026, 11, 3)]
+    for name in ("page_views", "unique_visitors", "hot_channels"):
+        days = {r[0] for r in spark.read.parquet(str(tmp_path / "report" / name)).select("day").collect()}
+        assert days == {dt.date(2026, 11, 3)}

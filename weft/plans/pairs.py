@@ -42,9 +42,9 @@ def write_two_layouts(pairs: DataFrame, path: str) -> None:
     even = pairs.filter(F.col("first") % 2 == 0)
     odd = pairs.filter(F.col("first") % 2 != 0)
     files.write_parquet(even.select(F.col("first").alias("single"), F.col("second").alias("double")),
-                        f"{path}/key=1", mode="overwrite")
+                        f"{path}/key=1", mode="error")
     files.write_parquet(odd.select(F.col("first").alias("single"), F.col("second").alias("triple")),
-                        f"{path}/key=2", mode="overwrite")
+                        f"{path}/key=2", mode="error")
 
 
 def _pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -254,8 +254,10 @@ def count_rows(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"))
 
 
-def store_by_day(logs: DataFrame, path: str) -> None:
-    """Write the log as Parquet under ``log_day=YYYY-MM-DD`` folders, replacing ``path``.
+def store_by_day(logs: DataFrame, path: str, mode: str = "error") -> None:
+    """Write the log as Parquet under ``log_day=YYYY-MM-DD`` folders of ``path``.
+
+    ``mode`` is the writer's save mode; the default refuses an existing folder.
 
     No shuffle: each task writes one file per day it holds, so a busy day is spread
     over as many files as there are input splits.
@@ -263,7 +265,7 @@ def store_by_day(logs: DataFrame, path: str) -> None:
     (
         logs.withColumn("log_day", loose_date("log_date"))
         .select("log_day", *LOG_COLUMNS[1:])
-        .write.mode("overwrite")
+        .write.mode(mode)
         .partitionBy("log_day")
         .parquet(path)
     )
@@ -360,8 +362,24 @@ def registration_ratio_job(spark: SparkSession, folder: str, day: DateLike = Non
     return registration_ratio(_logs(spark, folder), day)
 
 
-def daily_summary_job(spark: SparkSession, folder: str, day: DateLike = None) -> DataFrame:
-    return daily_report(_logs(spark, folder), day)["summary"]
+def write_report(report: dict[str, DataFrame], target: str) -> None:
+    """Write every ranking of a daily report as Parquet under ``target/<name>``
+    (which must not exist yet)."""
+    for name, frame in report.items():
+        if name != "summary":
+            frame.write.mode("error").parquet(f"{target}/{name}")
+
+
+def daily_summary_job(spark: SparkSession, folder: str, day: DateLike = None,
+                      target: str | None = None) -> DataFrame:
+    """Run the daily report for ``day`` (every day when omitted): the page, visitor and
+    channel rankings are written under ``target`` (a new folder under the work folder
+    when omitted) and the summary is returned."""
+    from weft.session import new_run_dir
+
+    report = daily_report(_logs(spark, folder), day)
+    write_report(report, target or new_run_dir(spark, "daily-report"))
+    return report["summary"]
 
 
 def top_pages_per_day_job(spark: SparkSession, folder: str, k: int = 10, day: DateLike = None) -> DataFrame:
@@ -400,11 +418,11 @@ def weekly_visitors_job(spark: SparkSession, folder: str) -> DataFrame:
     return weekly_visitors_from_sketches(daily_visitor_sketches(_logs(spark, folder)))
 
 
-def logs_partitioned_by_day_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Store ``page_logs`` partitioned by day under ``target`` (a new folder under the
-    work folder when omitted) and return the stored table read back."""
+def logs_partitioned_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store ``page_logs`` partitioned by day in a folder made for this run under the
+    work folder, overwriting it, and return the stored table read back."""
     from weft.session import new_run_dir
 
-    path = target or new_run_dir(spark, "logs-by-day")
-    store_by_day(_logs(spark, folder), path)
+    path = f"{new_run_dir(spark, 'logs-by-day')}/logs"
+    store_by_day(_logs(spark, folder), path, mode="overwrite")
     return read_stored_by_day(spark, path)
