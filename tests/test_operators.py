@@ -228,3 +228,11 @@ def test_field_at_and_lengths(spark):
     got = rows(df.select(text.field_at("line", ",", 2), text.field_at("line", ",", 1),
                          text.code_points("line"), text.utf16_units("line")))
     assert got == [("", "b", 5, 5), (None, None, 1, 1), (None, None, 2, 3)]
+
+
+def test_command_line_runs_a_job(spark, sf001, tmp_path):
+    from weft.__main__ import run_job
+
+    out = str(tmp_path / "pv")
+    run_job(spark, "weft.plans.weblog:page_views_job", sf001, out)
+    assert spark.read.parquet(out).count() == spark.read.parquet(out).select("day", "page_id").distinct().count()
