@@ -184,3 +184,26 @@ def test_closed_windows_emit_final_top_keywords(spark, tmp_path):
     append_top_k(counts, sink, [], "keyword", 1, str(tmp_path / "ck"))
     got = {(r[0] - T0).total_seconds(): (r[2], r[3]) for r in rows(sink.read().drop("batch_id"))}
     assert got == {-40: ("a", 1), -20: ("a", 2), 0: ("a", 2), 20: ("b", 2), 40: ("b", 1), 60: ("b", 1)}
+
+
+def test_replayed_batch_adds_no_rows(spark, tmp_path):
+    """Forget that the last batch was committed, as after a crash just before the
+    commit; the restart runs it again and the table ends up the same."""
+    import os
+
+    db = create_database(spark, str(tmp_path / "db"))
+    sink = CatalogTableSink(spark, db, "item_counts", "bucket_start timestamp, item string, n bigint")
+    batches = [[("u1 i1 books", at(1)), ("u2 i2 books", at(2))], [("u3 i1 books", at(3)), ("u4 i1 toys", at(9))]]
+    schema = spark.createDataFrame([], CLICK_SCHEMA).schema
+    source = parquet_stream(spark, stage(spark, str(tmp_path / "in"), batches, CLICK_SCHEMA), schema, 1)
+    job = click_streams.item_counts_to_table(sink)
+    workdir = str(tmp_path / "job")
+    run_partial_job(spark, source, job, workdir)
+    before = sorted(rows(sink.read()))
+    for name in ("1", ".1.crc"):
+        if os.path.exists(f"{workdir}/checkpoint/commits/{name}"):
+            os.remove(f"{workdir}/checkpoint/commits/{name}")
+    run_partial_job(spark, source, job, workdir)
+    assert sorted(rows(sink.read())) == before
+    assert sorted(rows(current_rows(sink, ["bucket_start", "item"]))) == [
+        (at(0), "i1", 2), (at(0), "i2", 1), (at(5), "i1", 1)]

@@ -37,6 +37,8 @@ class CatalogTableSink:
         )
 
     def read(self) -> DataFrame:
+        # batches are written from the stream's own session; list the files afresh
+        self.spark.catalog.refreshTable(self.table)
         return self.spark.table(self.table)
 
 
