@@ -70,3 +70,14 @@ def test_added_stream_reports(spark, data_root, which):
     assert_matches_sql(weblog_stream.stream_late_rows_job(spark, folder), folder, queue_sql.STREAM_LATE_ROWS)
     assert_matches_sql(click_streams.ad_click_busy_addresses_job(spark, folder), folder,
                        click_sql.AD_CLICK_BUSY_ADDRESSES)
+
+
+def test_stream_jobs_on_empty_tables(spark, data_root, tmp_path):
+    folder = str(tmp_path / "empty")
+    for name in ("log_messages", "ad_click_log", "search_log", "category_clicks", "block_list"):
+        spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet").limit(0).write.parquet(f"{folder}/{name}.parquet")
+    for job in (weblog_stream.stream_page_views_job, weblog_stream.weblog_stream_ingest_job,
+                word_streams.message_archive_job, word_streams.running_word_count_job,
+                click_streams.hot_search_keywords_job, click_streams.top_items_per_category_job,
+                click_streams.blacklist_hit_counts_job, click_streams.stream_blacklist_filter_job):
+        assert job(spark, folder).count() == 0

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -31,11 +32,17 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
 
 def read_log(spark: SparkSession, path: str, schema: StructType | str, before: int | None = None) -> DataFrame:
     """All batches of a log (``batch_id`` included); ``before`` keeps earlier batches
-    only, pruning the later folders."""
+    only, pruning the later folders.  A log no batch has reached yet reads as empty."""
     if isinstance(schema, str):
         schema = spark.createDataFrame([], schema).schema
     full = StructType(schema.fields + [StructField("batch_id", IntegerType())])
-    log = spark.read.schema(full).option("basePath", path).parquet(path)
+    try:
+        log = spark.read.schema(full).option("basePath", path).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # no batch has been written yet
+        log = spark.createDataFrame([], full)
     if before is not None:
         log = log.filter(F.col("batch_id") < before)
     return log

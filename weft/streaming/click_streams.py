@@ -25,7 +25,7 @@ from weft.operators.relational import blocked_names, exclude_blocked
 from weft.session import new_run_dir
 from weft.sources.catalog import create_database
 from weft.sources.tables import read_table
-from weft.streaming.batches import init_log, read_log, sum_partials, write_batch
+from weft.streaming.batches import read_log, sum_partials, write_batch
 from weft.streaming.partials import PartialJob, bucket_start, run_and_merge, since_earliest, summed
 from weft.streaming.runner import run_to_files
 from weft.streaming.sinks import CatalogTableSink, current_rows
@@ -332,6 +332,5 @@ def stream_blacklist_filter_job(spark: SparkSession, folder: str, workdir: str |
 def blacklist_hit_counts_job(spark: SparkSession, folder: str, workdir: str | None = None) -> DataFrame:
     base = workdir or new_run_dir(spark, "blacklist-hits")
     job = blocklist_hits(read_table(spark, folder, "block_list"))
-    init_log(spark, f"{base}/metrics", METRICS_SCHEMA)
     job.after_batch = record_blocked_clicks(f"{base}/metrics")
     return run_and_merge(spark, table_stream(spark, folder, "category_clicks"), job, base)

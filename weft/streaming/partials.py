@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.streaming.batches import init_log, read_log, sum_partials, write_batch
+from weft.streaming.batches import read_log, sum_partials, write_batch
 from weft.streaming.messages import first_deliveries
 from weft.streaming.runner import run_foreach_batch
 
@@ -58,8 +58,6 @@ def run_partial_job(spark: SparkSession, stream: DataFrame, job: PartialJob, wor
                     trigger: str | None = None, wait: bool = True):
     """Start (or resume, with the same ``workdir``) the job over ``stream``."""
     paths = layout(workdir)
-    schema = partial_schema(spark, stream, job)
-    init_log(spark, paths["partials"], schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession

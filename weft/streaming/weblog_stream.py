@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weft.session import new_run_dir
-from weft.streaming.batches import init_log, write_batch
+from weft.streaming.batches import read_log, write_batch
 from weft.streaming.messages import MESSAGE_ID, decoded, first_deliveries, parse_userlogs, undecodable, userlog_fields
 from weft.streaming.partials import PartialJob, bucket_start, run_and_merge, summed
 from weft.streaming.runner import run_foreach_batch
@@ -157,7 +157,6 @@ def ingest_userlogs(spark: SparkSession, stream: DataFrame, target: str, quarant
     Both outputs are written per batch (``batch_id=N``), so a replayed batch rewrites
     its own folders and nothing is appended twice.
     """
-    init_log(spark, target, INGESTED_SCHEMA.removesuffix(", batch_id int"))
     fields = userlog_fields("body", strict_date=True)
     columns = ["kafka_partition", "msg_offset", "log_date", "ts", "user_id", "page_id", "channel", "action"]
 
@@ -188,7 +187,7 @@ def ingest_userlogs(spark: SparkSession, stream: DataFrame, target: str, quarant
 
 INGESTED_SCHEMA = (
     "kafka_partition int, msg_offset bigint, log_date date, ts timestamp, user_id bigint, page_id bigint, "
-    "channel string, action string, batch_id int"
+    "channel string, action string"
 )
 
 
@@ -240,5 +239,4 @@ def weblog_stream_ingest_job(spark: SparkSession, folder: str, workdir: str | No
     base = workdir or new_run_dir(spark, "weblog-ingest")
     ingest_userlogs(spark, table_stream(spark, folder, "log_messages"), f"{base}/rows", f"{base}/quarantine",
                     f"{base}/checkpoint", f"{base}/seen")
-    rows = spark.read.schema(INGESTED_SCHEMA).option("basePath", f"{base}/rows").parquet(f"{base}/rows")
-    return rows.drop("batch_id")
+    return read_log(spark, f"{base}/rows", INGESTED_SCHEMA).drop("batch_id")
