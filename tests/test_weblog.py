@@ -110,3 +110,13 @@ def test_daily_report_writes_rankings_for_the_day(spark, sf001, tmp_path):
     for name in ("page_views", "unique_visitors", "hot_channels"):
         days = {r[0] for r in spark.read.parquet(str(tmp_path / "report" / name)).select("day").collect()}
         assert days == {dt.date(2026, 11, 3)}
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_daily_report_parts_match_sql(spark, data_root, which, tmp_path):
+    folder = f"{data_root}/{which}"
+    report = weblog.daily_report(read_table(spark, folder, "page_logs"), cube_path=str(tmp_path / "cube"))
+    assert_matches_sql(report["summary"], folder, weblog_sql.DAILY_SUMMARY)
+    assert_matches_sql(report["page_views"], folder, weblog_sql.PAGE_VIEWS, ordered=True)
+    assert_matches_sql(report["unique_visitors"], folder, weblog_sql.UNIQUE_VISITORS, ordered=True)
+    assert_matches_sql(report["hot_channels"], folder, weblog_sql.HOT_CHANNELS, ordered=True)

@@ -212,14 +212,63 @@ def daily_summary(logs: DataFrame, day: DateLike = None) -> DataFrame:
     )
 
 
-def daily_report(logs: DataFrame, day: DateLike = None) -> dict[str, DataFrame]:
+def report_cube(logs: DataFrame, day: DateLike = None) -> DataFrame:
+    """``day, page_id, channel, user_id, views, registrations``: the log reduced to one
+    row per combination, from which every part of the daily report is derived."""
+    return with_day(logs, day).groupBy("day", "page_id", "channel", "user_id").agg(
+        F.count_if(is_view()).cast("bigint").alias("views"),
+        F.count_if(is_register()).cast("bigint").alias("registrations"),
+    )
+
+
+def summary_from_cube(cube: DataFrame) -> DataFrame:
+    """The daily summary computed from :func:`report_cube` rows."""
+    per_user = cube.groupBy("day", "user_id").agg(
+        F.sum("views").alias("views"), F.sum("registrations").alias("registrations")
+    )
+    return (
+        per_user.groupBy("day")
+        .agg(
+            F.sum("views").cast("bigint").alias("views"),
+            F.count_if(F.col("user_id").isNotNull() & (F.col("views") > 0)).cast("bigint").alias("visitors"),
+            F.sum("registrations").cast("bigint").alias("registrations"),
+            F.sum(F.when(F.col("user_id").isNull(), F.col("views")).otherwise(F.lit(0)))
+            .cast("bigint")
+            .alias("anonymous_views"),
+            F.count_if(F.col("views") == 1).cast("bigint").alias("bounces"),
+        )
+        .withColumn(
+            "registration_ratio",
+            F.try_divide(F.col("registrations").cast("double"), F.nullif("anonymous_views", F.lit(0))),
+        )
+        .withColumn(
+            "bounce_rate", F.try_divide(F.col("bounces").cast("double"), F.nullif("views", F.lit(0)))
+        )
+        .select("day", "views", "visitors", "registrations", "anonymous_views", "registration_ratio",
+                "bounces", "bounce_rate")
+    )
+
+
+def daily_report(logs: DataFrame, day: DateLike = None, cube_path: str | None = None) -> dict[str, DataFrame]:
     """The forum's daily report: summary plus the page, visitor and channel rankings
-    for the same day(s).  All parts are lazy and share the same day filter."""
+    for the same day(s), all derived from one :func:`report_cube`.
+
+    With ``cube_path`` the cube is written there once (one scan of the log, one
+    shuffle) and every part reads the compact table, which also cuts the lineage.
+    """
+    cube = report_cube(logs, day)
+    if cube_path is not None:
+        cube.write.mode("error").parquet(cube_path)
+        cube = logs.sparkSession.read.parquet(cube_path)
+    viewed = cube.filter(F.col("views") > 0)
     return {
-        "summary": daily_summary(logs, day),
-        "page_views": page_views(logs, day),
-        "unique_visitors": unique_visitors(logs, day),
-        "hot_channels": hot_channels(logs, day),
+        "summary": summary_from_cube(cube),
+        "page_views": viewed.groupBy("day", "page_id").agg(F.sum("views").cast("bigint").alias("pv"))
+        .orderBy("day", F.desc("pv"), "page_id"),
+        "unique_visitors": viewed.groupBy("day", "page_id").agg(F.count_distinct("user_id").alias("uv"))
+        .orderBy("day", F.desc("uv"), "page_id"),
+        "hot_channels": viewed.groupBy("day", "channel").agg(F.sum("views").cast("bigint").alias("pv"))
+        .orderBy("day", F.desc("pv"), F.asc_nulls_first("channel")),
     }
 
 
@@ -377,8 +426,9 @@ def daily_summary_job(spark: SparkSession, folder: str, day: DateLike = None,
     when omitted) and the summary is returned."""
     from weft.session import new_run_dir
 
-    report = daily_report(_logs(spark, folder), day)
-    write_report(report, target or new_run_dir(spark, "daily-report"))
+    base = target or new_run_dir(spark, "daily-report")
+    report = daily_report(_logs(spark, folder), day, cube_path=f"{base}/cube")
+    write_report(report, base)
     return report["summary"]
 
 
