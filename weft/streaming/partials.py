@@ -70,7 +70,9 @@ def run_partial_job(spark: SparkSession, stream: DataFrame, job: PartialJob, wor
         partial = job.partial(rows)
         write_batch(partial, paths["partials"], batch_id)
         if job.after_batch is not None:
-            job.after_batch(session, partial, batch_id, paths["partials"])
+            # hand on the partials just written rather than computing them again
+            written = session.read.schema(partial.schema).parquet(f"{paths['partials']}/batch_id={batch_id}")
+            job.after_batch(session, written, batch_id, paths["partials"])
         if job.first_delivery:
             rows.unpersist()
             batch.unpersist()
