@@ -120,8 +120,15 @@ def test_blocklist_hits_and_filter(spark, tmp_path):
     blocklist = spark.createDataFrame([("u1", True), ("u2", False), ("u2", False), ("u4", None)],
                                       "name string, flag boolean")
     clicks = [[(f"{u} item cat", at(1)) for u in ["u1", "u1", "u2", "u3"]]]
-    hits = run(spark, tmp_path, clicks, CLICK_SCHEMA, click_streams.blocklist_hits(blocklist))
+    marked_source = click_streams.mark_blocked(
+        parquet_stream(spark, stage(spark, str(tmp_path / "m"), clicks, CLICK_SCHEMA),
+                       spark.createDataFrame([], CLICK_SCHEMA).schema), blocklist)
+    job = click_streams.blocklist_hits()
+    query = run_partial_job(spark, marked_source, job, str(tmp_path / "hits"))
+    hits = merged(spark, marked_source, job, str(tmp_path / "hits"))
     assert sorted((r[1], r[2], r[3]) for r in rows(hits)) == [("u1", 2, True), ("u2", 1, False), ("u3", 1, False)]
+    observed = [p["observedMetrics"] for p in query.recentProgress if p["observedMetrics"]]
+    assert sum(m[click_streams.BLOCKED_METRIC][click_streams.BLOCKED_METRIC] for m in observed) == 2
     source = parquet_stream(spark, stage(spark, str(tmp_path / "f"), clicks, CLICK_SCHEMA),
                             spark.createDataFrame([], CLICK_SCHEMA).schema)
     passed = click_streams.filter_blocked_stream(source, blocklist)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weft.functions.text import before_first, split_all, strip_trailing
@@ -212,17 +212,28 @@ def filter_blocked_stream(clicks: DataFrame, blocklist: DataFrame) -> DataFrame:
     return exclude_blocked(with_user, "_user", blocklist).select("line", "arrival_ts")
 
 
-def blocklist_hits(blocklist: DataFrame, every: str = "5 seconds") -> PartialJob:
-    """``bucket_start, user, clicks, blocked`` per interval; blocked users are marked,
-    not removed.  Each batch's blocked clicks are observed as a metric."""
+BLOCKED_METRIC = "blocked_clicks"
+
+
+def mark_blocked(clicks: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """Add ``user`` and ``blocked`` to click rows (a stream-static left join against the
+    blocked names, which Catalyst broadcasts when small).  The number of blocked
+    clicks of every micro-batch is observed under :data:`BLOCKED_METRIC` and shows in
+    the query's progress reports."""
     blocked = blocked_names(blocklist).withColumnRenamed("name", "_blocked")
+    rows = clicks.withColumn("user", click_user())
+    marked = rows.join(blocked, rows["user"] == blocked["_blocked"], "left")
+    marked = marked.withColumn("blocked", F.col("_blocked").isNotNull()).drop("_blocked")
+    return marked.observe(BLOCKED_METRIC, F.count_if(F.col("blocked")).cast("bigint").alias(BLOCKED_METRIC))
 
-    def partial(clicks: DataFrame) -> DataFrame:
-        rows = clicks.withColumn("user", click_user()).withColumn("bucket_start", bucket_start("arrival_ts", every))
-        marked = rows.join(blocked, rows["user"] == blocked["_blocked"], "left").withColumn(
-            "blocked", F.col("_blocked").isNotNull()
-        )
-        return marked.groupBy("bucket_start", "user", "blocked").agg(F.count(F.lit(1)).alias("clicks"))
+
+def blocklist_hits(every: str = "5 seconds") -> PartialJob:
+    """``bucket_start, user, clicks, blocked`` per interval over rows marked by
+    :func:`mark_blocked`; blocked users are marked, not removed."""
+
+    def partial(marked: DataFrame) -> DataFrame:
+        rows = marked.withColumn("bucket_start", bucket_start("arrival_ts", every))
+        return rows.groupBy("bucket_start", "user", "blocked").agg(F.count(F.lit(1)).alias("clicks"))
 
     def merge(log: DataFrame) -> DataFrame:
         return sum_partials(log, ["bucket_start", "user", "blocked"], ["clicks"]).select(
@@ -236,14 +247,13 @@ METRICS_SCHEMA = "blocked_clicks bigint"
 
 
 def record_blocked_clicks(metrics: str):
-    """An ``after_batch`` hook that observes the batch's blocked clicks and writes them
-    under ``<metrics>/batch_id=N``; the running total is their sum."""
+    """An ``after_batch`` hook that writes the batch's blocked clicks under
+    ``<metrics>/batch_id=N``; the running total is their sum, and a replayed batch
+    rewrites its own entry instead of counting twice."""
 
     def after(session: SparkSession, partial: DataFrame, batch_id: int, partials: str) -> None:
-        observation = Observation(f"blocked_clicks_{batch_id}")
         blocked = F.coalesce(F.sum(F.when(F.col("blocked"), F.col("clicks"))), F.lit(0)).cast("bigint")
-        observed = partial.observe(observation, blocked.alias("blocked_clicks"))
-        write_batch(observed.agg(blocked.alias("blocked_clicks")), metrics, batch_id)
+        write_batch(partial.agg(blocked.alias("blocked_clicks")), metrics, batch_id)
 
     return after
 
@@ -331,6 +341,7 @@ def stream_blacklist_filter_job(spark: SparkSession, folder: str, workdir: str |
 
 def blacklist_hit_counts_job(spark: SparkSession, folder: str, workdir: str | None = None) -> DataFrame:
     base = workdir or new_run_dir(spark, "blacklist-hits")
-    job = blocklist_hits(read_table(spark, folder, "block_list"))
+    job = blocklist_hits()
     job.after_batch = record_blocked_clicks(f"{base}/metrics")
-    return run_and_merge(spark, table_stream(spark, folder, "category_clicks"), job, base)
+    marked = mark_blocked(table_stream(spark, folder, "category_clicks"), read_table(spark, folder, "block_list"))
+    return run_and_merge(spark, marked, job, base)
