@@ -214,3 +214,16 @@ def test_replayed_batch_adds_no_rows(spark, tmp_path):
     assert sorted(rows(sink.read())) == before
     assert sorted(rows(current_rows(sink, ["bucket_start", "item"]))) == [
         (at(0), "i1", 2), (at(0), "i2", 1), (at(5), "i1", 1)]
+
+
+def test_redelivery_horizon_bounds_the_lookup(spark, tmp_path):
+    # offset 0 arrives at second 1; copies come back after 30 s and after 2 hours
+    batches = [[msg(0, "a", 1, "wordlines")], [msg(0, "a", 31, "wordlines")],
+               [msg(0, "a", 7201, "wordlines"), msg(1, "b", 7201, "wordlines")]]
+    job = word_streams.running_word_counts()
+    job.redelivery_horizon = "1 hour"
+    counts = dict(rows(run(spark, tmp_path, batches, MSG_SCHEMA, job, "horizon")))
+    # within the horizon the copy is recognised; beyond it, it counts again
+    assert counts == {"a": 2, "b": 1}
+    exact = dict(rows(run(spark, tmp_path, batches, MSG_SCHEMA, word_streams.running_word_counts(), "exact")))
+    assert exact == {"a": 1, "b": 1}
