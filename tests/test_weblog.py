@@ -91,6 +91,7 @@ def test_data_quality_reports_match_sql(spark, data_root, which):
     assert_matches_sql(weblog.page_views_by_event_day(logs), folder, weblog_sql.PAGE_VIEWS_BY_EVENT_DAY)
     assert_matches_sql(weblog.late_rows_per_day(logs), folder, weblog_sql.LATE_ROWS_PER_DAY)
     assert_matches_sql(weblog.repeated_rows_per_day(logs), folder, weblog_sql.REPEATED_ROWS_PER_DAY)
+    assert_matches_sql(weblog.channel_view_share(logs), folder, weblog_sql.CHANNEL_VIEW_SHARE)
 
 
 def test_weekly_sketches_within_five_percent_of_exact(spark, sf001):

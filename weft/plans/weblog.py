@@ -370,6 +370,28 @@ def repeated_rows_per_day(logs: DataFrame) -> DataFrame:
     )
 
 
+def channel_view_share(logs: DataFrame, day: DateLike = None) -> DataFrame:
+    """``day, channel, views, view_share, visitors, visitor_share``: each channel's views
+    and distinct signed-in viewers with their shares of the day's totals; a channel
+    whose view share far exceeds its visitor share is driven by a few heavy users.
+
+    The day's distinct viewers are counted once per day (a viewer seen on several
+    channels counts once in the denominator)."""
+    viewed = views(logs, day)
+    per_channel = viewed.groupBy("day", "channel").agg(
+        F.count(F.lit(1)).alias("views"), F.count_distinct("user_id").alias("visitors")
+    )
+    per_day = viewed.groupBy("day").agg(
+        F.count(F.lit(1)).alias("day_views"), F.count_distinct("user_id").alias("day_visitors")
+    )
+    return per_channel.join(per_day, "day").select(
+        "day", "channel", "views",
+        F.try_divide(F.col("views").cast("double"), F.col("day_views")).alias("view_share"),
+        "visitors",
+        F.try_divide(F.col("visitors").cast("double"), F.nullif("day_visitors", F.lit(0))).alias("visitor_share"),
+    )
+
+
 def weekly_visitors_from_sketches(sketches: DataFrame) -> DataFrame:
     """``week_start, page_id, uv_estimate``: distinct visitors per page and ISO week,
     merged from daily sketches (:func:`daily_visitor_sketches`) without the raw log."""
@@ -464,6 +486,10 @@ def repeated_rows_per_day_job(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_rows_per_day(_logs(spark, folder))
 
 
+def channel_view_share_job(spark: SparkSession, folder: str, day: DateLike = None) -> DataFrame:
+    return channel_view_share(_logs(spark, folder), day)
+
+
 def weekly_visitors_job(spark: SparkSession, folder: str) -> DataFrame:
     return weekly_visitors_from_sketches(daily_visitor_sketches(_logs(spark, folder)))
 

@@ -113,3 +113,11 @@ WITH c AS (
 )
 SELECT day, COUNT(*) AS distinct_rows, CAST(SUM(copies - 1) AS BIGINT) AS extra_copies FROM c GROUP BY day
 """
+
+CHANNEL_VIEW_SHARE = _VIEWS + """
+, c AS (SELECT day, channel, COUNT(*) AS views, COUNT(DISTINCT user_id) AS visitors FROM v GROUP BY day, channel),
+d AS (SELECT day, COUNT(*) AS day_views, COUNT(DISTINCT user_id) AS day_visitors FROM v GROUP BY day)
+SELECT c.day, channel, views, views / day_views AS view_share, visitors,
+       visitors / NULLIF(day_visitors, 0) AS visitor_share
+FROM c JOIN d ON c.day = d.day
+"""
