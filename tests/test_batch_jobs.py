@@ -24,6 +24,7 @@ JOBS = [
     (amounts.parse_amount_records_job, amounts_sql.PARSE_AMOUNT_RECORDS, False),
     (amounts.daily_amount_summary_job, amounts_sql.DAILY_AMOUNT_SUMMARY, False),
     (clicks.exclude_blocked_clicks_job, clicks_sql.EXCLUDE_BLOCKED_CLICKS, False),
+    (clicks.category_top_items_daily_job, clicks_sql.CATEGORY_TOP_ITEMS_DAILY, False),
 ]
 
 

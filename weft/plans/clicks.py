@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from weft.functions.text import before_first
 from weft.operators.relational import exclude_blocked
 from weft.sources.tables import read_table
+from weft.streaming.click_streams import parse_category_clicks
 
 
 def click_user(line: str = "line"):
@@ -20,6 +22,33 @@ def drop_blocked_clicks(clicks: DataFrame, blocklist: DataFrame) -> DataFrame:
     return exclude_blocked(with_user, "_user", blocklist).select("line", "arrival_ts")
 
 
+def utc_day(ts: str):
+    """UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / F.lit(86_400)).cast("int"))
+
+
+def daily_top_items(clicks: DataFrame, k: int = 3) -> DataFrame:
+    """``day, category, rank, item, clicks``: the ``k`` most clicked items per category
+    and UTC day of arrival, ties by item; lines without exactly three fields are
+    skipped.  Counting aggregates map-side, and the ranking keeps at most ``k`` rows
+    per (day, category) in each task before its shuffle."""
+    counts = (
+        parse_category_clicks(clicks)
+        .groupBy(utc_day("arrival_ts").alias("day"), "category", "item")
+        .agg(F.count(F.lit(1)).alias("clicks"))
+    )
+    order = Window.partitionBy("day", "category").orderBy(F.desc("clicks"), F.asc("item"))
+    return (
+        counts.withColumn("rank", F.row_number().over(order))
+        .filter(F.col("rank") <= k)
+        .select("day", "category", "rank", "item", "clicks")
+    )
+
+
+def category_top_items_daily_job(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    return daily_top_items(read_table(spark, folder, "category_clicks"), k)
+
+
 def exclude_blocked_clicks_job(spark: SparkSession, folder: str) -> DataFrame:
     return drop_blocked_clicks(read_table(spark, folder, "category_clicks"),
                                read_table(spark, folder, "block_list"))
