@@ -2,7 +2,7 @@ import pytest
 
 from tests.helpers import assert_matches_sql
 from weft.plans import amounts, amounts_sql, clicks, clicks_sql, pairs, pairs_sql, scores, scores_sql
-from weft.plans import texts, texts_sql
+from weft.plans import searches, searches_sql, texts, texts_sql
 
 JOBS = [
     (scores.top_scores_per_name_job, scores_sql.TOP_SCORES_PER_NAME, True),
@@ -25,6 +25,7 @@ JOBS = [
     (amounts.daily_amount_summary_job, amounts_sql.DAILY_AMOUNT_SUMMARY, False),
     (clicks.exclude_blocked_clicks_job, clicks_sql.EXCLUDE_BLOCKED_CLICKS, False),
     (clicks.category_top_items_daily_job, clicks_sql.CATEGORY_TOP_ITEMS_DAILY, False),
+    (searches.keyword_trends_job, searches_sql.KEYWORD_TRENDS, False),
 ]
 
 
