@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from weft.functions.text import ColumnOrName, _col
 
+# Patterns end with \z (the very end of the text): Java's $ would also match before a
+# final line terminator, letting "12\n" through.
 # Optional minus sign followed by digits; no plus sign, spaces or decimal point.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # Year, then month and day of one or two digits: 2026-11-9 and 2026-11-09 are both valid.
-LOOSE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+LOOSE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def strict_int(c: ColumnOrName, bits: int = 32) -> Column:

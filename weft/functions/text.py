@@ -19,8 +19,11 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def strip_trailing(c: ColumnOrName, char: str = " ") -> Column:
-    """Remove trailing runs of ``char`` (default: the space U+0020 only, not tabs)."""
-    return F.regexp_replace(_col(c), re.escape(char) + "+$", "")
+    """Remove trailing runs of ``char`` (default: the space U+0020 only, not tabs).
+
+    Anchored with \\z, the very end of the text, so a space before a final carriage
+    return is kept (Java's $ would match before a line terminator)."""
+    return F.regexp_replace(_col(c), re.escape(char) + "+\\z", "")
 
 
 def split_keep_inner(c: ColumnOrName, sep: str = " ") -> Column:
