@@ -83,3 +83,68 @@ def test_secondary_sort_is_a_total_order(spark, pairs_in):
 
     got = [(r[0], r[1]) for r in rows(secondary_sort(parsed, "first", "second"))]
     assert got == sorted(pairs_in)
+
+
+FIELD = st.text(alphabet=["7", "0", "-", "+", " ", "\t", "\r", "\n", "x", "é"], max_size=6)
+INT = st.one_of(st.integers(-2**33, 2**33).map(str), FIELD)
+
+
+def strict_int(text: str, bits: int):
+    body = text[1:] if text.startswith("-") else text
+    if not body or not all(c in "0123456789" for c in body):
+        return None
+    value = int(text)
+    return value if -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
+
+
+def parse_score(line: str):
+    fields = line.rstrip(" ").split(" ")
+    if len(fields) != 2:
+        return None
+    score = strict_int(fields[1], 32)
+    return None if score is None else (fields[0], score)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(FIELD, INT, st.sampled_from(["", " ", "  ", "\t"])), min_size=1, max_size=60))
+def test_score_line_parsing_matches_brute_force(spark, parts):
+    lines = [f"{name} {score}{tail}" for name, score, tail in parts] + [name for name, _, _ in parts]
+    df = spark.createDataFrame([(v,) for v in lines], "line string")
+    expected = Counter(p for p in map(parse_score, lines) if p is not None)
+    assert Counter(rows(scores.parse_score_lines(df))) == expected
+
+
+def parse_amount(line: str):
+    from datetime import date
+
+    f = line.split(",")
+    if len(f) != 4 or f[1] == "":
+        return None
+    y, _, rest = f[0].partition("-")
+    m, _, d = rest.partition("-")
+    ok = (len(y) == 4 and y.isascii() and y.isdigit() and 1 <= len(m) <= 2 and m.isascii() and m.isdigit()
+          and 1 <= len(d) <= 2 and d.isascii() and d.isdigit())
+    if not ok:
+        return None
+    try:
+        day = date(int(y), int(m), int(d))
+    except ValueError:
+        return None
+    amount = strict_int(f[3], 64)
+    return None if amount is None else (day, f[1], f[2], amount)
+
+
+DAYS = st.sampled_from(["2026-11-9", "2026-11-09", "2026-2-30", "2026-13-1", "26-1-1", "2026-1-011", "x"])
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(DAYS, FIELD, FIELD, INT, st.sampled_from(["", ",", ", 5"])), min_size=1, max_size=60))
+def test_amount_parsing_matches_brute_force(spark, parts):
+    from weft.plans import amounts
+
+    lines = [f"{d},{u},{url},{a}{tail}" for d, u, url, a, tail in parts]
+    df = spark.createDataFrame([(v,) for v in lines], "line string")
+    valid, invalid = amounts.parse_amount_lines(df)
+    expected = [p for p in map(parse_amount, lines) if p is not None]
+    assert Counter(rows(valid)) == Counter(expected)
+    assert invalid.count() == len(lines) - len(expected)
