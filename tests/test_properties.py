@@ -148,3 +148,39 @@ def test_amount_parsing_matches_brute_force(spark, parts):
     expected = [p for p in map(parse_amount, lines) if p is not None]
     assert Counter(rows(valid)) == Counter(expected)
     assert invalid.count() == len(lines) - len(expected)
+
+
+MEMBER = st.one_of(
+    st.none(), st.booleans(), st.integers(-2**70, 2**70), st.floats(allow_nan=False, allow_infinity=False),
+    st.text(alphabet=["A", "ü", '"', "\\", " "], max_size=4), st.just([1]),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.dictionaries(st.sampled_from(["name", "age", "city"]), MEMBER),
+                          st.sampled_from(["whole", "cut", "array"])), min_size=1, max_size=40))
+def test_people_json_matches_brute_force(spark, records):
+    import json
+
+    from weft.plans import people
+
+    lines = []
+    for obj, shape in records:
+        text = json.dumps(obj, ensure_ascii=False)
+        lines.append(text if shape == "whole" else text[:-1] if shape == "cut" else f"[{text}]")
+
+    def brute(line):
+        try:
+            value = json.loads(line)
+        except ValueError:
+            return None
+        if not isinstance(value, dict):
+            return None
+        name = value.get("name")
+        age = value.get("age")
+        ok_age = type(age) is int and -(2**63) <= age < 2**63
+        return (name if isinstance(name, str) else None, age if ok_age else None)
+
+    df = spark.createDataFrame([(v,) for v in lines], "line string")
+    expected = [p for p in map(brute, lines) if p is not None]
+    assert Counter(rows(people.parse_people(df))) == Counter(expected)
