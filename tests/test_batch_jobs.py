@@ -34,3 +34,12 @@ JOBS = [
 def test_job_matches_sql(spark, data_root, job, sql, ordered, which):
     folder = f"{data_root}/{which}"
     assert_matches_sql(job(spark, folder), folder, sql, ordered=ordered)
+
+
+def test_word_count_of_text_files(spark, data_root, tmp_path):
+    from weft.sources import files
+    from weft.sources.tables import read_table
+
+    folder = f"{data_root}/odd"
+    files.write_text(read_table(spark, folder, "text_lines").select("line").repartition(3), str(tmp_path / "t"))
+    assert_matches_sql(texts.word_count_of_files(spark, str(tmp_path / "t")), folder, texts_sql.TEXT_WORD_COUNT)
