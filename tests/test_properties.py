@@ -184,3 +184,25 @@ def test_people_json_matches_brute_force(spark, records):
     df = spark.createDataFrame([(v,) for v in lines], "line string")
     expected = [p for p in map(brute, lines) if p is not None]
     assert Counter(rows(people.parse_people(df))) == Counter(expected)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(st.one_of(INT, st.just("null"), FIELD), min_size=4, max_size=7), min_size=1, max_size=50))
+def test_userlog_bodies_match_brute_force(spark, bodies):
+    from weft.streaming.messages import parse_userlogs
+
+    texts = ["\t".join(b) for b in bodies]
+
+    def brute(body):
+        f = body.split("\t")
+        if len(f) != 6:
+            return None
+        ts, page = strict_int(f[1], 64), strict_int(f[3], 64)
+        user = None if f[2] == "null" else strict_int(f[2], 64)
+        if ts is None or page is None or (f[2] != "null" and user is None):
+            return None
+        return (ts, user, page, f[4], f[5])
+
+    df = spark.createDataFrame([(t,) for t in texts], "body string")
+    got = rows(parse_userlogs(df).select("ts_millis", "user_id", "page_id", "channel", "action"))
+    assert Counter(got) == Counter(p for p in map(brute, texts) if p is not None)
