@@ -7,11 +7,11 @@ it is unset (a laptop or a test run) does :func:`work_dir` create one.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -51,22 +51,34 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkS
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
-    Uses ``spark.checkpoint.dir`` when the cluster sets it.  Otherwise a new
-    temporary folder is made and registered as the checkpoint dir, which is
-    only suitable for a single-machine session.
+    Uses ``spark.checkpoint.dir`` when the cluster sets it.  A session that runs in one
+    process may leave it unset: a new temporary folder is then made and registered.  On
+    a cluster that would scatter the files over the machines, so it is an error there.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get(CHECKPOINT_DIR_KEY, None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all machines of {sc.master} share")
     folder = tempfile.mkdtemp(prefix="weft-work-")
     sc.setCheckpointDir(folder)
     return folder
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, uniquely named folder under the work folder for one job run."""
-    path = f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A uniquely named folder under the work folder for one job run.
+
+    Only the name is new; Spark's writers create the folder itself.
+    """
+    return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back.
+
+    Cuts the lineage: what follows reads the files, also after an executor is lost.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
