@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.llm.line_dedup import drop_repeated_lines
+from weft.llm.near_duplicates import near_duplicates
 from weft.llm.toxicity import fit_toxicity, score_toxicity
 from weft.llm.training import fold_of, labelled_texts
 from weft.sources.tables import read_table
@@ -27,3 +28,9 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(documents, model, ["doc_id"]).select(
         "doc_id", (fold_of("doc_id") == 0).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "exact_matches", "misspelled_matches", "quoted_matches")
+
+
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies of each document, and the one document to keep of each."""
+    found = near_duplicates(read_table(spark, folder, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
