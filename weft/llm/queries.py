@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weft.llm.decontamination import find_benchmark_items
 from weft.llm.line_dedup import drop_repeated_lines
 from weft.llm.near_duplicates import near_duplicates
+from weft.llm.packing import pack_documents
 from weft.llm.toxicity import fit_toxicity, score_toxicity
 from weft.llm.training import fold_of, labelled_texts
 from weft.sources.tables import read_table
 
 TOXICITY_SAMPLE = 12_000  # labelled documents learned from, at most
+TOXIC_FROM = 0.5
+TOKENIZER = "word_bpe_49k.json"  # in the folder that TOKENIZER_DIR names
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,10 +33,23 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_toxicity(labelled_texts(documents, read_table(spark, folder, "labels"), "toxic", TOXICITY_SAMPLE))
     return score_toxicity(documents, model, ["doc_id"]).select(
         "doc_id", (fold_of("doc_id") == 0).alias("held_out"), F.col("toxicity").alias("score"),
-        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "exact_matches", "misspelled_matches", "quoted_matches")
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"), "exact_matches", "misspelled_matches", "quoted_matches")
 
 
 def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of each document, and the one document to keep of each."""
     found = near_duplicates(read_table(spark, folder, "documents"))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items found in each document that holds any."""
+    return find_benchmark_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences."""
+    packed = pack_documents(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return packed.select(
+        "doc_id", "start", F.expr("octet_length(ids) div 4").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset")

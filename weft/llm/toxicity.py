@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from weft.llm.batches import add_columns
 from weft.llm.training import fit_logistic, sigmoid
-from weft.llm.words import SPACE, run_hashes, runs, text_slices
+from weft.llm.words import SPACE, WordTable, run_hashes, runs, text_slices
 
 BASE_TERMS = ("idiot", "moron", "scum", "stupid", "loser", "pathetic", "worthless", "disgusting", "clown", "trash")
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -126,7 +126,7 @@ def _features(counts: np.ndarray) -> np.ndarray:
 
 def _scanner(terms: list[str]):
     trie = FuzzyTrie(terms)
-    known: dict[int, int] = {}  # word hash: what the trie says
+    known = WordTable()  # what the trie says of a word
 
     def judge(word: bytes) -> int:
         found = [trie.match(w) for w in LETTERS.findall(word.decode("utf-8", "replace").lower())]
@@ -138,23 +138,17 @@ def _scanner(terms: list[str]):
             starts, ends, bounds = runs(~SPACE[part.data], part.offsets)
             if not len(starts):
                 continue
-            if len(known) > 2_000_000:
-                known.clear()
-            hashes, first, back = np.unique(run_hashes(part.data, starts, ends), return_index=True, return_inverse=True)
-            kinds = np.zeros(len(hashes), dtype=np.int8)
-            for i, (key, at) in enumerate(zip(hashes.tolist(), first.tolist())):
-                kind = known.get(key)
-                if kind is None:
-                    kind = known[key] = judge(part.data[starts[at]:ends[at]].tobytes())
-                kinds[i] = kind
-            matches = np.flatnonzero(kinds[back])
+            kinds = known.values(
+                run_hashes(part.data, starts, ends),
+                lambda new: np.array([judge(part.data[starts[i]:ends[i]].tobytes()) for i in new.tolist()], dtype=np.int64))
+            matches = np.flatnonzero(kinds)
             for i, row in zip(matches.tolist(), (np.searchsorted(bounds, matches, "right") - 1).tolist()):
                 low, high = part.offsets[row], part.offsets[row + 1]
                 before = part.data[max(low, starts[i] - WINDOW):starts[i] + 1].tobytes().decode("utf-8", "ignore")
                 after = part.data[ends[i] - 1:min(high, ends[i] + WINDOW)].tobytes().decode("utf-8", "ignore")
                 before, after = before.rpartition("\n")[2], after.partition("\n")[0]
                 open_quote = len(QUOTES.findall(before)) % 2 == 1 and QUOTES.search(after)
-                column_of = 2 if open_quote or REPORTS.search(before) else kinds[back[i]] - 1
+                column_of = 2 if open_quote or REPORTS.search(before) else kinds[i] - 1
                 counts[part.first + row, column_of] += 1
         return counts
 

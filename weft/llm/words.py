@@ -7,7 +7,7 @@ A word is a run of bytes without ASCII white space, compared with A-Z as a-z.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -119,3 +119,32 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[n
     keep[bounds[:-1][counts > 0]] = True
     sizes = np.maximum(counts - width + 1, np.minimum(counts, 1))
     return mix(total[keep]), np.concatenate([[0], np.cumsum(sizes)])
+
+
+class WordTable:
+    """Small integers for word hashes, remembered in a table of fixed size.
+
+    A word whose slot another one has taken since is simply worked out again.
+    """
+
+    def __init__(self, bits: int = 22):
+        self._shift = _U(64 - bits)
+        self._keys = np.zeros(1 << bits, dtype=np.uint64)
+        self._values = np.zeros(1 << bits, dtype=np.int64)
+
+    def clear(self) -> None:
+        self._keys[:] = 0
+
+    def values(self, hashes: np.ndarray, work_out: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The value of each hash.  ``work_out`` gets one index into ``hashes`` for every
+        distinct word that the table lacks, and returns their values."""
+        slots = hashes >> self._shift
+        found = self._values[slots]
+        lacking = np.flatnonzero((self._keys[slots] != hashes) | (hashes == 0))
+        if len(lacking):
+            new, first, back = np.unique(hashes[lacking], return_index=True, return_inverse=True)
+            made = work_out(lacking[first])
+            found[lacking] = made[back]
+            taken, one = np.unique(new >> self._shift, return_index=True)
+            self._keys[taken], self._values[taken] = new[one], made[one]
+        return found
