@@ -9,6 +9,7 @@ Candidates that share a table key are then compared on their full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,8 @@ from weft.session import staged
 WIDTH = 5  # words in a shingle
 PERCENT = 75  # least similarity of linked documents, in hundredths
 BANDS, ROWS = 8, 2
-SKETCH_HASHES = 64  # MinHash values of which four bits each make the sketch
+TURNS = 2  # comparisons with a random member of each table key, before those of all pairs
+SKETCH_HASHES = 256  # MinHash values of which four bits each make the sketch
 SKETCH_SLACK = 3.5  # standard deviations below PERCENT at which a sketch rules a pair out
 
 _U = np.uint64
@@ -116,6 +118,31 @@ def _sketches_agree(percent: int) -> F.Column:
     return differing <= int(SKETCH_HASHES * chance + SKETCH_SLACK * spread)
 
 
+def _undecided(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of table keys that more than one group shares, with their groups."""
+    grouped = members.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    shared = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return grouped.join(shared.select("key"), "key")
+
+
+def _first_shared(side: str) -> F.Column:
+    """The number of the first band that both members of a pair have in common."""
+    return F.coalesce(*[F.when(F.get(f"x.{side}", k) == F.get(f"y.{side}", k), k) for k in range(BANDS)])
+
+
+def _plausible(members: DataFrame, others: DataFrame, percent: int, once: bool) -> DataFrame:
+    """Pairs of a member and another one with the same key that may be similar enough.
+
+    ``once``: ``others`` has all members, so the first key of a pair is enough.
+    """
+    first = (F.col("x.i") == _first_shared("left")) & (F.col("x.j") == _first_shared("right")) & (F.col("x.id") < F.col("y.id"))
+    pairs = members.alias("x").join(others.alias("y"), (F.col("x.key") == F.col("y.key"))
+        & (F.col("x.component") != F.col("y.component"))
+        & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
+        & (first if once else F.lit(True)) & _sketches_agree(percent))
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``documents``.
 
@@ -127,9 +154,10 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
 
     Equal sets are merged first, by a 128-bit hash of the whole set, so that only distinct
     texts are compared.  In every table the members are compared with the smallest
-    id, which joins a large group of copies with one comparison each.  What then still
-    shares a key without being in one group is compared pair by pair; sketches thin these
-    pairs out inside the join, before a row is made.
+    id, which joins a large group of copies with one comparison each; then those of other
+    groups with one member drawn at random for each table key, which joins looser groups.
+    What still shares a key without being in one group is compared pair by pair.  Sketches
+    thin these pairs out inside the join, before a row is made.
     """
     signed = staged(add_columns(
         documents.select("doc_id", "text"), "text", lambda: _signatures(width), SIGNATURE, ["doc_id"]), "signatures")
@@ -138,9 +166,9 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
     distinct = staged(distinct, "distinct-sets")
 
     keys = distinct.select("id", F.posexplode("left").alias("i", "l"), "right").select(
-        "id", "i", "l", F.posexplode("right").alias("j", "r")).select("id", F.xxhash64("i", "j", "l", "r").alias("key"))
+        "id", "i", "l", F.posexplode("right").alias("j", "r")).select("id", "i", "j", F.xxhash64("i", "j", "l", "r").alias("key"))
     keys = keys.join(keys.groupBy("key").agg(F.min("id").alias("smallest"), F.count("*").alias("n")).where("n > 1"), "key")
-    keys = staged(keys.select("key", "id", "smallest"), "table-keys")
+    keys = staged(keys.select("key", "i", "j", "id", "smallest"), "table-keys")
 
     # a document id can have rows with several texts; its comparison uses the text of its set
     texts = documents.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -149,20 +177,19 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
         texts, width, percent).distinct(), "links")
     groups = connected_components(near)
 
-    grouped = keys.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    open_keys = grouped.join(mixed.select("key"), "key").join(distinct.select("id", "n_shingles", "sketch"), "id")
-    x, y = open_keys.alias("x"), open_keys.alias("y")
-    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
-                  & (F.col("x.component") != F.col("y.component"))
-                  & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
-                  & _sketches_agree(percent)).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    more = _confirmed(rest.join(near, ["a", "b"], "left_anti"), texts, width, percent)
+    members = keys.drop("smallest").join(distinct.select("id", "n_shingles", "left", "right", "sketch"), "id")
+    links = [near]
+    for turn in range(TURNS + 1):
+        members = staged(_undecided(members, groups), "undecided")
+        others = members if turn == TURNS else members.groupBy("key").agg(
+            F.min_by(F.struct(*members.columns), F.xxhash64("id", "key", F.lit(turn))).alias("one")).select("one.*")
+        links.append(staged(_confirmed(_plausible(members, others, percent, turn == TURNS), texts, width, percent).distinct(), "links"))
+        if turn < TURNS:
+            groups = connected_components(reduce(DataFrame.unionByName, links))
 
     same_set = signed.where("n_shingles > 0").join(
         distinct.select("set_high", "set_low", F.col("id").alias("first_id")), ["set_high", "set_low"])
-    links = near.unionByName(more).unionByName(
-        same_set.where("doc_id <> first_id").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")))
-    components = connected_components(links)
+    links.append(same_set.where("doc_id <> first_id").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")))
+    components = connected_components(reduce(DataFrame.unionByName, links))
     return signed.select("doc_id", "n_shingles").join(components, F.col("doc_id") == F.col("id"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
