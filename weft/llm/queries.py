@@ -11,6 +11,8 @@ from weft.llm.decontamination import find_benchmark_items
 from weft.llm.line_dedup import drop_repeated_lines
 from weft.llm.near_duplicates import near_duplicates
 from weft.llm.packing import pack_documents
+from weft.llm.personal_data import find_personal_data
+from weft.llm.secret_scan import find_secrets
 from weft.llm.toxicity import fit_toxicity, score_toxicity
 from weft.llm.training import fold_of, labelled_texts
 from weft.sources.tables import read_table
@@ -53,3 +55,29 @@ def packing(spark: SparkSession, folder: str) -> DataFrame:
     return packed.select(
         "doc_id", "start", F.expr("octet_length(ids) div 4").alias("length"), F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset")
+
+
+def _span_digest(found: DataFrame, spans: str, base: tuple[str, ...]) -> DataFrame:
+    """Counts of the base kinds, a hash of their spans, and all spans as text."""
+    def text(chosen: F.Column) -> F.Column:
+        return F.array_join(F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, base),
+        F.sha2(text(F.filter(spans, lambda s: s["kind"].isin(*base))).cast("binary"), 256).alias("base_sha256"),
+        text(F.col(spans)).alias("spans"))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds credentials."""
+    found = find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return _span_digest(found, "secrets", ("assign", "access", "hex"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data."""
+    found = find_personal_data(read_table(spark, folder, "documents"), ["doc_id"])
+    return _span_digest(found, "personal_data", ("email", "ip", "card", "phone"))
