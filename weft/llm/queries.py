@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.llm.decontamination import find_benchmark_items
+from weft.llm.html_text import extract_text, train_labeller
 from weft.llm.line_dedup import drop_repeated_lines
 from weft.llm.near_duplicates import near_duplicates
 from weft.llm.packing import pack_documents
 from weft.llm.personal_data import find_personal_data
+from weft.llm.quality import fit_quality, score_quality
 from weft.llm.secret_scan import find_secrets
 from weft.llm.toxicity import fit_toxicity, score_toxicity
 from weft.llm.training import fold_of, labelled_texts
+from weft.llm.vector_search import nearest_vectors
 from weft.sources.tables import read_table
 
 TOXICITY_SAMPLE = 12_000  # labelled documents learned from, at most
+QUALITY_SAMPLE = 3_000  # the same for quality
 TOXIC_FROM = 0.5
 TOKENIZER = "word_bpe_49k.json"  # in the folder that TOKENIZER_DIR names
 
@@ -81,3 +85,24 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data."""
     found = find_personal_data(read_table(spark, folder, "documents"), ["doc_id"])
     return _span_digest(found, "personal_data", ("email", "ip", "card", "phone"))
+
+
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for each document."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = fit_quality(labelled_texts(documents, read_table(spark, folder, "labels"), "quality", QUALITY_SAMPLE))
+    return score_quality(documents, model, ["doc_id"]).select(
+        "doc_id", (fold_of("doc_id") == 0).alias("held_out"), F.col("quality").alias("score"),
+        (F.col("quality") >= 0.3).cast("int").alias("predicted"))
+
+
+def vector_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    vectors = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return nearest_vectors(vectors, vectors.where(F.col("id") % 50 == 0))
+
+
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    found = extract_text(read_table(spark, folder, "pages"), train_labeller(), keep=["page_id", "url"])
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
