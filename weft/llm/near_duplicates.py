@@ -26,7 +26,7 @@ WIDTH = 5  # words in a shingle
 PERCENT = 75  # least similarity of linked documents, in hundredths
 BANDS, ROWS = 8, 2
 TURNS = 2  # comparisons with a random member of each table key, before those of all pairs
-SKETCH_HASHES = 256  # MinHash values of which four bits each make the sketch
+SKETCH_HASHES = 512  # MinHash values of which four bits each make the sketch
 SKETCH_SLACK = 3.5  # standard deviations below PERCENT at which a sketch rules a pair out
 
 _U = np.uint64
