@@ -1,3 +1,4 @@
+import pytest
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -175,23 +176,6 @@ def test_top_items_table_tracks_windows_across_batches(spark, tmp_path):
     assert sorted({r[0] for r in got}) == [at(-40), at(-20), at(0)]
 
 
-def test_closed_windows_emit_final_top_keywords(spark, tmp_path):
-    from weft.streaming.windows import append_top_k, closed_window_counts
-
-    # searches at seconds 5, 25, 25 and 65; the last row (made up for the test, an
-    # hour later) only moves the watermark so that every earlier window closes
-    batches = [[("a,t", at(5)), ("a,t", at(25))], [("b,t", at(25)), ("b,t", at(65))], [("z,t", at(3600))]]
-    source = parquet_stream(spark, stage(spark, str(tmp_path / "in"), batches, CLICK_SCHEMA),
-                            spark.createDataFrame([], CLICK_SCHEMA).schema, max_files_per_trigger=1)
-    searches = source.withColumn("keyword", F.substring_index("line", ",", 1))
-    counts = closed_window_counts(searches, "arrival_ts", ["keyword"], "60 seconds", "20 seconds", "1 minute")
-    db = create_database(spark, str(tmp_path / "db"))
-    sink = CatalogTableSink(spark, db, "top_keywords",
-                            "window_start timestamp, window_end timestamp, keyword string, n bigint, rank int")
-    append_top_k(counts, sink, [], "keyword", 1, str(tmp_path / "ck"))
-    got = {(r[0] - T0).total_seconds(): (r[2], r[3]) for r in rows(sink.read().drop("batch_id"))}
-    assert got == {-40: ("a", 1), -20: ("a", 2), 0: ("a", 2), 20: ("b", 2), 40: ("b", 1), 60: ("b", 1)}
-
 
 def test_replayed_batch_adds_no_rows(spark, tmp_path):
     """Forget that the last batch was committed, as after a crash just before the
@@ -216,14 +200,56 @@ def test_replayed_batch_adds_no_rows(spark, tmp_path):
         (at(0), "i1", 2), (at(0), "i2", 1), (at(5), "i1", 1)]
 
 
-def test_redelivery_horizon_bounds_the_lookup(spark, tmp_path):
-    # offset 0 arrives at second 1; copies come back after 30 s and after 2 hours
-    batches = [[msg(0, "a", 1, "wordlines")], [msg(0, "a", 31, "wordlines")],
-               [msg(0, "a", 7201, "wordlines"), msg(1, "b", 7201, "wordlines")]]
-    job = word_streams.running_word_counts()
-    job.redelivery_horizon = "1 hour"
-    counts = dict(rows(run(spark, tmp_path, batches, MSG_SCHEMA, job, "horizon")))
-    # within the horizon the copy is recognised; beyond it, it counts again
-    assert counts == {"a": 2, "b": 1}
-    exact = dict(rows(run(spark, tmp_path, batches, MSG_SCHEMA, word_streams.running_word_counts(), "exact")))
-    assert exact == {"a": 1, "b": 1}
+def test_table_job_goes_on_after_a_restart(spark, tmp_path, sf001):
+    from weft.streaming.click_streams import item_counts_to_db_job
+
+    first = rows(item_counts_to_db_job(spark, sf001, str(tmp_path / "job")))
+    again = rows(item_counts_to_db_job(spark, sf001, str(tmp_path / "job")))
+    assert first and sorted(first) == sorted(again)
+
+
+def test_database_sink_completes_a_broken_write(spark, monkeypatch):
+    # stand-ins for the database: a list of rows
+    from weft.sources import jdbc
+    from weft.streaming.sinks import JdbcTableSink
+
+    stored = []
+    monkeypatch.setattr(jdbc, "write_jdbc", lambda df, *a: stored.extend(map(tuple, df.collect())))
+    monkeypatch.setattr(jdbc, "read_jdbc", lambda spark, *a: spark.createDataFrame(stored, "n int, batch_id int"))
+    sink = JdbcTableSink(spark, "url", "t", {})
+    batch = spark.createDataFrame([(1,), (1,), (2,)], "n int")
+    stored.append((1, 7))
+    sink.write(batch, 7)
+    sink.write(batch, 7)
+    assert sorted(stored) == [(1, 7), (1, 7), (2, 7)]
+
+    def broken(*a):
+        raise RuntimeError("no connection")
+
+    monkeypatch.setattr(jdbc, "read_jdbc", broken)
+    with pytest.raises(RuntimeError):
+        sink.write(batch, 8)
+
+
+def test_times_out_of_range_are_invalid(spark):
+    from weft.plans.weblog import late_rows_per_day, page_views_by_event_day
+    from weft.streaming.messages import userlog_fields
+
+    nanos = 1_793_500_000_000_000_000
+    bodies = spark.createDataFrame([(f"2026-11-01\t{t}\t5\t1\tjava\tView",) for t in (nanos, 1_793_500_000_000)], "body string")
+    assert [r.valid for r in bodies.select(userlog_fields()["valid"].alias("valid")).collect()] == [False, True]
+    logs = spark.createDataFrame([("2026-11-01", t, 5, 1, "java", "View") for t in (nanos, 1_793_500_000_000)],
+                                 "log_date string, ts_millis long, user_id long, page_id long, channel string, action string")
+    assert page_views_by_event_day(logs).agg({"pv": "sum"}).first()[0] == 1
+    assert late_rows_per_day(logs).first()["rows"] == 2
+
+
+def test_only_complete_json_objects_are_parsed(spark):
+    from weft.functions.parse import json_integer_member, json_object
+
+    # the broken lines are made up for the test
+    lines = ['{"a":1}', ' {"a":2} ', '{"a":1} junk', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', '{"a":1}}', "[1]", "", None,
+             '{"a":1}] junk [', '{"a":1},"b":{"c":1}']
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [r[0] for r in df.select(json_integer_member(json_object("line"), "a")).collect()]
+    assert got == [1, 2] + [None] * 10

@@ -34,10 +34,25 @@ def loose_date(c: ColumnOrName) -> Column:
     return F.when(col.rlike(LOOSE_DATE_PATTERN), F.try_to_date(col, "yyyy-M-d"))
 
 
+def event_millis(c: ColumnOrName) -> Column:
+    """Epoch milliseconds of a time in the years 1 to 9999, else NULL.
+
+    Times in another unit (nanoseconds, say) would overflow when converted."""
+    return F.when(_col(c).between(-62_135_596_800_000, 253_402_300_799_999), _col(c))
+
+
 def json_object(c: ColumnOrName) -> Column:
-    """Parse a JSON text into a VARIANT when it is exactly one JSON object, else NULL."""
-    v = F.try_parse_json(_col(c))
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    """Parse a JSON text into a VARIANT when it is exactly one JSON object, else NULL.
+
+    The parser stops after the first value, so ``{"a":1} rest`` would pass by itself.  A
+    text is one complete value only if it can stand both in an array and in an object.
+    An object that repeats a member gives NULL.
+    """
+    text = _col(c)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    whole = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    v = F.try_variant_get(listed, "$[0]", "variant")
+    return F.when(whole & F.schema_of_variant(v).startswith("OBJECT"), v)
 
 
 def json_string_member(v: Column, name: str) -> Column:

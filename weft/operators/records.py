@@ -2,7 +2,7 @@
 
 Fields are split at a literal separator (no quoting), counted, and each is cast to
 its declared type with ``try_cast`` after trimming, so a short line or a bad number
-never fails the job.  ``strict=True`` raises instead, for inputs that must be clean.
+never fails the job.  ``require_clean`` raises instead, for inputs that must be clean.
 """
 
 from __future__ import annotations

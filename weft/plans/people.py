@@ -55,7 +55,7 @@ def parse_scores(lines: DataFrame, col: str = "line", keep_malformed: bool = Fal
 
 
 def age_plus_ten(people: DataFrame) -> DataFrame:
-    return people.select("name", "age", (F.col("age") + 10).alias("age_plus_ten"))
+    return people.select("name", "age", F.try_add("age", F.lit(10)).alias("age_plus_ten"))
 
 
 def older_than(people: DataFrame, age: int = 20) -> DataFrame:

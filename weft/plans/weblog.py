@@ -28,7 +28,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weft.functions.parse import loose_date
+from weft.functions.parse import event_millis, loose_date
 from weft.sources.tables import read_table
 
 VIEW = "View"
@@ -335,8 +335,8 @@ def read_stored_by_day(spark: SparkSession, path: str, day: DateLike = None) ->
 
 
 def event_day(ts_millis: str = "ts_millis") -> Column:
-    """UTC date of the event time, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.col(ts_millis) / F.lit(86_400_000)).cast("int"))
+    """UTC date of the event time, whatever the session time zone; NULL for an impossible time."""
+    return F.date_from_unix_date(F.floor(event_millis(ts_millis) / F.lit(86_400_000)).cast("int"))
 
 
 def page_views_by_event_day(logs: DataFrame) -> DataFrame:
@@ -344,7 +344,7 @@ def page_views_by_event_day(logs: DataFrame) -> DataFrame:
     rather than by the log file's date, so rows written late to the next day's file
     count on the day they happened.  Rows without a valid time are left out."""
     return (
-        logs.filter(is_view() & F.col("ts_millis").isNotNull())
+        logs.filter(is_view() & event_millis("ts_millis").isNotNull())
         .groupBy(event_day().alias("day"), "page_id")
         .agg(F.count(F.lit(1)).alias("pv"))
     )

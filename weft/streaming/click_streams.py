@@ -119,8 +119,10 @@ def busy_addresses(every: str = "1 day", cap: int = 100) -> PartialJob:
 
     def merge(log: DataFrame) -> DataFrame:
         totals = sum_partials(log, ["bucket_start", "ip"], ["clicks"])
-        share = F.col("clicks") / F.sum("clicks").over(Window.partitionBy("bucket_start"))
-        return totals.withColumn("share", share).filter(F.col("clicks") > cap)
+        # a join instead of a window, which would bring all addresses of an interval to one task
+        every_click = totals.groupBy("bucket_start").agg(F.sum("clicks").alias("_all"))
+        return totals.filter(F.col("clicks") > cap).join(every_click, "bucket_start").select(
+            "bucket_start", "ip", "clicks", (F.col("clicks") / F.col("_all")).alias("share"))
 
     return PartialJob(partial=partial, merge=merge)
 
@@ -303,8 +305,9 @@ def hot_search_keywords_job(spark: SparkSession, folder: str, workdir: str | Non
 
 
 def _table_sink(spark: SparkSession, base: str, name: str, schema: str) -> CatalogTableSink:
+    """A table whose files stay under ``base``, so that a restart goes on with its rows."""
     db = create_database(spark, f"{base}/db")
-    return CatalogTableSink(spark, db, name, schema)
+    return CatalogTableSink(spark, db, name, schema, f"{base}/tables/{name}")
 
 
 def search_keywords_to_db_job(spark: SparkSession, folder: str, workdir: str | None = None) -> DataFrame:

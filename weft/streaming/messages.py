@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.functions.parse import loose_date, strict_int
+from weft.functions.parse import event_millis, loose_date, strict_int
 from weft.functions.text import split_all
 from weft.streaming.batches import read_log, write_batch
 
@@ -43,15 +43,12 @@ def first_in_batch(batch: DataFrame) -> DataFrame:
     return once.unionByName(earliest)
 
 
-def first_deliveries(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int,
-                     horizon: str | None = None) -> DataFrame:
+def first_deliveries(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
     """Messages of this batch that were never delivered in an earlier batch.
 
     The ids taken by earlier batches are scanned once and probed against this batch's
     ids (a semi join whose small side Spark broadcasts at run time), so the seen log
-    is never shuffled.  ``horizon`` (e.g. ``"7 days"``) bounds how far back a
-    redelivery is looked for: older seen files are skipped through their Parquet
-    statistics on ``ingest_ts``.  Without it every earlier id is checked (exact).
+    is never shuffled.
 
     The first batch of a job has no earlier batches and skips the lookup.  Records
     this batch's new ids under ``seen_path`` (replacing the batch's folder, so
@@ -60,10 +57,6 @@ def first_deliveries(spark: SparkSession, batch: DataFrame, seen_path: str, batc
     firsts = first_in_batch(batch)
     if batch_id > 0:
         earlier = read_log(spark, seen_path, SEEN_SCHEMA, before=batch_id)
-        if horizon is not None:
-            oldest = batch.agg(F.min("ingest_ts")).first()[0]
-            if oldest is not None:
-                earlier = earlier.filter(F.col("ingest_ts") >= F.lit(oldest) - F.expr(f"INTERVAL {horizon}"))
         already = earlier.select(*MESSAGE_ID).join(batch.select(*MESSAGE_ID), MESSAGE_ID, "left_semi")
         firsts = firsts.join(already, on=MESSAGE_ID, how="left_anti")
     new = firsts.persist()
@@ -87,14 +80,14 @@ def undecodable(messages: DataFrame) -> Column:
 def userlog_fields(body: str = "body", strict_date: bool = False) -> dict[str, Column]:
     """Parse a web-log body ``date\\tts_millis\\tuser\\tpage_id\\tchannel\\taction``.
 
-    Returns the typed columns plus ``valid``: exactly six tab-separated fields, integer
-    ``ts_millis`` and ``page_id``, and a user that is the text ``null`` or an integer.
+    Returns the typed columns plus ``valid``: exactly six tab-separated fields, an integer
+    ``ts_millis`` that is a time in the years 1 to 9999, an integer ``page_id``, and a user that is the text ``null`` or an integer.
     With ``strict_date`` the date must also be a real year-month-day date.
     """
     f = split_all(body, "\t")
     user_text = F.get(f, 2)
     user = strict_int(user_text, 64)
-    ts = strict_int(F.get(f, 1), 64)
+    ts = event_millis(strict_int(F.get(f, 1), 64))
     page = strict_int(F.get(f, 3), 64)
     log_date = loose_date(F.get(f, 0))
     valid = (

@@ -32,7 +32,6 @@ class PartialJob:
     partial: Transform
     merge: Transform
     first_delivery: bool = False
-    redelivery_horizon: str | None = None
     after_batch: Callable[[SparkSession, DataFrame, int, str], None] | None = field(default=None)
 
 
@@ -64,7 +63,7 @@ def run_partial_job(spark: SparkSession, stream: DataFrame, job: PartialJob, wor
         if job.first_delivery:
             # the batch is read by several steps; keep one copy instead of rescanning
             batch = batch.persist()
-            rows = first_deliveries(session, batch, paths["seen"], batch_id, job.redelivery_horizon)
+            rows = first_deliveries(session, batch, paths["seen"], batch_id)
         else:
             rows = batch
         partial = job.partial(rows)
