@@ -27,7 +27,9 @@ PERCENT = 75  # least similarity of linked documents, in hundredths
 BANDS, ROWS = 8, 2
 TURNS = 2  # comparisons with a random member of each table key, before those of all pairs
 SKETCH_HASHES = 512  # MinHash values of which four bits each make the sketch
+SKETCH_LONGS = SKETCH_HASHES // 64  # in each of the four bit planes of a sketch
 SKETCH_SLACK = 3.5  # standard deviations below PERCENT at which a sketch rules a pair out
+SLICE = 2000  # members of one table key that are compared with as many others at once
 
 _U = np.uint64
 _RNG = np.random.default_rng(29)
@@ -77,9 +79,9 @@ def _signatures(width: int):
         joined = bands[..., 0]
         for k in range(1, ROWS):
             joined = mix(joined + bands[..., k])
-        nibbles = (values & _U(15)).reshape(len(column), SKETCH_HASHES // 16, 16) << (np.arange(16, dtype=np.uint64) * _U(4))
+        planes = [np.packbits((values >> _U(k)).astype(np.uint8) & 1, axis=1).view(np.uint64) for k in range(4)]
         return [pa.array(n), pa.array(prints[0].view(np.int64)), pa.array(prints[1].view(np.int64)),
-                rows_of(joined[:, 0]), rows_of(joined[:, 1]), rows_of(np.bitwise_or.reduce(nibbles, axis=2))]
+                rows_of(joined[:, 0]), rows_of(joined[:, 1]), rows_of(np.concatenate(planes, axis=1))]
 
     return compute
 
@@ -105,42 +107,70 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
     return full.select("a", "b", "text_a", "text_b").mapInArrow(compare, pairs.select("a", "b").schema)
 
 
-def _sketches_agree(percent: int) -> F.Column:
-    """Whether two sketches differ in few enough values for the similarity asked for."""
-    differing = F.lit(0)
-    for i in range(SKETCH_HASHES // 16):
-        x = F.get("x.sketch", i).bitwiseXOR(F.get("y.sketch", i))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseAND(F.lit(0x1111111111111111))
-        differing = differing + F.bit_count(x)
-    chance = (1 - percent / 100) * 15 / 16
-    spread = (SKETCH_HASHES * chance * (1 - chance)) ** 0.5
-    return differing <= int(SKETCH_HASHES * chance + SKETCH_SLACK * spread)
+def _few_differ(xors: np.ndarray, percent: int, planes: int, slack: float) -> np.ndarray:
+    """Whether so few values of the sketches differ that the sets may be similar enough."""
+    bits = np.bitwise_or.reduce(xors.reshape(len(xors), planes, SKETCH_LONGS), axis=1)
+    chance = (1 - percent / 100) * (1 - 0.5**planes)
+    most = SKETCH_HASHES * chance + slack * (SKETCH_HASHES * chance * (1 - chance)) ** 0.5
+    return np.bitwise_count(bits).sum(axis=1) <= most
 
 
 def _undecided(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of table keys that more than one group shares, with their groups."""
-    grouped = members.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    shared = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    return grouped.join(shared.select("key"), "key")
+    """The members of table keys that more than one group shares, with their groups.
 
-
-def _first_shared(side: str) -> F.Column:
-    """The number of the first band that both members of a pair have in common."""
-    return F.coalesce(*[F.when(F.get(f"x.{side}", k) == F.get(f"y.{side}", k), k) for k in range(BANDS)])
+    ``slices`` is the number of parts that the members of the key are dealt into.
+    """
+    grouped = members.drop("component", "slices").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    shared = grouped.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / SLICE).alias("slices"))
+    return grouped.join(shared.where("low <> high").select("key", "slices"), "key")
 
 
-def _plausible(members: DataFrame, others: DataFrame, percent: int, once: bool) -> DataFrame:
-    """Pairs of a member and another one with the same key that may be similar enough.
+def _plausible(members: DataFrame, percent: int, turn: int | None) -> DataFrame:
+    """Pairs of members of a table key, not in one group yet, that may be similar enough.
 
-    ``once``: ``others`` has all members, so the first key of a pair is enough.
+    The members of a key are dealt into slices, and a block holds one or two of them, so
+    no block outgrows a task.  With a ``turn``, each slice is compared with one member drawn
+    from it; without, all pairs are compared.
     """
-    first = (F.col("x.i") == _first_shared("left")) & (F.col("x.j") == _first_shared("right")) & (F.col("x.id") < F.col("y.id"))
-    pairs = members.alias("x").join(others.alias("y"), (F.col("x.key") == F.col("y.key"))
-        & (F.col("x.component") != F.col("y.component"))
-        & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
-        & (first if once else F.lit(True)) & _sketches_agree(percent))
-    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    own = F.pmod(F.xxhash64("id"), "slices")
+    others = F.array(own) if turn is not None else F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)
+    blocks = (
+        members.withColumn("own", own).withColumn("other", F.explode(others))
+        .groupBy("key", "i", "j", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"))
+        .agg(F.collect_list(F.struct("id", "component", "n_shingles", "left", "right", "sketch")).alias("members"))
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column(2).flatten()
+            ids, sizes = rows.field("id"), rows.field("n_shingles").to_numpy()
+            groups = rows.field("component").dictionary_encode().indices.to_numpy()
+            left, right, sketch = (rows.field(c).flatten().to_numpy().reshape(len(rows), -1) for c in ("left", "right", "sketch"))
+            sketch = sketch.view(np.uint64)  # bits of signed numbers are counted without their sign
+            ends = np.cumsum(batch.column(2).value_lengths().to_numpy())
+            found = [np.zeros((2, 0), dtype=np.int64)]
+            for i, j, begin, end in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), [0, *ends[:-1]], ends):
+                if turn is None:
+                    chosen = range(begin, end - 1)
+                else:
+                    salt = _MASK[(i * BANDS + j) * TURNS + turn]  # another member for every table
+                    chosen = [begin + int(np.argmin(mix(sketch[begin:end].sum(axis=1) + salt)))]
+                for x in chosen:
+                    y = np.arange(x + 1 if turn is None else begin, end)
+                    y = y[(groups[y] != groups[x]) & (100 * np.minimum(sizes[y], sizes[x]) >= percent * np.maximum(sizes[y], sizes[x]))]
+                    # the first bit of each value rules most pairs out
+                    y = y[_few_differ(sketch[y, :SKETCH_LONGS] ^ sketch[x, :SKETCH_LONGS], percent, 1, SKETCH_SLACK + 1)]
+                    y = y[_few_differ(sketch[y] ^ sketch[x], percent, 4, SKETCH_SLACK)]
+                    if turn is None:  # a pair is taken from the first of the keys that it shares
+                        y = y[((left[y] == left[x]).argmax(axis=1) == i) & ((right[y] == right[x]).argmax(axis=1) == j)]
+                    found.append(np.stack([np.full(len(y), x), y]))
+            a, b = np.concatenate(found, axis=1)
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], names=["a", "b"])
+
+    kind = members.schema["id"].dataType
+    pairs = blocks.select("i", "j", "members").mapInArrow(compare, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -156,8 +186,8 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
     texts are compared.  In every table the members are compared with the smallest
     id, which joins a large group of copies with one comparison each; then those of other
     groups with one member drawn at random for each table key, which joins looser groups.
-    What still shares a key without being in one group is compared pair by pair.  Sketches
-    thin these pairs out inside the join, before a row is made.
+    What still shares a key without being in one group is compared pair by pair, in blocks of
+    bounded size.  Sketches thin these pairs out before a row is made.
     """
     signed = staged(add_columns(
         documents.select("doc_id", "text"), "text", lambda: _signatures(width), SIGNATURE, ["doc_id"]), "signatures")
@@ -181,9 +211,8 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
     links = [near]
     for turn in range(TURNS + 1):
         members = staged(_undecided(members, groups), "undecided")
-        others = members if turn == TURNS else members.groupBy("key").agg(
-            F.min_by(F.struct(*members.columns), F.xxhash64("id", "key", F.lit(turn))).alias("one")).select("one.*")
-        links.append(staged(_confirmed(_plausible(members, others, percent, turn == TURNS), texts, width, percent).distinct(), "links"))
+        pairs = _plausible(members, percent, turn if turn < TURNS else None)
+        links.append(staged(_confirmed(pairs, texts, width, percent).distinct(), "links"))
         if turn < TURNS:
             groups = connected_components(reduce(DataFrame.unionByName, links))
 
