@@ -1,16 +1,17 @@
 """Benchmark items that appear in training documents.
 
-For every benchmark item, all windows of a document that are as long as the item are
-fingerprinted by SimHash.  An index over blocks of the items' fingerprints returns every
-item within a Hamming radius of a window, and the weighted similarity of the word
-shingles of window and item decides.
+An item is compared with all windows of a document that are as long as the item, by the
+weighted similarity of their word shingles.  A window that is similar enough holds at least
+one of any few shingles of the item, so an index of the rarest ones names every document
+that can hold it.  There the places of all the item's shingles give the similarity of every
+window at once.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -22,142 +23,108 @@ from weft.llm.words import shingle_hashes, text_slices, word_hashes
 
 WIDTH = 5
 SIMILARITY = 0.75
-RADIUS = 7  # one changed word in forty moves about five bits
-BLOCKS = 4  # of 16 bits; a print within RADIUS is within RADIUS // BLOCKS in one of them
 BLOCK_CHARS = 1_000_000  # benchmark text searched for in one pass over the documents
-CHUNK = 1 << 14  # windows fingerprinted at once
+FILTER_BITS = 22  # of a hash; most shingles of documents are ruled out by these alone
 
-_NEAR = np.array([sum(1 << b for b in bits) for n in range(RADIUS // BLOCKS + 1) for bits in combinations(range(16), n)],
-                 dtype=np.uint16)
 
+class ShingleIndex:
+    """The shingles of items that are cut into shingles of one width.
 
-def window_prints(words: np.ndarray, sizes: list[int]) -> Iterator[np.ndarray]:
-    """For each size, in rising order, the SimHash of every run of so many words.
-
-    A bit is the majority of that bit among the words.  Counts of long runs are sums of the
-    counts of two shorter ones; sizes are 1 or powers of two, or one and a half of one.
-    """
-    counts = np.unpackbits(np.ascontiguousarray(words).view(np.uint8).reshape(-1, 8), axis=1)
-    if sizes[-1] > 255:
-        counts = counts.astype(np.uint32)
-    power, half = 1, counts
-    for size in sizes:
-        while 2 * power <= size:
-            half, counts = counts, counts[:-power] + counts[power:]
-            power *= 2
-        ones = counts if size == power else counts[:len(words) - size + 1] + half[power:]
-        yield np.packbits(ones > size // 2, axis=1).view(np.uint64)[:, 0]
-
-
-def size_class(words: int) -> int:
-    """The largest window size that is not longer than an item of so many words."""
-    power = 1 << (words.bit_length() - 1)
-    return power + power // 2 if words >= power + power // 2 else power
-
-
-class ItemIndex:
-    """Fingerprints of items of one size class, by the values of their blocks.
-
-    An item has two prints, of the words at its beginning and at its end, so that a change
-    in one part leaves the other as it is.  ``before`` is the number of words before each.
+    ``items`` has for each item the number of its shingles, its distinct ones in rising
+    order, how often each occurs and where in the item it occurs first.
     """
 
-    def __init__(self, size: int, items: list[tuple[int, np.ndarray]]):
-        self.size = size
-        self.items = np.array([i for i, _ in items for _ in range(2)])
-        self.before = np.array([x for _, words in items for x in (0, len(words) - size)])
-        self.prints = prints = np.array([next(window_prints(part, [size]))[0] for _, words in items
-                                         for part in (words[:size], words[len(words) - size:])])
-        self.lists = []
-        for block in prints.view(np.uint16).reshape(-1, BLOCKS).T:
-            values = (block[:, None] ^ _NEAR).reshape(-1)
-            order = np.argsort(values, kind="stable")
-            begins = np.searchsorted(values[order], np.arange(65537))
-            self.lists.append((order // len(_NEAR), begins, np.diff(begins) > 0))
-
-    def search(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a print and an item's print within the radius, as two lists of indexes."""
-        windows, found = [], []
-        for (items, begins, any_item), block in zip(self.lists, prints.view(np.uint16).reshape(-1, BLOCKS).T):
-            at = np.flatnonzero(any_item[block])
-            values = block[at].astype(np.int64)
-            n = begins[values + 1] - begins[values]
-            w = np.repeat(at, n)
-            i = items[np.repeat(begins[values] - np.cumsum(n) + n, n) + np.arange(len(w))]
-            near = np.bitwise_count(prints[w] ^ self.prints[i]) <= RADIUS
-            windows.append(w[near])
-            found.append(i[near])
-        return np.concatenate(windows), np.concatenate(found)
-
-
-def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Shingles in common over all shingles, each counted as often as it occurs."""
-    values, back = np.unique(np.concatenate([a, b]), return_inverse=True)
-    x = np.bincount(back[:len(a)], minlength=len(values))
-    y = np.bincount(back[len(a):], minlength=len(values))
-    return float(np.minimum(x, y).sum() / np.maximum(x, y).sum())
-
-
-def _sums_of(words: np.ndarray, width: int) -> np.ndarray:
-    """A quick hash of every run of ``width`` words in each row."""
-    n = words.shape[1] - width + 1
-    return sum(words[:, k:k + n] * np.uint64(2 * k + 3) for k in range(width))
+    def __init__(self, width: int, words: dict[int, np.ndarray], similarity: float):
+        self.width, self.similarity = width, similarity
+        hashes = [shingle_hashes(w, np.array([0, len(w)]), width)[0] for w in words.values()]
+        self.values, keys, used = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        self.shift = np.uint64(64 - FILTER_BITS)
+        self.known = np.zeros(1 << FILTER_BITS, dtype=bool)
+        self.known[self.values >> self.shift] = True
+        self.items, rare = {}, []
+        for number, own in zip(words, np.split(keys, np.cumsum([len(h) for h in hashes])[:-1])):
+            distinct, first, counts = np.unique(own, return_index=True, return_counts=True)
+            self.items[number] = len(own), distinct, counts, first
+            common = max(1, ceil(similarity * len(own) - 1e-9))  # shingles that a similar window shares at least
+            chosen = np.unique(own[np.argsort(used[own], kind="stable")[:len(own) - common + 1]])
+            rare.append(np.stack([chosen, np.full(len(chosen), number)]))
+        listed = np.concatenate(rare, axis=1)
+        listed = listed[:, np.argsort(listed[0], kind="stable")]
+        self.listed, self.begins = listed[1], np.searchsorted(listed[0], np.arange(len(self.values) + 1))
+
+    def search(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, float, int, int]]:
+        """(row, item number, similarity, first word, words) of the best window for each row and item.
+
+        ``words`` are those of several documents; ``bounds`` has the first of each, and the end.
+        """
+        hashes, bounds = shingle_hashes(words, bounds, self.width)
+        at = np.flatnonzero(self.known[hashes >> self.shift])
+        keys = np.minimum(np.searchsorted(self.values, hashes[at]), len(self.values) - 1)
+        same = self.values[keys] == hashes[at]
+        at, keys = at[same], keys[same]
+        rows, distinct = np.divmod(np.unique((np.searchsorted(bounds, at, "right") - 1) * len(self.values) + keys), len(self.values))
+        n = self.begins[distinct + 1] - self.begins[distinct]
+        items = self.listed[np.repeat(self.begins[distinct] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        for row, item in np.unique(np.stack([np.repeat(rows, n), items]), axis=1).T.tolist():
+            low, high = np.searchsorted(at, bounds[row:row + 2])
+            best = self._best_window(at[low:high] - bounds[row], keys[low:high], int(bounds[row + 1] - bounds[row]), item)
+            if best:
+                yield row, item, *best
+
+    def _best_window(self, places: np.ndarray, keys: np.ndarray, length: int, item: int) -> tuple[float, int, int] | None:
+        """Similarity, first word and words of the best window of a document with ``length`` shingles."""
+        size, own, counts, offsets = self.items[item]
+        slots = np.minimum(np.searchsorted(own, keys), len(own) - 1)
+        mine = np.flatnonzero(own[slots] == keys)
+        if len(mine) < self.similarity * size:
+            return None
+        mine = mine[np.argsort(slots[mine], kind="stable")]
+        places, slots = places[mine], slots[mine]
+        # A shingle counts in the windows that begin from ``first`` to its place.  Where the item has it
+        # n times, a window that also holds the n before it has enough of them.
+        first, before = places - size + 1, np.arange(len(places)) - counts[slots]
+        again = (before >= 0) & (slots[before] == slots)
+        first[again] = np.maximum(first[again], places[before[again]] + 1)
+        first = np.maximum(first, 0)  # windows begin inside the document
+        # between two edges all windows have the same number of shingles in common
+        edges = np.unique(np.concatenate([first, places + 1]))
+        common = np.searchsorted(np.sort(first), edges[:-1], "right") - np.searchsorted(np.sort(places), edges[:-1], "left")
+
+        def scores(begins: np.ndarray) -> np.ndarray:
+            inside = np.minimum(begins + size, length) - np.maximum(begins, 0)
+            return common / (size + inside - common)
+
+        begins = np.stack([edges[:-1], edges[1:] - 1])  # the shortest window is one of the outer ones
+        found = np.stack([scores(b) for b in begins])
+        best = found.max()
+        if best < self.similarity:
+            return None
+        part = int(np.flatnonzero((found == best).any(axis=0))[0])
+        begin = int(begins[:, part][found[:, part] == best][0])
+        # of equal windows, the one in which the shingles stand where the item has them
+        held = (places >= begin) & (places < begin + size)
+        aligned = np.clip(int(np.median((places - offsets[slots])[held])), *begins[:, part])
+        if scores(aligned)[part] == best:
+            begin = int(aligned)
+        end = min(begin + size, length) + self.width - 1
+        return float(best), max(begin, 0), end - max(begin, 0)
 
 
 class Benchmark:
     """Some benchmark items, ready to be searched for."""
 
     def __init__(self, items: list[tuple[object, str]], width: int, similarity: float):
-        self.width, self.similarity = width, similarity
         self.ids = [i for i, _ in items]
-        self.words, classes = [], defaultdict(list)
+        widths: dict[int, dict[int, np.ndarray]] = defaultdict(dict)
         for number, (_, text) in enumerate(items):
             words = np.concatenate([word_hashes(p)[0] for p in text_slices(pa.array([text]))])
-            self.words.append(words)
             if len(words):  # an item without words is found nowhere
-                classes[size_class(len(words))].append(number)
-        self.shingles = [self._shingles(w, min(width, len(w))) for w in self.words]
-        self.indexes = [ItemIndex(size, [(i, self.words[i]) for i in numbers]) for size, numbers in sorted(classes.items())]
+                widths[min(width, len(words))][number] = words
+        self.indexes = [ShingleIndex(w, words, similarity) for w, words in widths.items()]
 
-    @staticmethod
-    def _shingles(words: np.ndarray, width: int) -> np.ndarray:
-        return shingle_hashes(words, np.array([0, len(words)]), width)[0] if len(words) else words
-
-    def search(self, words: np.ndarray, row_end: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """(place, item number, similarity) of the windows that are similar enough.
-
-        ``words`` are those of several documents; ``row_end`` has for each the place where
-        its document ends.
-        """
-        if not self.indexes:
-            return
-        sizes = [index.size for index in self.indexes]
-        for low in range(0, len(words), CHUNK):
-            part = words[low:low + CHUNK + sizes[-1] - 1]
-            fitting = [size for size in sizes if size <= len(part)]
-            for index, prints in zip(self.indexes, window_prints(part, fitting) if fitting else ()):
-                at, found = index.search(prints[:CHUNK])
-                places, items = low + at, index.items[found]
-                inside = row_end[places] >= places + index.size
-                # where the item would begin, if that is in the same document
-                begins = places - index.before[found]
-                inside &= (begins >= 0) & (row_end[begins] == row_end[places])
-                pairs = np.unique(np.stack([items[inside], begins[inside]]), axis=1)
-                for item in np.unique(pairs[0]).tolist():
-                    yield from self._verified(words, row_end, pairs[1][pairs[0] == item], item)
-
-    def _verified(self, words: np.ndarray, row_end: np.ndarray, places: np.ndarray, item: int):
-        size = len(self.words[item])
-        width = min(self.width, size)
-        reach = places[:, None] + np.arange(size)
-        own = _sums_of(self.words[item][None, :], width)
-        common = np.isin(_sums_of(words[np.minimum(reach, len(words) - 1)], width), own)
-        common &= reach[:, width - 1:] < row_end[places][:, None]
-        for place in places[common.sum(axis=1) >= self.similarity * own.size].tolist():  # with fewer it can't be enough
-            window = words[place:min(place + size, row_end[place])]
-            score = weighted_similarity(self._shingles(window, min(self.width, size)), self.shingles[item])
-            if score >= self.similarity:
-                yield place, item, score
+    def search(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, float, int, int]]:
+        for index in self.indexes:
+            yield from index.search(words, bounds)
 
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[object, str]]]:
@@ -192,16 +159,10 @@ def find_benchmark_items(
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             searched = Benchmark(items, width, similarity)
             for batch in batches:
-                found = {}
+                rows = []
                 for part in text_slices(batch.column(1)):
-                    words, bounds = word_hashes(part)
-                    row_end = np.repeat(bounds[1:], np.diff(bounds))
-                    for place, item, score in searched.search(words, row_end):
-                        row = int(np.searchsorted(bounds, place, "right")) - 1
-                        best = found.get((part.first + row, item))
-                        if best is None or score > best[0]:
-                            found[part.first + row, item] = score, place - int(bounds[row])
-                rows = [(row, searched.ids[item], *best, len(searched.words[item])) for (row, item), best in found.items()]
+                    for row, item, *window in searched.search(*word_hashes(part)):
+                        rows.append((part.first + row, searched.ids[item], *window))
                 if rows:
                     at, ids, scores, places, sizes = zip(*rows)
                     yield pa.RecordBatch.from_arrays(
