@@ -1,7 +1,8 @@
 """Benchmark items that appear in training documents.
 
 An item is compared with all windows of a document that are as long as the item, by the
-weighted similarity of their word shingles.  A window that is similar enough holds at least
+weighted similarity of their word shingles.  Windows may reach over the beginning and the
+end of the document; what lies inside is compared.  A window that is similar enough holds at least
 one of any few shingles of the item, so an index of the rarest ones names every document
 that can hold it.  There the places of all the item's shingles give the similarity of every
 window at once.
@@ -85,7 +86,6 @@ class ShingleIndex:
         first, before = places - size + 1, np.arange(len(places)) - counts[slots]
         again = (before >= 0) & (slots[before] == slots)
         first[again] = np.maximum(first[again], places[before[again]] + 1)
-        first = np.maximum(first, 0)  # windows begin inside the document
         # between two edges all windows have the same number of shingles in common
         edges = np.unique(np.concatenate([first, places + 1]))
         common = np.searchsorted(np.sort(first), edges[:-1], "right") - np.searchsorted(np.sort(places), edges[:-1], "left")
