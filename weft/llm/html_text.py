@@ -31,11 +31,14 @@ SPACES = re.compile(r"\s+")
 NAMES = re.compile(r"[a-z]+|[A-Z][a-z]*")
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*'|["'])*?)>""", re.S)
 LABELS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-SKIPPED = frozenset("script style template noscript title textarea select option button svg iframe object math head".split())
+SKIPPED = frozenset("script style template noscript title textarea select option button svg iframe object head".split())
 RAW = frozenset("script style title textarea".split())  # tags inside them are text
+IN_HEAD = frozenset("base link meta title noscript noframes style script template".split())  # any other tag ends an open head
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strong "
-                   "sub sup time tt u var wbr".split())
+                   "sub sup time tt u var wbr "
+                   "math semantics mrow mi mn mo ms mtext mspace mstyle mfrac msqrt mroot msub msup msubsup munder mover munderover "
+                   "mmultiscripts mprescripts mpadded mphantom menclose".split())
 
 
 @dataclass
@@ -62,6 +65,9 @@ def blocks_of(html: str) -> Iterator[Block]:
     while at < len(html):
         tag = TAG.search(html, at)
         text = html[at:tag.start() if tag else len(html)]
+        if stack and stack[-1][0] == "head" and (text.strip() or tag and tag[2] and not tag[1] and tag[2].lower() not in IN_HEAD):
+            stack[-1] = "body", ("<body",)  # both tags can be left out
+            skipped = any(n in SKIPPED for n, _ in stack)
         if text and not skipped:
             parts.append(text)
             linked += len(text) if links else 0
