@@ -112,9 +112,9 @@ def block_vector(block: Block, out: np.ndarray) -> None:
     for name in block.path:
         out[_slot(name, PATH_SIZE)] = 1
     words = block.text.lower().split()
-    some = words[::1 + len(words) // 20]  # spread over the block, which itself is kept whole
-    for word in some:
-        out[PATH_SIZE + _slot(word, WORD_SIZE)] += 1 / len(some)
+    if words:
+        slots = [_slot(word, WORD_SIZE) for word in words]
+        out[PATH_SIZE:PATH_SIZE + WORD_SIZE] = np.bincount(slots, minlength=WORD_SIZE) / len(words)
     out[-4:] = np.log1p(len(words)) / 5, min(1.0, block.linked / len(block.text)), block.text[-1] in ".!?", 1
 
 
