@@ -18,13 +18,13 @@ HEX = r"[0-9a-f]{24,}"
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+RUN = 8  # a window with so many equal characters in a row is filler
 # character class of a candidate, and the entropy in bits per character that a window must reach
 CLASSES = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z0-9]+$", 3.6), (r"", 3.8))
 ALLOWED = (
     r"(?i)example|sample|dummy|placeholder|changeme",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs name things
     r"^/?[a-z_-]+(/[a-z0-9_-]+)+$",  # paths
-    r"(.)\1{7}",
 )
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
@@ -48,7 +48,7 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
 
 
 def highest_entropy(value: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits per character, of the windows of a string.
+    """The highest Shannon entropy, in bits per character, of the windows of a string without filler.
 
     One count for each character of the alphabet is kept while the window moves.  The sum
     of n * log2(n) over the counts changes only by the characters that enter and leave.
@@ -65,10 +65,14 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
             + F.when(leaving >= 0, F.get(weight, n_out - 1) - F.get(weight, n_out)).otherwise(0.0))
         counts = F.when(same, state["counts"]).otherwise(F.transform(
             state["counts"], lambda n, k: n + F.when(k == entering, 1).when(k == leaving, -1).otherwise(0)))
-        entropy = F.when(i >= window, F.lit(log2(window)) - total / window).otherwise(0.0)
-        return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(state["best"], entropy).alias("best"))
-
-    start = F.struct(F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
+        run = F.when(entering == state["last"], state["run"] + 1).otherwise(1)
+        filler = F.when(run >= RUN, i).otherwise(state["filler"])  # where the last one ended
+        entropy = F.when((i >= window) & (i - filler > window - RUN), F.lit(log2(window)) - total / window).otherwise(0.0)
+        return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(state["best"], entropy).alias("best"),
+                        entering.alias("last"), run.alias("run"), filler.alias("filler"))
+
+    start = F.struct(F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"),
+                     F.lit(-1).alias("last"), F.lit(0).alias("run"), F.lit(-window).alias("filler"))
     return F.aggregate(F.sequence(F.lit(1), F.char_length(value)), start, move, lambda s: s["best"])
 
 
