@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weft.session import staged
+
 
 def top_rows_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,
                        rank: str | None = None) -> DataFrame:
@@ -65,3 +67,28 @@ def secondary_sort(df: DataFrame, first: str, second: str, ascending: bool = Tru
     else:
         ordered = keyed.orderBy(F.desc(first), F.desc(second), F.asc(tie))
     return ordered.drop(tie)
+
+
+def group_limits(df: DataFrame, value: str, groups: int) -> list:
+    """The upper limits of the first ``groups - 1`` of that many equal groups of all rows.
+
+    Limit ``k`` is the greatest value up to which at most ``k / groups`` of the rows lie (NULL
+    if there is none); equal values never part.  The values are counted, dealt out in
+    ranges and summed within each range; the sums of whole ranges come first.  So no task sorts
+    all of them, and only one number for each limit reaches the driver.
+    """
+    counts = df.groupBy(F.col(value).alias("value")).agg(F.count("*").alias("n"))
+    ranged = staged(counts.repartitionByRange("value").withColumn("range", F.spark_partition_id()), "ranges")
+    sums = ranged.groupBy("range").agg(F.sum("n").alias("own"))
+    before = sums.select("range", F.sum("own").over(Window.orderBy("range")).alias("upto"), "own")  # a row per range
+    running = F.sum("n").over(Window.partitionBy("range").orderBy("value"))
+    upto = ranged.join(before, "range").select("value", (running + F.col("upto") - F.col("own")).alias("upto"))
+    rows = before.agg(F.coalesce(F.max("upto"), F.lit(0))).first()[0]
+    return list(upto.agg(*[
+        F.max(F.when(groups * F.col("upto") <= k * rows, F.col("value"))).alias(f"limit_{k}") for k in range(1, groups)]).first())
+
+
+def group_number(value: Column, limits: Sequence) -> Column:
+    """The group of a value, from 1, by the limits that :func:`group_limits` found."""
+    above = [F.lit(1) if limit is None else F.when(value > F.lit(limit), 1).otherwise(0) for limit in limits]
+    return sum(above, F.lit(1)).cast("int")

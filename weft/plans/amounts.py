@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from weft.functions.parse import loose_date, strict_int
 from weft.functions.text import split_all
+from weft.operators.ranking import group_limits, group_number
+from weft.session import staged
 from weft.sources.tables import read_table
 
 
@@ -57,6 +59,22 @@ def daily_amount_summary(records: DataFrame) -> DataFrame:
     )
 
 
+def customer_value_scores(records: DataFrame, groups: int = 5) -> DataFrame:
+    """``user_id, last_day, purchases, total`` and a score from 1 to ``groups`` for how recently,
+    how often and how much each user bought.
+
+    A score is the share of users whose value is not higher, in steps of ``1 / groups``, rounded
+    up; equal values get equal scores.  Only the limits between the scores are worked out
+    over all users, and each user is then compared with them.
+    """
+    users = staged(records.groupBy("user_id").agg(
+        F.max("day").alias("last_day"), F.count("*").alias("purchases"),
+        F.sum(F.col("amount").cast("decimal(38,0)")).alias("total")), "customers")
+    scores = {"recency_score": "last_day", "frequency_score": "purchases", "monetary_score": "total"}
+    return users.select("*", *[
+        group_number(F.col(value), group_limits(users, value, groups)).alias(score) for score, value in scores.items()])
+
+
 def parse_amount_records_job(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Typed purchase records; invalid lines are written to ``quarantine`` (a new
     folder under the work folder when omitted) as Parquet ``line, reason``."""
@@ -71,3 +89,8 @@ def parse_amount_records_job(spark: SparkSession, folder: str, quarantine: str |
 def daily_amount_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     valid, _ = parse_amount_lines(read_table(spark, folder, "amount_log"))
     return daily_amount_summary(valid)
+
+
+def customer_value_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    valid, _ = parse_amount_lines(read_table(spark, folder, "amount_log"))
+    return customer_value_scores(valid)

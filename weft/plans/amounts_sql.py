@@ -19,3 +19,12 @@ SELECT day, COUNT(DISTINCT user_id) AS users, CAST(SUM(amount) AS BIGINT) AS tot
        MAX(amount) AS max_amount
 FROM valid GROUP BY day
 """
+
+CUSTOMER_VALUE_SCORES = _VALID + """
+, u AS (SELECT user_id, MAX(day) AS last_day, COUNT(*) AS purchases, CAST(SUM(amount) AS DECIMAL(38,0)) AS total
+        FROM valid GROUP BY user_id)
+SELECT *, CAST((5 * COUNT(*) OVER (ORDER BY last_day) + COUNT(*) OVER () - 1) // COUNT(*) OVER () AS INTEGER) AS recency_score,
+       CAST((5 * COUNT(*) OVER (ORDER BY purchases) + COUNT(*) OVER () - 1) // COUNT(*) OVER () AS INTEGER) AS frequency_score,
+       CAST((5 * COUNT(*) OVER (ORDER BY total) + COUNT(*) OVER () - 1) // COUNT(*) OVER () AS INTEGER) AS monetary_score
+FROM u
+"""
