@@ -1,4 +1,4 @@
-"""Product click lines ``user item category`` filtered against a block list (batch)."""
+"""Batch jobs over clicks: product click lines ``user item category``, and accounts that click ads."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weft.functions.text import before_first
+from weft.operators.components import connected_components
 from weft.operators.relational import exclude_blocked
+from weft.session import staged
 from weft.sources.tables import read_table
 from weft.streaming.click_streams import parse_category_clicks
 
@@ -52,3 +54,27 @@ def category_top_items_daily_job(spark: SparkSession, folder: str, k: int = 3) -
 def exclude_blocked_clicks_job(spark: SparkSession, folder: str) -> DataFrame:
     return drop_blocked_clicks(read_table(spark, folder, "category_clicks"),
                                read_table(spark, folder, "block_list"))
+
+
+def linked_accounts(clicks: DataFrame, cap: int = 100) -> DataFrame:
+    """``user_id, group_id, accounts``: accounts that clicked ads from the same addresses, directly or
+    through other accounts, with the smallest one of the group and its size.
+
+    An address with over ``cap`` clicks on any UTC day of arrival links nobody.  Accounts and
+    addresses are both nodes of the graph, so an address with many accounts costs one edge for
+    each, never a pair.
+    """
+    busy = clicks.where("ip IS NOT NULL").groupBy("ip", utc_day("arrival_ts").alias("day")).agg(
+        F.count("*").alias("n")).where(F.col("n") > cap).select("ip").distinct()
+    used = clicks.where("ip IS NOT NULL AND user_id <> 'null'").select("user_id", "ip").distinct()
+    # accounts sort before addresses, so the smallest node of a group is its smallest account
+    edges = used.join(busy, "ip", "left_anti").select(
+        F.concat(F.lit("0"), "user_id").alias("account"), F.concat(F.lit("1"), "ip").alias("address"))
+    found = staged(connected_components(edges).where(F.col("id").startswith("0")), "linked-accounts")
+    sizes = found.groupBy("component").agg(F.count("*").alias("accounts")).where("accounts > 1")
+    return found.join(sizes, "component").select(
+        F.substr("id", F.lit(2)).alias("user_id"), F.substr("component", F.lit(2)).alias("group_id"), "accounts")
+
+
+def linked_accounts_job(spark: SparkSession, folder: str, cap: int = 100) -> DataFrame:
+    return linked_accounts(read_table(spark, folder, "ad_click_log").select("user_id", "ip", "arrival_ts"), cap)
