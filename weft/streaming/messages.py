@@ -3,17 +3,17 @@
 A message delivered again carries the same ``topic, kafka_partition, msg_offset``
 and a later ``ingest_ts``; it must count once, at its first delivery.  Within a
 micro-batch the earliest delivery of each id is kept; across batches the ids already
-taken live in a per-batch log (``seen``) that later batches anti-join against.
+taken live in a log (``seen``), laid out by offsets, where later batches look theirs up.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from weft.functions.parse import event_millis, loose_date, strict_int
 from weft.functions.text import split_all
-from weft.streaming.batches import read_log, write_batch
 
 MESSAGE_ID = ["topic", "kafka_partition", "msg_offset"]
 SEEN_SCHEMA = "topic string, kafka_partition int, msg_offset bigint, ingest_ts timestamp"
@@ -43,24 +43,56 @@ def first_in_batch(batch: DataFrame) -> DataFrame:
     return once.unionByName(earliest)
 
 
-def first_deliveries(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+def _block() -> Column:
+    """The part of the log of seen messages that an offset belongs to."""
+    return F.expr("msg_offset div 1000000").alias("block")
+
+
+def _counted(spark: SparkSession, ids: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+    """``*MESSAGE_ID, counted_ts``: those of ``ids`` that earlier batches took, and the arrival time
+    they count at.  Only the log of their blocks of offsets is read, whatever the age of the stream."""
+    blocks = ",".join(str(r.block) for r in ids.select(_block()).distinct().collect())
+    schema = f"{SEEN_SCHEMA}, block bigint, batch_id int"
+    try:
+        log = spark.read.schema(schema).option("basePath", seen_path).parquet(f"{seen_path}/block={{{blocks}}}")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log = spark.createDataFrame([], schema)  # no message of these blocks has come yet
+    known = log.where(F.col("batch_id") < batch_id).join(ids.select(*MESSAGE_ID), MESSAGE_ID, "left_semi")
+    return known.groupBy(*MESSAGE_ID).agg(F.min("ingest_ts").alias("counted_ts"))
+
+
+def first_deliveries(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int,
+                     corrections: bool = False) -> DataFrame:
     """Messages of this batch that were never delivered in an earlier batch.
 
-    The ids taken by earlier batches are scanned once and probed against this batch's
-    ids (a semi join whose small side Spark broadcasts at run time), so the seen log
-    is never shuffled.
+    The copy with the earliest arrival counts, also if it comes in a later batch than another
+    one (files of a backlog may be read in any order).  With ``corrections`` the result has
+    a column ``sign``: 1 for a message at its arrival time, and -1 for one that was counted at a
+    later time before and comes again with 1 at the right one.  Summing ``sign`` gives exact
+    counts for each arrival time.  Without, only new messages are returned.
 
-    The first batch of a job has no earlier batches and skips the lookup.  Records
-    this batch's new ids under ``seen_path`` (replacing the batch's folder, so
-    a replay stays exact) and returns them, cached; the caller unpersists.
+    The ids taken are logged under ``seen_path`` by blocks of offsets, so a batch looks up only
+    the blocks that it holds messages of.  A replayed batch replaces its own entries.  The
+    result is cached; the caller unpersists it.
     """
     firsts = first_in_batch(batch)
+    arrived = F.struct(F.col("ingest_ts").alias("ts"), F.lit(1).alias("sign"))
     if batch_id > 0:
-        earlier = read_log(spark, seen_path, SEEN_SCHEMA, before=batch_id)
-        already = earlier.select(*MESSAGE_ID).join(batch.select(*MESSAGE_ID), MESSAGE_ID, "left_semi")
-        firsts = firsts.join(already, on=MESSAGE_ID, how="left_anti")
-    new = firsts.persist()
-    write_batch(new.select(*MESSAGE_ID, "ingest_ts"), seen_path, batch_id)
+        firsts = firsts.join(_counted(spark, firsts, seen_path, batch_id), MESSAGE_ID, "left")
+        counted = F.struct(F.col("counted_ts").alias("ts"), F.lit(-1).alias("sign"))
+        moved = F.array(arrived, counted) if corrections else F.slice(F.array(arrived), 1, 0)
+        change = F.explode(F.when(F.col("counted_ts").isNull(), F.array(arrived)).when(
+            F.col("ingest_ts") < F.col("counted_ts"), moved))
+    else:
+        change = F.explode(F.array(arrived))
+    columns = [F.col("_change.ts").alias(c) if c == "ingest_ts" else F.col(c) for c in batch.columns]
+    sign = [F.col("_change.sign").alias("sign")] if corrections else []
+    new = firsts.withColumn("_change", change).select(*columns, *sign).persist()
+    taken = new.where("sign > 0") if corrections else new
+    taken.select(*MESSAGE_ID, "ingest_ts", _block(), F.lit(batch_id).alias("batch_id")).write.option(
+        "partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("block", "batch_id").parquet(seen_path)
     return new
 
 

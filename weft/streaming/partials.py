@@ -29,9 +29,13 @@ Transform = Callable[[DataFrame], DataFrame]
 
 @dataclass
 class PartialJob:
+    """``first_delivery`` reduces queue messages to their first delivery.  A job whose results depend on
+    the arrival time sets ``by_arrival`` too and sums the column ``sign`` of its messages."""
+
     partial: Transform
     merge: Transform
     first_delivery: bool = False
+    by_arrival: bool = False
     after_batch: Callable[[SparkSession, DataFrame, int, str], None] | None = field(default=None)
 
 
@@ -50,7 +54,8 @@ def layout(workdir: str) -> dict[str, str]:
 
 def partial_schema(spark: SparkSession, stream: DataFrame, job: PartialJob):
     """Schema of the partial rows, derived by planning the job on an empty batch."""
-    return job.partial(spark.createDataFrame([], stream.schema)).schema
+    none = spark.createDataFrame([], stream.schema)
+    return job.partial(none.withColumn("sign", F.lit(1)) if job.by_arrival else none).schema
 
 
 def run_partial_job(spark: SparkSession, stream: DataFrame, job: PartialJob, workdir: str,
@@ -63,7 +68,7 @@ def run_partial_job(spark: SparkSession, stream: DataFrame, job: PartialJob, wor
         if job.first_delivery:
             # the batch is read by several steps; keep one copy instead of rescanning
             batch = batch.persist()
-            rows = first_deliveries(session, batch, paths["seen"], batch_id)
+            rows = first_deliveries(session, batch, paths["seen"], batch_id, job.by_arrival)
         else:
             rows = batch
         partial = job.partial(rows)

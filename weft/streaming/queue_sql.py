@@ -121,3 +121,14 @@ MESSAGE_ARCHIVE = _FIRST + """
 SELECT topic, kafka_partition, msg_offset, '(' || COALESCE(msg_key, 'null') || ',' || body || ')' AS line
 FROM msg
 """
+
+PERSON_DIRECTORY = _FIRST + """
+, p AS (SELECT string_split(body, ',') AS f, ingest_ts, kafka_partition, msg_offset FROM msg WHERE topic = 'persons'),
+v AS (
+  SELECT f[1] AS name, TRY_CAST(trim(f[2], ' ') AS INTEGER) AS age, * EXCLUDE f FROM p
+  WHERE len(f) = 2 AND f[1] <> '' AND regexp_full_match(trim(f[2], ' '), '-?[0-9]+') AND TRY_CAST(trim(f[2], ' ') AS INTEGER) IS NOT NULL
+)
+SELECT name, age, CAST(ingest_ts AS TIMESTAMP) AS updated_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY ingest_ts DESC, kafka_partition DESC, msg_offset DESC) AS k FROM v
+) WHERE k = 1
+"""

@@ -124,29 +124,22 @@ def late_rows_stream(every: str = "1 hour", bound: str = "10 minutes") -> Partia
     """``bucket_start, rows, late_rows, max_lag_ms``: per interval of event time,
     valid web-log rows, those that reached the queue more than ``bound`` after their
     event time, and the largest lag seen; used to size watermarks and reprocessing."""
-    bound_seconds = F.expr(f"INTERVAL {bound}")
 
     def partial(m: DataFrame) -> DataFrame:
-        rows = _rows_with_arrival(m).withColumn("bucket_start", bucket_start("ts", every))
-        lag = F.unix_millis("ingest_ts") - F.col("ts_millis")
-        return rows.groupBy("bucket_start").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("ingest_ts") > F.col("ts") + bound_seconds).cast("bigint").alias("late_rows"),
-            F.max(lag).alias("max_lag_ms"),
-        )
+        # messages with the same lag are counted together: the largest lag may be corrected later
+        rows = parse_userlogs(decoded(m, [USERLOGS]), keep=("ingest_ts", "sign"))
+        lag = F.unix_micros("ingest_ts") - F.col("ts_millis") * 1000
+        return rows.groupBy(bucket_start("ts", every).alias("bucket_start"), lag.alias("lag")).agg(F.sum("sign").alias("n"))
 
     def merge(log: DataFrame) -> DataFrame:
-        return log.groupBy("bucket_start").agg(
-            F.sum("rows").cast("bigint").alias("rows"),
-            F.sum("late_rows").cast("bigint").alias("late_rows"),
-            F.max("max_lag_ms").alias("max_lag_ms"),
+        late = F.timestamp_micros("lag") > F.timestamp_micros(F.lit(0)) + F.expr(f"INTERVAL {bound}")
+        return summed(["bucket_start", "lag"], ["n"])(log).where("n <> 0").groupBy("bucket_start").agg(
+            F.sum("n").alias("rows"),
+            F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).alias("late_rows"),
+            F.unix_millis(F.timestamp_micros(F.max("lag"))).alias("max_lag_ms"),
         )
 
-    return PartialJob(partial=partial, merge=merge, first_delivery=True)
-
-
-def _rows_with_arrival(messages: DataFrame) -> DataFrame:
-    return parse_userlogs(decoded(messages, [USERLOGS]), keep=("ingest_ts",))
+    return PartialJob(partial=partial, merge=merge, first_delivery=True, by_arrival=True)
 
 
 def ingest_userlogs(spark: SparkSession, stream: DataFrame, target: str, quarantine: str, checkpoint: str,
