@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weft.functions.text import before_first
+from weft.functions.text import before_first, split_all
 from weft.operators.components import connected_components
 from weft.operators.relational import exclude_blocked
 from weft.session import staged
 from weft.sources.tables import read_table
-from weft.streaming.click_streams import parse_category_clicks
+from weft.streaming.click_streams import parse_ad_click_lines, parse_category_clicks
 
 
 def click_user(line: str = "line"):
@@ -78,3 +78,25 @@ def linked_accounts(clicks: DataFrame, cap: int = 100) -> DataFrame:
 
 def linked_accounts_job(spark: SparkSession, folder: str, cap: int = 100) -> DataFrame:
     return linked_accounts(read_table(spark, folder, "ad_click_log").select("user_id", "ip", "arrival_ts"), cap)
+
+
+def region_report(clicks: DataFrame, cap: int = 100) -> DataFrame:
+    """``day, province, city, ad_id, clicks, valid_clicks`` of parsed ad clicks with ``arrival_ts``.
+
+    A click is valid when its address has at most ``cap`` clicks that UTC day.  Case and outer
+    spaces of a region don't matter.  Clicks are first counted for each address and ad, so an
+    address with very many clicks is a few rows from then on.
+    """
+    per_address = clicks.groupBy(
+        utc_day("arrival_ts").alias("day"), "ip", F.lower(F.trim("province")).alias("province"), F.lower(F.trim("city")).alias("city"), "ad_id",
+    ).agg(F.count("*").alias("clicks"))
+    loads = per_address.groupBy("day", "ip").agg(F.sum("clicks").alias("all"))
+    return per_address.join(loads, ["day", "ip"]).groupBy("day", "province", "city", "ad_id").agg(
+        F.sum("clicks").alias("clicks"), F.coalesce(F.sum(F.when(F.col("all") <= cap, F.col("clicks"))), F.lit(0)).alias("valid_clicks"))
+
+
+def write_region_report(messages: DataFrame, target: str, cap: int = 100) -> DataFrame:
+    """The :func:`region_report` of tab-separated messages ``line, arrival_ts``; those without exactly six
+    fields are written to ``target/malformed``."""
+    messages.where(F.size(split_all("line", "\t")) != 6).write.parquet(f"{target}/malformed")
+    return region_report(parse_ad_click_lines(messages), cap)

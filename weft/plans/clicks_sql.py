@@ -14,3 +14,13 @@ SELECT day, category, CAST(rank AS INTEGER) AS rank, item, clicks FROM (
   SELECT *, row_number() OVER (PARTITION BY day, category ORDER BY clicks DESC, item) AS rank FROM c
 ) WHERE rank <= 3
 """
+
+AD_CLICK_REGIONS = """
+WITH c AS (
+  SELECT CAST(CAST(arrival_ts AS TIMESTAMP) AS DATE) AS day, ip, lower(trim(province, ' ')) AS province, lower(trim(city, ' ')) AS city, ad_id,
+         COUNT(*) OVER (PARTITION BY CAST(CAST(arrival_ts AS TIMESTAMP) AS DATE), ip) <= 100 AS valid
+  FROM (SELECT arrival_ts, coalesce(ip, 'null') AS ip, coalesce(province, 'null') AS province, coalesce(city, 'null') AS city,
+               coalesce(ad_id, 'null') AS ad_id FROM ad_click_log)
+)
+SELECT day, province, city, ad_id, COUNT(*) AS clicks, COUNT(*) FILTER (WHERE valid) AS valid_clicks FROM c GROUP BY ALL
+"""

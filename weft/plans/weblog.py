@@ -401,6 +401,24 @@ def weekly_visitors_from_sketches(sketches: DataFrame) -> DataFrame:
     )
 
 
+def page_trends(logs: DataFrame, as_of: DateLike = None, usual_days: int = 7) -> DataFrame:
+    """``report_day, page_id, views, usual_views, change``: views of each page on the day before
+    ``as_of`` (by default the last day of the log) against its average over the days before that,
+    greatest gain first.  Days without views count as 0.
+    """
+    last = _as_date(as_of) or with_day(logs).agg(F.max("day")).first()[0]
+    days = [] if last is None else [last - dt.timedelta(days=n) for n in range(1, usual_days + 2)]
+    spellings = [s for d in days for s in day_spellings(d)]  # lets the scan skip other days
+    seen = views(logs.where(F.col("log_date").isin(spellings)))
+    yesterday = F.lit(days[0] if days else None).cast("date")
+    counts = seen.groupBy("page_id").agg(
+        F.count_if(F.col("day") == yesterday).alias("views"), F.count_if(F.col("day") < yesterday).alias("before"))
+    gain = usual_days * F.col("views") - F.col("before")  # whole numbers, so equal changes are ties
+    return counts.orderBy(gain.desc(), "page_id").select(
+        yesterday.alias("report_day"), "page_id", "views", (F.col("before") / usual_days).alias("usual_views"),
+        (gain / usual_days).alias("change"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables.
 
@@ -494,6 +512,10 @@ def weekly_visitors_job(spark: SparkSession, folder: str) -> DataFrame:
     return weekly_visitors_from_sketches(daily_visitor_sketches(_logs(spark, folder)))
 
 
+def page_trends_job(spark: SparkSession, folder: str, as_of: DateLike = None) -> DataFrame:
+    return page_trends(_logs(spark, folder), as_of)
+
+
 def logs_partitioned_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
     """Store ``page_logs`` partitioned by day in a folder made for this run under the
     work folder, overwriting it, and return the stored table read back."""

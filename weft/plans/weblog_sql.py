@@ -121,3 +121,15 @@ SELECT c.day, channel, views, views / day_views AS view_share, visitors,
        visitors / NULLIF(day_visitors, 0) AS visitor_share
 FROM c JOIN d ON c.day = d.day
 """
+
+PAGE_TRENDS = """
+WITH d AS (SELECT CAST(strptime(log_date, '%Y-%m-%d') AS DATE) AS day, * FROM page_logs),
+r AS (SELECT MAX(day) - 1 AS report_day FROM d),
+n AS (
+  SELECT CAST(report_day AS DATE) AS report_day, page_id, COUNT(*) FILTER (WHERE day = report_day) AS views,
+         COUNT(*) FILTER (WHERE day < report_day) AS before
+  FROM d, r WHERE action = 'View' AND day BETWEEN report_day - 7 AND report_day GROUP BY ALL
+)
+SELECT report_day, page_id, views, before / 7 AS usual_views, (7 * views - before) / 7 AS change
+FROM n ORDER BY 7 * views - before DESC, page_id
+"""

@@ -98,3 +98,15 @@ SELECT window_start, CAST(rank AS INTEGER) AS rank, keyword, search_count FROM (
   SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY search_count DESC, keyword) AS rank FROM c
 ) WHERE rank <= 3
 """
+
+AD_MESSAGE_COUNTS = """
+WITH m AS (
+  SELECT coalesce(click_time, 'null') AS click_time, coalesce(ip, 'null') AS ip, coalesce(user_id, 'null') AS user_id,
+         coalesce(ad_id, 'null') AS ad_id, coalesce(province, 'null') AS province, coalesce(city, 'null') AS city,
+         CAST(arrival_ts AS TIMESTAMP) AS arrived
+  FROM ad_click_log
+)
+SELECT epoch_ms(CAST(floor(epoch_ms(arrived) / 5000) AS BIGINT) * 5000) AS bucket_start, click_time, ip, user_id, ad_id, province, city,
+       COUNT(*) AS clicks
+FROM m GROUP BY ALL
+"""

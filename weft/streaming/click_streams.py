@@ -65,6 +65,15 @@ def ad_click_counts(every: str = "5 seconds", keys: Sequence[str] = AD_KEYS, max
     return PartialJob(partial=partial, merge=merge)
 
 
+def count_click_messages(spark: SparkSession, messages: DataFrame, workdir: str, every: str = "5 seconds") -> DataFrame:
+    """``bucket_start, *AD_KEYS, clicks`` over a stream of tab-separated messages ``line, arrival_ts``.
+
+    Messages without exactly six fields count nowhere; a run with the same ``workdir`` goes on where
+    the last one stopped.
+    """
+    return run_and_merge(spark, parse_ad_click_lines(messages), ad_click_counts(every), workdir)
+
+
 def search_keyword(line: str = "line") -> Column:
     """The keyword of a search line: text before its first comma (whole line if none)."""
     return before_first(line, ",")
