@@ -29,7 +29,9 @@ INPUTS = PATH_SIZE + WORD_SIZE + 4
 CELLS = 1 << 16  # blocks labelled at once
 SPACES = re.compile(r"\s+")
 NAMES = re.compile(r"[a-z]+|[A-Z][a-z]*")
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*'|["'])*?)>""", re.S)
+MARKUP = re.compile(r"<(?:!--|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+QUOTE_OR_END = re.compile("[>\"']")
+DEPTH = 100  # open tags; one more takes the place of the last
 LABELS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 SKIPPED = frozenset("script style template noscript title textarea select option button svg iframe object head".split())
 RAW = frozenset("script style title textarea".split())  # tags inside them are text
@@ -48,6 +50,37 @@ class Block:
     linked: int  # characters inside links
 
 
+@dataclass
+class Tag:
+    start: int
+    end: int
+    closing: bool = False
+    name: str = ""  # empty for comments and declarations
+    attributes: str = ""
+
+
+def tags_of(html: str) -> Iterator[Tag]:
+    """The tags of a page in order, on request from a later place on (``send``).
+
+    One pass, whatever the page holds: markup that never ends reaches to the end of the
+    page.  Where quotes don't match up to there, they count as plain characters from then on.
+    """
+    at, quoted = 0, True
+    while found := MARKUP.search(html, at):
+        comment = found[0] == "<!--"
+        end = html.find("-->" if comment else ">", found.end())
+        if found[2] and quoted and end >= 0:
+            place = found.end()
+            while (sign := QUOTE_OR_END.search(html, place)) and sign[0] != ">":
+                close = html.find(sign[0], sign.end())
+                place = sign.end() if close < 0 else close + 1
+            quoted = sign is not None
+            end = sign.start() if sign else end
+        at = len(html) if end < 0 else end + (3 if comment else 1)
+        tag = Tag(found.start(), at, found[1] == "/", (found[2] or "").lower(), html[found.end():end] if end >= 0 else "")
+        at = (yield tag) or at
+
+
 def blocks_of(html: str) -> Iterator[Block]:
     """The text blocks of a page in order.  Broken markup is read as well as it goes."""
     stack: list[tuple[str, tuple[str, ...]]] = []
@@ -62,10 +95,15 @@ def blocks_of(html: str) -> Iterator[Block]:
             yield Block(tuple(n for _, names in stack for n in names), text, linked)
         linked = 0
 
+    tags, jump = tags_of(html), None
     while at < len(html):
-        tag = TAG.search(html, at)
-        text = html[at:tag.start() if tag else len(html)]
-        if stack and stack[-1][0] == "head" and (text.strip() or tag and tag[2] and not tag[1] and tag[2].lower() not in IN_HEAD):
+        try:
+            tag = tags.send(jump)
+        except StopIteration:
+            tag = None
+        jump = None
+        text = html[at:tag.start if tag else len(html)]
+        if stack and stack[-1][0] == "head" and (text.strip() or tag and tag.name and not tag.closing and tag.name not in IN_HEAD):
             stack[-1] = "body", ("<body",)  # both tags can be left out
             skipped = any(n in SKIPPED for n, _ in stack)
         if text and not skipped:
@@ -73,30 +111,32 @@ def blocks_of(html: str) -> Iterator[Block]:
             linked += len(text) if links else 0
         if not tag:
             break
-        at = tag.end()
-        if not tag[2]:
+        at, name = tag.end, tag.name
+        if not name:
             continue
-        name = tag[2].lower()
         if name == "a":
-            links = 0 if tag[1] else 1
+            links = 0 if tag.closing else 1
         if name in INLINE:
             continue
         if not skipped:
             yield from flush()
-        if tag[1]:
+        if tag.closing:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if depth is not None:
                 del stack[depth:]
-        elif name not in EMPTY and not tag[3].endswith("/"):
+        elif name not in EMPTY and not tag.attributes.endswith("/"):
             if stack and stack[-1][0] in ("p", "li", "dt", "dd", "tr", "td", "th") and (name == stack[-1][0] or stack[-1][0] == "p"):
                 stack.pop()
             if name in RAW:
-                end = re.compile(f"</{name}[^>]*>", re.I).search(html, at)
-                at = end.end() if end else len(html)
+                end = re.compile(f"</{name}", re.I).search(html, at)
+                close = html.find(">", end.end()) if end else -1
+                at = jump = close + 1 if close >= 0 else len(html)
                 continue
             if name == "body":
                 stack.clear()
-            labels = [n.lower() for found in LABELS.findall(tag[3]) for n in NAMES.findall("".join(found))]
+            labels = [n.lower() for found in LABELS.findall(tag.attributes) for n in NAMES.findall("".join(found))]
+            if len(stack) == DEPTH:
+                stack.pop()
             stack.append((name, (f"<{name}", *labels)))
         skipped = any(n in SKIPPED for n, _ in stack)
     if not skipped:

@@ -24,7 +24,8 @@ _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _SPACED = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"://[^\s/@:]+:[^\s/@]+@")
-_ACCOUNT = re.compile(r"(?:\s+(?:number|no|nr))?\.?\s*[:#=]?\s*((?:[A-Z]{2}[0-9]{2})?[A-Z0-9]*[0-9](?:[ -]?[A-Z0-9]){5,33})\b")
+# what has been read before the number is never read again, however many blanks there are
+_ACCOUNT = re.compile(r"(?:\s++(?:number|no|nr))?+\.?+\s*+(?:[:#=]\s*+)?+((?:[A-Z]{2}[0-9]{2})?[A-Z0-9]{0,34}[0-9](?:[ -]?[A-Z0-9]){5,33})\b")
 
 SPANS = T.ArrayType(T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))

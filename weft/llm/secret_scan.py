@@ -6,6 +6,7 @@ lengths of the matches and of the text between them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log2
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+PART = 256  # matches
 WINDOW = 20
 RUN = 8  # a window with so many equal characters in a row is filler
 # character class of a candidate, and the entropy in bits per character that a window must reach
@@ -29,22 +31,42 @@ ALLOWED = (
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """All matches of a pattern: ``start`` and ``end`` in characters, and the ``value`` of a group."""
+    """All matches of a pattern: ``start`` and ``end`` in characters, and the ``value`` of a group.
+
+    Lists are only built up for ``PART`` matches at a time, as each addition copies the list.
+    """
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"), value.alias("value"))
+    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"), value.alias("value"))
     empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.char_length(part["gap"])
-        end = start + F.coalesce(F.char_length(part["whole"]), F.lit(0))
-        found = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(part["whole"].isNull(), state["found"]).otherwise(
+    def add(state: Column, piece: Column) -> Column:
+        start = state["at"] + F.char_length(piece["gap"])
+        end = start + F.coalesce(F.char_length(piece["whole"]), F.lit(0))
+        found = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))
+        return F.struct(end.alias("at"), F.when(piece["whole"].isNull(), state["found"]).otherwise(
             F.concat(state["found"], F.array(found))).alias("found"))
 
-    first = F.struct(F.lit(0).alias("at"), empty.alias("found"))
-    return F.when(F.size(whole) == 0, empty).otherwise(F.aggregate(parts, first, add, lambda s: s["found"]))
+    def parts(all_pieces: Column) -> Column:
+        first = F.struct(F.lit(0).alias("at"), empty.alias("found"))
+        return F.transform(F.sequence(F.lit(1), F.size(all_pieces), F.lit(PART)), lambda k: F.aggregate(
+            F.slice(all_pieces, k, F.lit(PART)), first, add))
+
+    def placed(part: Column, begin: Column) -> Column:
+        return F.transform(part["found"], lambda m: F.struct(
+            (m["start"] + begin).alias("start"), (m["end"] + begin).alias("end"), m["value"].alias("value")))
+
+    def joined(found: Column) -> Column:
+        begins = F.aggregate(found, F.array(F.lit(0)), lambda b, part: F.concat(b, F.array(F.element_at(b, -1) + part["at"])))
+        return bound(begins, lambda b: F.flatten(F.transform(found, lambda part, k: placed(part, F.get(b, k)))))
+
+    return F.when(F.size(whole) == 0, empty).otherwise(bound(pieces, lambda p: bound(parts(p), joined)))
 
 
 def highest_entropy(value: Column, window: int = WINDOW) -> Column:
@@ -54,10 +76,9 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
     of n * log2(n) over the counts changes only by the characters that enter and leave.
     """
     weight = F.array(*[F.lit(n * log2(n) if n else 0.0) for n in range(window + 2)])
-    code = lambda i: F.instr(F.lit(ALPHABET), F.substring(value, i, F.lit(1))) - 1
 
-    def move(state: Column, i: Column) -> Column:
-        entering, leaving = code(i), F.when(i > window, code(i - window)).otherwise(-1)
+    def move(state: Column, step: Column) -> Column:
+        i, entering, leaving = step["i"], step["entering"], step["leaving"]
         n_in, n_out = F.get(state["counts"], entering), F.get(state["counts"], leaving)
         same = entering == leaving
         total = F.when(same, state["total"]).otherwise(
@@ -73,7 +94,10 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
 
     start = F.struct(F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"),
                      F.lit(-1).alias("last"), F.lit(0).alias("run"), F.lit(-window).alias("filler"))
-    return F.aggregate(F.sequence(F.lit(1), F.char_length(value)), start, move, lambda s: s["best"])
+    codes = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
+    return bound(codes, lambda all_codes: F.aggregate(F.transform(all_codes, lambda c, i: F.struct(
+        (i + 1).alias("i"), c.alias("entering"), F.when(i >= window, F.get(all_codes, i - window)).otherwise(-1).alias("leaving"),
+    )), start, move, lambda s: s["best"]))
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
@@ -102,8 +126,9 @@ def find_secrets(documents: DataFrame) -> DataFrame:
         least = F.lit(CLASSES[-1][1])
         for pattern, bits in reversed(CLASSES[:-1]):
             least = F.when(value.rlike(pattern), bits).otherwise(least)
-        fine = ~F.exists(F.col("_base"), lambda b: (b["start"] < match["end"]) & (b["end"] > match["start"]))
-        for pattern in ALLOWED:
+        # a candidate holds all of a key or hexadecimal string that it touches
+        fine = ~F.exists(F.col("_found.assign"), lambda b: (b["start"] < match["end"]) & (b["end"] > match["start"]))
+        for pattern in (ACCESS_KEY, HEX, *ALLOWED):
             fine = fine & ~value.rlike(pattern)
         return fine & (highest_entropy(value) >= least)
 

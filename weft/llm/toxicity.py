@@ -155,7 +155,7 @@ def _scanner(terms: list[str]):
     return scan
 
 
-def learn_terms(labelled: DataFrame, max_terms: int = 2000) -> list[str]:
+def learn_terms(labelled: DataFrame) -> list[str]:
     """Words and stems (``abcd*``) that occur almost only in texts labelled 1."""
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     forms = F.array_distinct(F.flatten(F.transform(
@@ -166,8 +166,7 @@ def learn_terms(labelled: DataFrame, max_terms: int = 2000) -> list[str]:
     share = labelled.agg(F.avg("label")).first()[0] or 0.5
     precision = (F.col("toxic") + 0.5) / (F.col("n") + 1)
     gain = F.col("toxic") * F.log(precision / share)
-    rows = terms.where((precision >= MIN_PRECISION) & (gain >= MIN_EVIDENCE)).orderBy(
-        gain.desc(), "term").limit(max_terms).collect()
+    rows = terms.where((precision >= MIN_PRECISION) & (gain >= MIN_EVIDENCE)).collect()
     found = {r["term"] for r in rows}
     # the longest stem that loses no matches is the safest; what a stem covers needs no entry of its own
     counts = {r["term"]: r["toxic"] for r in rows}
