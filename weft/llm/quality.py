@@ -20,7 +20,7 @@ from weft.llm.words import text_slices
 
 FILTERS, REACH = 16, 4  # filters, and the bytes that each one sees
 CHUNK = 512  # bytes; chunks begin every half chunk
-EPOCHS, BATCH, RATE = 6, 64, 0.02
+EPOCHS, BATCH, RATE = 3, 64, 0.02
 
 
 @dataclass
@@ -40,24 +40,45 @@ def _responses(data: np.ndarray, filters: np.ndarray, bias: np.ndarray) -> np.nd
     return np.maximum(total, 0, out=total)
 
 
-def pooled(data: np.ndarray, model: QualityModel) -> np.ndarray:
-    """The strongest chunk and the mean chunk for each filter.  Empty data gives zeros."""
-    if not len(data):
-        return np.zeros(2 * FILTERS)
+def _chunk_means(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean response of each filter in each chunk, and the bytes of the chunks."""
     half = CHUNK // 2
-    values = _responses(data, model.filters, model.bias)
-    sums = np.add.reduceat(values, np.arange(0, len(data), half), axis=0)
+    sums = np.add.reduceat(values, np.arange(0, len(values), half), axis=0)
     sizes = np.full(len(sums), half, dtype=np.float32)
-    sizes[-1] = len(data) - half * (len(sums) - 1)
+    sizes[-1] = len(values) - half * (len(sums) - 1)
     if len(sums) > 1:  # a chunk is two neighbouring halves
         sums, sizes = sums[:-1] + sums[1:], sizes[:-1] + sizes[1:]
-    means = sums / sizes[:, None]
+    return sums / sizes[:, None], sizes
+
+
+def pooled(data: np.ndarray, model: QualityModel) -> np.ndarray:
+    """The strongest chunk and the mean chunk for each filter.  Empty data gives zeros."""
+    if not len(data):
+        return np.zeros(2 * FILTERS)
+    means, _ = _chunk_means(_responses(data, model.filters, model.bias))
     return np.concatenate([means.max(axis=0), means.mean(axis=0)])
 
 
+def _slopes(data: np.ndarray, values: np.ndarray, strongest: np.ndarray, mean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slopes of filters and bias, from those of the strongest and the mean chunk."""
+    means, sizes = _chunk_means(values)
+    of_chunk = np.tile(mean / len(means), (len(means), 1))
+    of_chunk[means.argmax(axis=0), np.arange(FILTERS)] += strongest
+    of_chunk /= sizes[:, None]
+    halves = -(-len(data) // (CHUNK // 2))
+    of_half = np.zeros((max(halves, 2), FILTERS))
+    of_half[:-1] += of_chunk
+    of_half[1:] += of_chunk
+    back = np.where(values > 0, np.repeat(of_half, CHUNK // 2, axis=0)[:len(data)], 0).T.copy()
+    padded = np.concatenate([data, np.zeros(REACH - 1, dtype=np.uint8)]).astype(np.int64)
+    filters = [np.bincount(padded[k:k + len(data)], row, 256) for k in range(REACH) for row in back]
+    return np.reshape(filters, (REACH, FILTERS, 256)).transpose(0, 2, 1).reshape(REACH * 256, FILTERS), back.sum(axis=1)
+
+
 def fit_quality(labelled: DataFrame, seed: int = 7) -> QualityModel:
     """Learn from ``text`` and ``label`` (1: good).  The rows come to the driver, so they must be a
-    bounded sample.  Without rows of both labels every text scores by their share."""
+    bounded sample.  Every byte of their texts is learned from, pooled as in scoring.  Without
+    rows of both labels every text scores by their share."""
     rows = labelled.collect()
     texts = [np.frombuffer(r["text"].encode(), dtype=np.uint8) for r in rows]
     y = np.array([r["label"] for r in rows], dtype=np.float32)
@@ -68,7 +89,7 @@ def fit_quality(labelled: DataFrame, seed: int = 7) -> QualityModel:
         model.weights[-1] = np.log((y.sum() + 1) / (len(y) - y.sum() + 1))
         return model
 
-    out = rng.normal(0, 0.3, FILTERS).astype(np.float32)
+    out = rng.normal(0, 0.3, 2 * FILTERS).astype(np.float32)
     constant, balance = 0.0, (1 - y.mean()) / y.mean()
     moments = [[np.zeros_like(p), np.zeros_like(p)] for p in (model.filters, model.bias, out)]
     step = 0
@@ -79,19 +100,14 @@ def fit_quality(labelled: DataFrame, seed: int = 7) -> QualityModel:
             step += 1
             slopes = [np.zeros_like(model.filters), np.zeros_like(model.bias), np.zeros_like(out)]
             for i in order[low:low + BATCH]:
-                at = rng.integers(0, max(1, len(texts[i]) - CHUNK))
-                data = texts[i][at:at + CHUNK]
-                values = _responses(data, model.filters, model.bias)
-                mean = values.mean(axis=0)
-                p = sigmoid(mean @ out + constant)
+                values = _responses(texts[i], model.filters, model.bias)
+                means, _ = _chunk_means(values)
+                found = np.concatenate([means.max(axis=0), means.mean(axis=0)])
+                p = sigmoid(found @ out + constant)
                 d = (p - y[i]) * (balance if y[i] else 1.0) / BATCH
-                slopes[2] += d * mean
                 constant -= 0.5 * d
-                back = (values > 0) * (d * out / len(data)).astype(np.float32)
-                slopes[1] += back.sum(axis=0)
-                padded = np.concatenate([data, np.zeros(REACH - 1, dtype=np.uint8)]).astype(np.int64)
-                for k in range(REACH):
-                    np.add.at(slopes[0], 256 * k + padded[k:k + len(data)], back)
+                for slope, more in zip(slopes, (*_slopes(texts[i], values, d * out[:FILTERS], d * out[FILTERS:]), d * found)):
+                    slope += more
             for value, slope, (first, second) in zip((model.filters, model.bias, out), slopes, moments):  # Adam
                 first += 0.1 * (slope - first)
                 second += 0.001 * (slope * slope - second)
