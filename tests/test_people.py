@@ -77,3 +77,14 @@ def test_schema_inference_reads_members(spark, sf001, tmp_path):
     df = people.people_schema_inference_job(spark, sf001, str(tmp_path / "lines"))
     assert {"name", "age"} <= set(df.columns)
     assert df.count() == read_table(spark, sf001, "people_json").count()
+
+
+def test_the_last_of_repeated_members_counts(spark):
+    from weft.functions.parse import json_integer_member, json_object, json_string_member
+
+    # the lines are made up for the test
+    lines = ['{"name":"a","age":1,"age":2}', '{"age":"x","name":1,"name":"b","age":3}', '{"name":"c","name":null}', "{'name':'d'}", '{"age":NaN}', "{}", "null"]
+    parsed = spark.createDataFrame([(x,) for x in lines], "line string").select(json_object("line").alias("v"))
+    got = parsed.select(json_string_member(parsed["v"], "name"), json_integer_member(parsed["v"], "age")).collect()
+    assert [tuple(r) for r in got] == [("a", 2), ("b", 3)] + [(None, None)] * 5
+    assert parsed.where("v IS NULL").count() == 3

@@ -42,27 +42,32 @@ def event_millis(c: ColumnOrName) -> Column:
 
 
 def json_object(c: ColumnOrName) -> Column:
-    """Parse a JSON text into a VARIANT when it is exactly one JSON object, else NULL.
+    """The members of a JSON text that is exactly one JSON object, as a map from name to VARIANT, else NULL.
 
     The parser stops after the first value, so ``{"a":1} rest`` would pass by itself.  A
     text is one complete value only if it can stand both in an array and in an object.
-    An object that repeats a member gives NULL.
+    An object may repeat a member; :func:`json_member` takes the last one.
     """
     text = _col(c)
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    whole = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
-    v = F.try_variant_get(listed, "$[0]", "variant")
-    return F.when(whole & F.schema_of_variant(v).startswith("OBJECT"), v)
+    members, strict = "map<string,variant>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{members}>", strict)
+    whole = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"v {members}", strict)["v"].isNotNull()
+    return F.when(whole & (F.size(listed) == 1), F.get(listed, F.lit(0)))
+
+
+def json_member(v: Column, name: str) -> Column:
+    """The last member ``name`` of a parsed object, else NULL."""
+    return F.try_element_at(F.map_values(F.map_filter(v, lambda key, _: key == name)), F.lit(-1))
 
 
 def json_string_member(v: Column, name: str) -> Column:
     """Member ``name`` of a parsed object when it is a JSON string, else NULL."""
-    member = F.try_variant_get(v, f"$.{name}", "variant")
+    member = json_member(v, name)
     return F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get(member, "$", "string"))
 
 
 def json_integer_member(v: Column, name: str) -> Column:
     """Member ``name`` of a parsed object when it is a JSON integer fitting 64 bits,
     else NULL (quoted numbers, decimals, booleans and nulls all give NULL)."""
-    member = F.try_variant_get(v, f"$.{name}", "variant")
+    member = json_member(v, name)
     return F.when(F.schema_of_variant(member) == "BIGINT", F.try_variant_get(member, "$", "bigint"))
