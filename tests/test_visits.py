@@ -10,6 +10,7 @@ from weft.plans import amounts, amounts_sql, visits, visits_sql
 
 JOBS = [
     (visits.visit_sessions_job, visits_sql.VISIT_SESSIONS),
+    (visits.next_steps_job, visits_sql.PAGE_NEXT_STEPS),
     (visits.visitor_retention_job, visits_sql.VISITOR_RETENTION),
     (visits.conversion_funnel_job, visits_sql.CONVERSION_FUNNEL),
     (amounts.customer_value_scores_job, amounts_sql.CUSTOMER_VALUE_SCORES),
@@ -50,7 +51,7 @@ def test_extreme_times_and_empty_tables(spark, busy):
     logs = spark.createDataFrame([("2026-11-1", t, 1, 5, "c", "View") for t in (-2**63, 2**63 - 1, 2**63 - 1)],
                                  "log_date string, ts_millis bigint, user_id bigint, page_id bigint, channel string, action string")
     assert sorted(r.views for r in visits.visit_sessions(logs).collect()) == [1, 2]
-    for report in (visits.visit_sessions, visits.visitor_retention, visits.conversion_funnel):
+    for report in (visits.visit_sessions, visits.next_steps, visits.visitor_retention, visits.conversion_funnel):
         assert report(logs.limit(0)).count() == 0
     nobody = spark.createDataFrame([], "day date, user_id string, amount bigint")
     assert amounts.customer_value_scores(nobody).count() == 0

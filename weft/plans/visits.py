@@ -7,7 +7,7 @@ over tables whose size per visitor is bounded by the time span.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weft.functions.columns import ratio
@@ -17,6 +17,14 @@ from weft.sources.tables import read_table
 MINUTE = 60_000
 
 
+def time_slice(length: int) -> Column:
+    """Number of the slice of ``length`` milliseconds that ``ts_millis`` lies in.
+
+    Rounds down also before 1970; ``floor`` would go through a double.
+    """
+    return F.expr(f"ts_millis div {length} - if(ts_millis % {length} < 0, 1, 0)").alias("slice")
+
+
 def visit_sessions(logs: DataFrame, gap: int = 30 * MINUTE) -> DataFrame:
     """``user_id, start_millis, end_millis, views, pages, entry_page, exit_page``: the views of
     each signed-in visitor, parted where the next one comes more than ``gap`` milliseconds later.
@@ -26,10 +34,8 @@ def visit_sessions(logs: DataFrame, gap: int = 30 * MINUTE) -> DataFrame:
     sessions where they are close enough; a visitor has at most one for every ``gap`` of the
     time span.  At equal times the smallest page is the first and the last.
     """
-    # rounds down also before 1970; floor() would go through a double
-    time_slice = F.expr(f"ts_millis div {gap} - if(ts_millis % {gap} < 0, 1, 0)")
     seen = logs.where(is_view() & F.col("user_id").isNotNull() & F.col("ts_millis").isNotNull()).groupBy(
-        "user_id", time_slice.alias("slice"), "page_id"
+        "user_id", time_slice(gap), "page_id"
     ).agg(F.count("*").alias("n"), F.min("ts_millis").alias("first"), F.max("ts_millis").alias("last"))
 
     in_order = Window.partitionBy("user_id").orderBy("slice")
@@ -46,6 +52,31 @@ def visit_sessions(logs: DataFrame, gap: int = 30 * MINUTE) -> DataFrame:
     )
 
 
+def next_steps(logs: DataFrame, gap: int = 30 * MINUTE) -> DataFrame:
+    """``page_id, next_step, next_page, times, share``: what signed-in visitors do after each page.
+
+    The next step is to ``view`` a page, to ``register``, or to ``leave`` if nothing follows within
+    ``gap`` milliseconds.  Repeated rows are one step; at equal times views come first, then
+    smaller pages.  Steps are ordered within slices of ``gap`` milliseconds, and only the last
+    one of a slice looks at the slice after it, so a busy visitor is spread over many tasks.
+    """
+    taken = logs.where((is_view() | is_register()) & F.col("user_id").isNotNull() & F.col("ts_millis").isNotNull())
+    steps = taken.select("user_id", time_slice(gap), F.struct("ts_millis", is_register().alias("registers"), "page_id").alias("step")).distinct()
+    within = steps.withColumn("next", F.lead("step").over(Window.partitionBy("user_id", "slice").orderBy("step")))
+    begins = steps.groupBy("user_id", "slice").agg(F.min("step").alias("begin"))
+    after = begins.select("user_id", "slice", F.lead("begin").over(Window.partitionBy("user_id").orderBy("slice")).alias("after"))
+    following = within.where("NOT step.registers").join(after, ["user_id", "slice"]).select(
+        "step", F.coalesce("next", "after").alias("next"))
+    soon = F.coalesce(F.try_subtract("next.ts_millis", "step.ts_millis") <= gap, F.lit(False))
+    times = following.groupBy(
+        F.col("step.page_id").alias("page_id"),
+        F.when(~soon, "leave").when(F.col("next.registers"), "register").otherwise("view").alias("next_step"),
+        F.when(soon & ~F.col("next.registers"), F.col("next.page_id")).alias("next_page"),
+    ).agg(F.count("*").alias("times"))
+    return times.join(times.groupBy("page_id").agg(F.sum("times").alias("all")), "page_id").withColumn(
+        "share", ratio("times", "all")).drop("all")
+
+
 def visitor_retention(logs: DataFrame) -> DataFrame:
     """``cohort_day, days_after, visitors, share``: how many of the visitors first seen on a
     day viewed a page so many days later.
@@ -88,3 +119,7 @@ def visitor_retention_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def conversion_funnel_job(spark: SparkSession, folder: str, day: DateLike = None) -> DataFrame:
     return conversion_funnel(read_table(spark, folder, "page_logs"), day)
+
+
+def next_steps_job(spark: SparkSession, folder: str, gap: int = 30 * MINUTE) -> DataFrame:
+    return next_steps(read_table(spark, folder, "page_logs"), gap)

@@ -35,3 +35,20 @@ SELECT day, channel, COUNT(*) AS viewers, COUNT(*) FILTER (WHERE later) AS regis
        COUNT(*) FILTER (WHERE later) / COUNT(*) AS share
 FROM u GROUP BY day, channel
 """
+
+PAGE_NEXT_STEPS = """
+WITH s AS (
+  SELECT DISTINCT user_id, ts_millis AS t, action = 'Register' AS r, page_id AS p FROM page_logs
+  WHERE action IN ('View', 'Register') AND user_id IS NOT NULL AND ts_millis IS NOT NULL
+),
+n AS (
+  SELECT *, lead(t) OVER w - t <= 1800000 AS soon, lead(r) OVER w AS next_r, lead(p) OVER w AS next_p
+  FROM s WINDOW w AS (PARTITION BY user_id ORDER BY t, r, p)
+),
+c AS (
+  SELECT p AS page_id, CASE WHEN soon IS NOT TRUE THEN 'leave' WHEN next_r THEN 'register' ELSE 'view' END AS next_step,
+         CASE WHEN soon AND NOT next_r THEN next_p END AS next_page, COUNT(*) AS times
+  FROM n WHERE NOT r GROUP BY ALL
+)
+SELECT *, times / SUM(times) OVER (PARTITION BY page_id) AS share FROM c
+"""
