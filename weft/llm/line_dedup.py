@@ -43,7 +43,8 @@ def keep_bitmaps(documents: DataFrame, min_length: int = MIN_LENGTH, min_documen
 
     Hashes are range-partitioned and sorted by document and position, so each task passes
     over its lines once and sees first occurrences as they come.  A line's documents are
-    dealt into slices before, so that one in a third of all documents fills many tasks.
+    dealt into slices before, so that one in a third of all documents fills many tasks, also
+    when its rows are joined with the document that keeps it.
     """
     keys = F.transform(lines_of(F.col("text")), lambda line, i: F.struct(i.alias("position"), line_key(line).alias("key")))
     found = documents.where(F.col("doc_id").isNotNull()).select(
@@ -61,10 +62,10 @@ def keep_bitmaps(documents: DataFrame, min_length: int = MIN_LENGTH, min_documen
     shared = (
         ranged.withColumn("first", first).where("first")
         .groupBy("h1", "h2", "slice").agg(F.count("*").alias("n"), F.max("doc_id").alias("last"))
-        .groupBy("h1", "h2").agg(F.sum("n").alias("n"), F.max("last").alias("keeper"))
-        .where(F.col("n") >= min_documents).select("h1", "h2", "keeper")
+        .groupBy("h1", "h2").agg(F.sum("n").alias("n"), F.max("last").alias("keeper"), F.collect_list("slice").alias("slices"))
+        .where(F.col("n") >= min_documents).select("h1", "h2", F.explode("slices").alias("slice"), "keeper")
     )
-    dropped = lines.join(shared, ["h1", "h2"]).where("doc_id <> keeper")
+    dropped = lines.join(shared, ["h1", "h2", "slice"]).where("doc_id <> keeper")
     positions = dropped.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("position")).alias("at"))
     # a run of dropped lines begins after a gap and ends before one
     starts = F.filter("at", lambda p, i: (i == 0) | (F.get("at", i - 1) != p - 1))
