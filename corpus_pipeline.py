@@ -37,9 +37,18 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id stays."""
-    copies = near_duplicates(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near copies, the document with the smallest id stays.
+
+    Rows that repeat both id and text become one.  Where rows of one id differ in text, the id
+    doesn't say which of them is the copy, so each of these texts stays.  Rows without id stay.
+    """
+    copies = near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
+    texts = docs.where("doc_id IS NOT NULL").groupBy("doc_id", F.xxhash64("text").alias("text_hash")).agg(F.count("*").alias("n"))
+    repeated = staged(texts.groupBy("doc_id").agg(F.sum("n").alias("n"), F.count("*").alias("texts")).where("n > 1"), "repeated-ids")
+    once = docs.join(copies.unionByName(repeated.select("doc_id")).distinct(), "doc_id", "left_anti")
+    gone = copies.join(repeated.where("texts > 1"), "doc_id", "left_anti")
+    again = docs.join(repeated, "doc_id", "left_semi").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return once.select(*docs.columns).unionByName(again.select(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
