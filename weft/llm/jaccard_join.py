@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weft.llm.batches import add_columns
-from weft.llm.words import mix, shingle_hashes, text_slices, word_hashes
+from weft.llm.pairs import linked_pairs, open_members, seated, shingle_sets
+from weft.llm.words import mix
 from weft.operators.components import connected_components
 from weft.session import staged
 
@@ -32,8 +33,6 @@ PERCENT = 80  # least similarity of linked documents, in hundredths
 KEYS = 32  # blocks of a set that are joined: those with the smallest hashes
 BITS = 2048  # of the real sketch
 HALF = BITS // 128  # 64-bit numbers in half of it
-SLICE = 2000  # members of one block that are compared with as many others at once
-PARTS = 64  # parts that the partners of one document are dealt into for the last check
 
 _U = np.uint64
 SIGNATURE = T.StructType([
@@ -45,14 +44,6 @@ SIGNATURE = T.StructType([
 ])
 
 
-def _sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """The distinct shingles of each row, as hashes."""
-    for part in text_slices(column):
-        shingles, bounds = shingle_hashes(*word_hashes(part), width)
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            yield np.unique(shingles[a:b])
-
-
 def _block_keys(codes: np.ndarray, places: np.ndarray, band: int) -> np.ndarray:
     """The smallest hashes of blocks that hold a shingle, when there are ``2**band`` blocks."""
     block = places >> _U(64 - band) if band else np.zeros(len(places), dtype=np.uint64)
@@ -68,7 +59,7 @@ def _signatures(width: int, percent: int):
     def compute(column: pa.Array) -> list[pa.Array]:
         n, prints, keys = [], np.zeros((2, len(column)), dtype=np.uint64), []
         sketches = np.zeros((len(column), BITS // 8), dtype=np.uint8)
-        for row, shingles in enumerate(_sets(column, width)):
+        for row, shingles in enumerate(shingle_sets(column, width)):
             size = len(shingles)
             n.append(size)
             if not size:
@@ -93,53 +84,6 @@ def _signatures(width: int, percent: int):
     return compute
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose full sets are similar enough.
-
-    The partners of ``a`` come one after the other behind its own text, which is sent once for
-    each part of them, however many there are.
-    """
-    dealt = pairs.distinct().withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)))
-    own = dealt.select("a", "part").distinct().join(texts, F.col("a") == F.col("id"))
-    others = dealt.join(texts, F.col("b") == F.col("id"))
-    rows = (
-        own.select("a", "part", F.lit(None).cast(pairs.schema["b"].dataType).alias("b"), "text")
-        .unionByName(others.select("a", "part", "b", "text"))
-        .repartition("a", "part").sortWithinPartitions("a", "part", F.asc_nulls_first("b"))
-    )
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, sets = None, []
-        for batch in batches:
-            same = []
-            a, part, b = (batch.column(k).to_pylist() for k in range(3))
-            for k, shingles in enumerate(_sets(batch.column(3), width)):
-                if b[k] is None:
-                    if at != (a[k], part[k]):
-                        at, sets = (a[k], part[k]), []
-                    sets.append(shingles)  # several, if rows repeat an id with other texts
-                    same.append(False)
-                    continue
-                common = [len(np.intersect1d(s, shingles, assume_unique=True)) for s in sets]
-                same.append(any(100 * c >= percent * (len(s) + len(shingles) - c) and c for s, c in zip(sets, common)))
-            kept = pa.RecordBatch.from_arrays([batch.column(0), batch.column(2)], names=["a", "b"])
-            yield kept.filter(pa.array(same, type=pa.bool_()))
-
-    return rows.mapInArrow(compare, pairs.select("a", "b").schema).distinct()
-
-
-def _undecided(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members of blocks that more than one group shares; ``guest`` if not of its largest group."""
-    grouped = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = grouped.groupBy("key", "component").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("key").agg(
-        F.max_by("component", F.struct("n", "component")).alias("home"), F.sum("n").alias("all"), F.max("n").alias("most"),
-    ).where("all > most")
-    return grouped.join(mixed, "key").select(
-        "key", "id", "component", (F.col("component") != F.col("home")).alias("guest"),
-        F.ceil(F.col("all") / SLICE).alias("slices"), F.ceil((F.col("all") - F.col("most")) / SLICE).alias("guest_slices"))
-
-
 def _candidates(members: DataFrame, distinct: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs of a guest and a member of another group whose sketches allow a link.
 
@@ -147,18 +91,7 @@ def _candidates(members: DataFrame, distinct: DataFrame, percent: int, nearest:
     meets at a time, so no task outgrows its memory.  With ``nearest``, guests look
     only within one slice and take the member with the closest sketch.
     """
-    place = F.xxhash64("id")
-    zero = F.lit(0).cast("long")
-    if nearest:
-        seats = members.withColumn("q", F.pmod(place, "slices")).withColumn("p", zero)
-        seats = seats.withColumn("resident", F.lit(True))
-    else:
-        residents = members.withColumn("q", F.pmod(place, "slices")).withColumn(
-            "p", F.explode(F.sequence(zero, F.col("guest_slices") - 1))).withColumn("guest", F.lit(False))
-        guests = members.where("guest").withColumn("p", F.pmod(place, "guest_slices")).withColumn(
-            "q", F.explode(F.sequence(zero, F.col("slices") - 1)))
-        seats = residents.withColumn("resident", F.lit(True)).unionByName(guests.withColumn("resident", F.lit(False)))
-    blocks = seats.join(distinct.select("id", "n_shingles", "sketch"), "id").groupBy("key", "p", "q").agg(
+    blocks = seated(members, not nearest).join(distinct.select("id", "n_shingles", "sketch"), "id").groupBy("key", "p", "q").agg(
         F.collect_list(F.struct("id", "component", "guest", "resident", "n_shingles", "sketch")).alias("members"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,12 +158,12 @@ def jaccard_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERC
 
     votes = members.where("id <> smallest").groupBy("id", "smallest").agg(F.count("*").alias("n"))
     first = votes.groupBy("id").agg(F.max_by("smallest", F.struct("n", "smallest")).alias("a"))
-    links = [staged(_linked(first.select("a", F.col("id").alias("b")), texts, width, percent), "links")]
+    links = [staged(linked_pairs(first.select("a", F.col("id").alias("b")), texts, width, percent), "links")]
     members = members.select("key", "id").distinct()
     for nearest in (True, False):
-        open_ = staged(_undecided(members, connected_components(reduce(DataFrame.unionByName, links))), "undecided")
+        open_ = staged(open_members(members, connected_components(reduce(DataFrame.unionByName, links))), "undecided")
         members = open_.select("key", "id")
-        links.append(staged(_linked(_candidates(open_, distinct, percent, nearest), texts, width, percent), "links"))
+        links.append(staged(linked_pairs(_candidates(open_, distinct, percent, nearest), texts, width, percent), "links"))
 
     same_set = filled.join(distinct.select("set_high", "set_low", F.col("id").alias("first_id")), ["set_high", "set_low"])
     links.append(same_set.where("doc_id <> first_id").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weft.llm.batches import add_columns
+from weft.llm.pairs import linked_pairs, open_members, seated
 from weft.llm.words import mix, shingle_hashes, text_slices, word_hashes
 from weft.operators.components import connected_components
 from weft.session import staged
@@ -29,7 +30,6 @@ TURNS = 2  # comparisons with a random member of each table key, before those of
 SKETCH_HASHES = 512  # MinHash values of which four bits each make the sketch
 SKETCH_LONGS = SKETCH_HASHES // 64  # in each of the four bit planes of a sketch
 SKETCH_SLACK = 3.5  # standard deviations below PERCENT at which a sketch rules a pair out
-SLICE = 2000  # members of one table key that are compared with as many others at once
 
 _U = np.uint64
 _RNG = np.random.default_rng(29)
@@ -86,27 +86,6 @@ def _signatures(width: int):
     return compute
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose full shingle sets are similar enough."""
-    full = (
-        pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    )
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = []
-            for column in batch.columns[2:]:
-                sides.append([s[x:y] for _, s, at in _sets(column, width) for x, y in zip(at[:-1], at[1:])])
-            same = []
-            for x, y in zip(*sides):
-                common = len(x) + len(y) - len(np.union1d(x, y))
-                same.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(same, type=pa.bool_()))
-
-    return full.select("a", "b", "text_a", "text_b").mapInArrow(compare, pairs.select("a", "b").schema)
-
-
 def _few_differ(xors: np.ndarray, percent: int, planes: int, slack: float) -> np.ndarray:
     """Whether so few values of the sketches differ that the sets may be similar enough."""
     bits = np.bitwise_or.reduce(xors.reshape(len(xors), planes, SKETCH_LONGS), axis=1)
@@ -115,30 +94,17 @@ def _few_differ(xors: np.ndarray, percent: int, planes: int, slack: float) -> np
     return np.bitwise_count(bits).sum(axis=1) <= most
 
 
-def _undecided(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of table keys that more than one group shares, with their groups.
-
-    ``slices`` is the number of parts that the members of the key are dealt into.
-    """
-    grouped = members.drop("component", "slices").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    shared = grouped.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / SLICE).alias("slices"))
-    return grouped.join(shared.where("low <> high").select("key", "slices"), "key")
-
-
-def _plausible(members: DataFrame, percent: int, turn: int | None) -> DataFrame:
+def _plausible(members: DataFrame, distinct: DataFrame, percent: int, turn: int | None) -> DataFrame:
     """Pairs of members of a table key, not in one group yet, that may be similar enough.
 
-    The members of a key are dealt into slices, and a block holds one or two of them, so
-    no block outgrows a task.  With a ``turn``, each slice is compared with one member drawn
-    from it; without, all pairs are compared.
+    The members of a key are dealt into blocks, so that none outgrows a task.  With a
+    ``turn``, each block is compared with one member drawn from it; without, each guest of the
+    key with all members.
     """
-    own = F.pmod(F.xxhash64("id"), "slices")
-    others = F.array(own) if turn is not None else F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)
+    sent = ["n_shingles", "sketch"] + (["left", "right"] if turn is None else [])
     blocks = (
-        members.withColumn("own", own).withColumn("other", F.explode(others))
-        .groupBy("key", "i", "j", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"))
-        .agg(F.collect_list(F.struct("id", "component", "n_shingles", "left", "right", "sketch")).alias("members"))
+        seated(members, turn is None).join(distinct.select("id", *sent), "id").groupBy("key", "i", "j", "p", "q")
+        .agg(F.collect_list(F.struct("id", "component", "guest", "resident", *sent)).alias("members"))
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,31 +112,36 @@ def _plausible(members: DataFrame, percent: int, turn: int | None) -> DataFrame:
             rows = batch.column(2).flatten()
             ids, sizes = rows.field("id"), rows.field("n_shingles").to_numpy()
             groups = rows.field("component").dictionary_encode().indices.to_numpy()
-            left, right, sketch = (rows.field(c).flatten().to_numpy().reshape(len(rows), -1) for c in ("left", "right", "sketch"))
-            sketch = sketch.view(np.uint64)  # bits of signed numbers are counted without their sign
+            guest, resident = (rows.field(c).to_numpy(zero_copy_only=False) for c in ("guest", "resident"))
+            lists = {c: rows.field(c).flatten().to_numpy().reshape(len(rows), -1) for c in sent[1:]}
+            sketch = lists["sketch"].view(np.uint64)  # bits of signed numbers are counted without their sign
             ends = np.cumsum(batch.column(2).value_lengths().to_numpy())
             found = [np.zeros((2, 0), dtype=np.int64)]
             for i, j, begin, end in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), [0, *ends[:-1]], ends):
                 if turn is None:
-                    chosen = range(begin, end - 1)
+                    chosen = begin + np.flatnonzero(guest[begin:end])
                 else:
                     salt = _MASK[(i * BANDS + j) * TURNS + turn]  # another member for every table
                     chosen = [begin + int(np.argmin(mix(sketch[begin:end].sum(axis=1) + salt)))]
+                others = begin + np.flatnonzero(resident[begin:end])
                 for x in chosen:
-                    y = np.arange(x + 1 if turn is None else begin, end)
-                    y = y[(groups[y] != groups[x]) & (100 * np.minimum(sizes[y], sizes[x]) >= percent * np.maximum(sizes[y], sizes[x]))]
+                    y = others[groups[others] != groups[x]]
+                    y = y[100 * np.minimum(sizes[y], sizes[x]) >= percent * np.maximum(sizes[y], sizes[x])]
                     # the first bit of each value rules most pairs out
                     y = y[_few_differ(sketch[y, :SKETCH_LONGS] ^ sketch[x, :SKETCH_LONGS], percent, 1, SKETCH_SLACK + 1)]
                     y = y[_few_differ(sketch[y] ^ sketch[x], percent, 4, SKETCH_SLACK)]
                     if turn is None:  # a pair is taken from the first of the keys that it shares
-                        y = y[((left[y] == left[x]).argmax(axis=1) == i) & ((right[y] == right[x]).argmax(axis=1) == j)]
+                        left, right = ((lists[c][y] == lists[c][x]).argmax(axis=1) for c in ("left", "right"))
+                        y = y[(left == i) & (right == j)]
                     found.append(np.stack([np.full(len(y), x), y]))
             a, b = np.concatenate(found, axis=1)
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], names=["a", "b"])
 
-    kind = members.schema["id"].dataType
+    kind = distinct.schema["id"].dataType
     pairs = blocks.select("i", "j", "members").mapInArrow(compare, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    if turn is not None:
+        return pairs  # from the member drawn, which can have very many partners
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -187,7 +158,11 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
     id, which joins a large group of copies with one comparison each; then those of other
     groups with one member drawn at random for each table key, which joins looser groups.
     What still shares a key without being in one group is compared pair by pair, in blocks of
-    bounded size.  Sketches thin these pairs out before a row is made.
+    bounded size: all members with those outside the largest group of the key.  Sketches thin
+    these pairs out before a row is made.
+
+    A pair at exactly ``percent`` is missed with a chance of about 0.003, and a more similar one
+    with less.
     """
     signed = staged(add_columns(
         documents.select("doc_id", "text"), "text", lambda: _signatures(width), SIGNATURE, ["doc_id"]), "signatures")
@@ -200,21 +175,16 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
     keys = keys.join(keys.groupBy("key").agg(F.min("id").alias("smallest"), F.count("*").alias("n")).where("n > 1"), "key")
     keys = staged(keys.select("key", "i", "j", "id", "smallest"), "table-keys")
 
-    # a document id can have rows with several texts; its comparison uses the text of its set
+    # a document id can have rows with several texts; any of them can link it
     texts = documents.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    near = staged(_confirmed(
-        keys.where("id <> smallest").select(F.col("smallest").alias("a"), F.col("id").alias("b")).distinct(),
-        texts, width, percent).distinct(), "links")
-    groups = connected_components(near)
-
-    members = keys.drop("smallest").join(distinct.select("id", "n_shingles", "left", "right", "sketch"), "id")
-    links = [near]
-    for turn in range(TURNS + 1):
-        members = staged(_undecided(members, groups), "undecided")
-        pairs = _plausible(members, percent, turn if turn < TURNS else None)
-        links.append(staged(_confirmed(pairs, texts, width, percent).distinct(), "links"))
-        if turn < TURNS:
-            groups = connected_components(reduce(DataFrame.unionByName, links))
+    first = keys.where("id <> smallest").select(F.col("smallest").alias("a"), F.col("id").alias("b"))
+    links = [staged(linked_pairs(first, texts, width, percent), "links")]
+    members = keys.drop("smallest")
+    for turn in [*range(TURNS), None]:
+        groups = connected_components(reduce(DataFrame.unionByName, links))
+        undecided = staged(open_members(members, groups), "undecided")
+        members = undecided.select(*members.columns)
+        links.append(staged(linked_pairs(_plausible(undecided, distinct, percent, turn), texts, width, percent), "links"))
 
     same_set = signed.where("n_shingles > 0").join(
         distinct.select("set_high", "set_low", F.col("id").alias("first_id")), ["set_high", "set_low"])
