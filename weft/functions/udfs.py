@@ -1,9 +1,8 @@
 """User functions callable from SQL: a scalar string length and a row-counting aggregate.
 
-Both are Arrow-batched pandas UDFs.  A pandas aggregate has no partial stage of its
-own, so :func:`counted_by_udf` runs it twice-level: first per (key, input task), which
-bounds every Python group by one task's rows, then the partial counts are summed.
-A word holding a third of all rows is thus split over every task that read it.
+Both are Arrow-batched pandas UDFs.  A pandas aggregate has no partial stage of its own, so
+:func:`counted_by_udf` first lets Spark count equal words where they are read, and the
+aggregate takes each word with the number of rows it stands for.
 """
 
 from __future__ import annotations
@@ -21,9 +20,12 @@ def code_point_length(values: pd.Series) -> pd.Series:
     return values.str.len().astype("Int32")
 
 
-def count_rows(values: pd.Series) -> int:
-    """Number of rows in the group, NULL values included."""
-    return len(values)
+def count_rows(values: pd.Series, *copies: pd.Series) -> int:
+    """Number of rows in the group, NULL values included.
+
+    With a second column, a row counts as often as that column says.
+    """
+    return int(copies[0].sum()) if copies else len(values)
 
 
 def register_scalar(spark: SparkSession, name: str = LENGTH_FUNCTION):
@@ -39,20 +41,19 @@ def register_aggregate(spark: SparkSession, name: str = COUNT_FUNCTION):
 def counted_by_udf(spark: SparkSession, words: DataFrame, col: str = "word") -> DataFrame:
     """``word, n, length`` computed in SQL with the registered user functions.
 
-    The aggregate runs per (word, input partition) and its partial counts are summed
-    per word, so no Python group is larger than one task's share of a word.
+    Python sees one row for each distinct word, however often it occurs.  Both groupings
+    use the same shuffle.
     """
     register_scalar(spark)
     register_aggregate(spark)
     return spark.sql(
         f"""
-        SELECT word, CAST(SUM(partial) AS BIGINT) AS n, {LENGTH_FUNCTION}(word) AS length
+        SELECT word, n, {LENGTH_FUNCTION}(word) AS length
         FROM (
-          SELECT {col} AS word, {COUNT_FUNCTION}({col}) AS partial
-          FROM (SELECT {col}, spark_partition_id() AS part FROM {{words}})
-          GROUP BY {col}, part
+          SELECT word, {COUNT_FUNCTION}(word, copies) AS n
+          FROM (SELECT {col} AS word, COUNT(*) AS copies FROM {{words}} GROUP BY {col})
+          GROUP BY word
         )
-        GROUP BY word
         """,
         words=words,
     )
