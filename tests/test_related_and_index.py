@@ -28,6 +28,13 @@ def test_busy_users_change_nothing(spark, tmp_path, busy_from):
     assert related.related_items(clicks.limit(0)).count() == 0
 
 
+def test_similarities_carry_no_lists_of_users(spark, sf001):
+    # lists of busy users would be sent once for each pair of items
+    clicks = parse_category_clicks(spark.read.parquet(f"{sf001}/category_clicks.parquet"))
+    plan = related.item_similarities(clicks, 10, 5)._jdf.queryExecution().executedPlan().toString()
+    assert "array_intersect" not in plan and "collect_list" not in plan
+
+
 def test_one_word_is_looked_up_in_one_folder(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.01"
     text_index.text_search_index_job(spark, folder, str(tmp_path / "index"))
