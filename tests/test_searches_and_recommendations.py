@@ -30,6 +30,23 @@ def test_users_who_clicked_nearly_everything(spark, tmp_path, slice_size):
     assert recommended.recommended_items(clicks.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("cells, clicks_at_once", [(1, 10_000), (700, 50), (10**6, 1)])
+def test_recommendations_are_the_same_in_any_blocks(spark, tmp_path, cells, clicks_at_once):
+    rng = random.Random(6)  # the clicks are made up
+    lines = [f"u{u} i{rng.randint(0, 30)} c" for u in range(20) for _ in range(rng.choice([1, 2, 5]))]
+    pd.DataFrame({"line": lines + ["all i%d c" % i for i in range(28)]}).to_parquet(tmp_path / "category_clicks.parquet")
+    clicks = parse_category_clicks(spark.read.parquet(str(tmp_path / "category_clicks.parquet")))
+    found = recommended.recommended_items(clicks, cells=cells, clicks_at_once=clicks_at_once)
+    assert_matches_sql(found, str(tmp_path), recommended_sql.RECOMMENDED_ITEMS)
+
+
+def test_scores_of_all_items_are_never_rows(spark, sf001):
+    # a few busy users make most items similar: a row for each user and item would be users times items
+    found = recommended.recommended_items_job(spark, sf001)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "sum(" not in plan
+
+
 def test_answers_and_suggestions_of_odd_keywords(spark, tmp_path):
     asked = ["b  a,2026-11-01 00:00:00", " A b", "a b,", "a a", "ünï", "b zzz,x", ",2026", "", " \t", "the", "the a", "\U0001f600 x"]
     lines = [("f1", "a b a the"), ("f2", "b the"), ("f2", "A"), ("f3", "the ünï"), ("f4", "the  the\r"), ("f5", "")]

@@ -61,10 +61,13 @@ def insert_time() -> Column:
     return F.current_timestamp()
 
 
+SCORE_STEPS, SCORE_SHIFT = 1e9, 0.3183  # of without_noise
+
+
 def without_noise(score: ColumnOrName) -> Column:
     """A score to rank by: sums that differ only by the order they were added in are equal.
 
     Counts steps of a billionth.  The odd shift keeps the common fractions away from the
     edges between two steps, where noise would tell equal sums apart.
     """
-    return F.rint((F.col(score) if isinstance(score, str) else score) * 1e9 + 0.3183)
+    return F.rint((F.col(score) if isinstance(score, str) else score) * SCORE_STEPS + SCORE_SHIFT)
