@@ -67,6 +67,13 @@ def test_high_scorers_json_refuses_existing_target(spark, sf001, tmp_path):
         people.high_scorers_json_job(spark, sf001, target)
 
 
+def test_high_scorers_are_written_compressed(spark, sf001, tmp_path):
+    # repeated names multiply rows, so the plain lines would outgrow the input by far
+    people.high_scorers_json_job(spark, sf001, str(tmp_path / "out"))
+    files = [f.name for f in (tmp_path / "out").glob("part-*")]
+    assert files and all(f.endswith(".json.gz") for f in files)
+
+
 def test_names_append_twice_doubles(spark, sf001, tmp_path):
     target = str(tmp_path / "names")
     once = people.json_names_to_parquet_job(spark, sf001, target).count()

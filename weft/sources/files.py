@@ -36,9 +36,13 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
     return reader.json(path)
 
 
+JSON_ROWS = 5_000_000  # in one file, as a compressed file is read by one task
+
+
 def write_json(df: DataFrame, path: str, mode: str = "error") -> None:
-    """JSON lines; the default mode fails when ``path`` already exists."""
-    df.write.mode(mode).json(path)
+    """JSON lines, compressed by gzip, as they repeat all member names and often whole values;
+    the default mode fails when ``path`` already exists."""
+    df.write.mode(mode).option("maxRecordsPerFile", JSON_ROWS).json(path, compression="gzip")
 
 
 def parse_json_column(df: DataFrame, col: str, schema: StructType | str, keep: Sequence[str] = ()) -> DataFrame:
