@@ -1,9 +1,12 @@
 """Queue jobs give the same result however the messages are dealt over files and batches."""
 
+import datetime as dt
+
 import pytest
 
 from tests.helpers import assert_matches_sql, assert_same_rows, rows
 from weft.streaming import directory, queue_sql, weblog_stream, word_streams
+from weft.streaming.messages import first_deliveries, first_in_batch
 from weft.streaming.partials import run_and_merge
 from weft.streaming.sources import table_stream
 
@@ -47,3 +50,20 @@ def test_a_person_goes_back_when_the_newest_message_was_older(spark, tmp_path):
     source = parquet_stream(spark, stage(spark, str(tmp_path / "in"), batches, MSG_SCHEMA), spark.createDataFrame([], MSG_SCHEMA).schema, 1)
     directory.keep_directory(spark, source, str(tmp_path / "job"))
     assert_same_rows(rows(directory.directory(spark, str(tmp_path / "job"))), [("Ann", 30, at(5)), ("Cy", -1, at(4))])
+
+
+def test_no_batch_passes_through_the_driver(spark, data_root, tmp_path):
+    batch = spark.read.parquet(f"{data_root}/sf0.001/log_messages.parquet")
+    for batch_id in range(2):
+        new = first_deliveries(spark, batch, str(tmp_path / "seen"), batch_id, True)
+        assert "BroadcastExchange" not in new._jdf.queryExecution().toString()
+        new.unpersist()
+
+
+def test_messages_without_a_whole_id_stand_for_themselves(spark):
+    at = [dt.datetime(2026, 11, 1, 0, 0, s) for s in range(3)]
+    batch = spark.createDataFrame(
+        [("t", 0, 1, at[1]), ("t", 0, 1, at[0]), ("t", None, 1, at[2]), ("t", None, 1, at[0])],
+        "topic string, kafka_partition int, msg_offset bigint, ingest_ts timestamp")
+    found = first_in_batch(batch).groupBy("kafka_partition").count().collect()
+    assert sorted((r[0] is None, r[1]) for r in found) == [(False, 1), (True, 2)]
