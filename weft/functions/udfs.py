@@ -51,7 +51,7 @@ def counted_by_udf(spark: SparkSession, words: DataFrame, col: str = "word") ->
         SELECT word, n, {LENGTH_FUNCTION}(word) AS length
         FROM (
           SELECT word, {COUNT_FUNCTION}(word, copies) AS n
-          FROM (SELECT {col} AS word, COUNT(*) AS copies FROM {{words}} GROUP BY {col})
+          FROM (SELECT {col} AS word, SUM(1) AS copies FROM {{words}} GROUP BY {col})
           GROUP BY word
         )
         """,
