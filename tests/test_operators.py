@@ -3,6 +3,7 @@
 import dataclasses
 import datetime as dt
 import typing
+from collections import Counter
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -236,3 +237,20 @@ def test_command_line_runs_a_job(spark, sf001, tmp_path):
     out = str(tmp_path / "pv")
     run_job(spark, "weft.plans.weblog:page_views_job", sf001, out)
     assert spark.read.parquet(out).count() == spark.read.parquet(out).select("day", "page_id").distinct().count()
+
+
+def test_rows_of_a_frequent_key_are_joined_in_several_tasks(spark):
+    rows = spark.range(3000).select(F.when(F.col("id") < 2900, 0).otherwise(F.col("id")).alias("key"), "id")
+    groups = relational.aggregate_for_rows(rows, "key", "id", F.min("id").alias("first"), F.count("*").alias("n"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = relational.join_dealt(rows, groups, "key", "id").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted((r.id, r.key, r.first, r.n) for r in got) == [(k, 0, 0, 2900) if k < 2900 else (k, k, k, 1) for k in range(3000)]
+    tasks = Counter(r.task for r in got if r.key == 0)
+    assert len(tasks) > 4 and max(tasks.values()) < 1450

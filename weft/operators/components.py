@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weft.operators.relational import aggregate_for_rows, join_dealt
 from weft.session import staged
 
 
@@ -17,8 +18,8 @@ def connected_components(edges: DataFrame, label: str = "components") -> DataFra
 
     Alternates two rewrites until nothing changes: every node points its larger
     neighbours at its smallest one, then its smaller neighbours too.  Paths shrink by a
-    factor in each round, a node with very many neighbours is only ever aggregated or
-    joined (never gathered in one row), and each round is staged on shared storage.
+    factor in each round, the neighbours of a node are dealt over several tasks however many
+    they are, and each round is staged on shared storage.
     """
     a, b = edges.columns[:2]
     links = edges.where(F.col(a) != F.col(b)).select(
@@ -27,11 +28,11 @@ def connected_components(edges: DataFrame, label: str = "components") -> DataFra
     before = _fingerprint(links)
     while before[0]:
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        smallest = both.groupBy("u").agg(F.min(F.least("u", "v")).alias("m"))
-        larger = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        smallest = larger.groupBy("u").agg(F.min("v").alias("m"))
-        moved = larger.join(smallest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        links = staged(smallest.withColumnRenamed("m", "v").unionByName(moved).distinct(), label)
+        smallest = aggregate_for_rows(both, "u", "v", F.min(F.least("u", "v")).alias("m"))
+        larger = join_dealt(both.where("v > u"), smallest, "u", "v").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        smallest = aggregate_for_rows(larger, "u", "v", F.min("v").alias("m"))
+        moved = join_dealt(larger, smallest, "u", "v").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = staged(smallest.select("u", F.col("m").alias("v")).unionByName(moved).distinct(), label)
         now = _fingerprint(links)
         if now == before:
             break

@@ -1,10 +1,13 @@
-"""Joins and grouping across two inputs: cogroup, semi-join and blocklist exclusion."""
+"""Joins and grouping across two inputs: cogroup, semi-join, blocklist exclusion, and groups of any size
+joined with what is known of them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SLOTS = 32  # parts that the rows of one key are dealt into
+
 
 def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str,
             left_out: str = "left_values", right_out: str = "right_values") -> DataFrame:
@@ -54,3 +57,23 @@ def exclude_blocked(df: DataFrame, user: str, blocklist: DataFrame, name: str =
     """
     blocked = blocked_names(blocklist, name, flag).withColumnRenamed(name, "_blocked")
     return df.join(blocked, df[user] == blocked["_blocked"], "left_anti")
+
+
+def _slot(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(SLOTS)).cast("int")
+
+
+def aggregate_for_rows(rows: DataFrame, key: str, deal_by: str, *values: Column) -> DataFrame:
+    """One row per ``key`` with ``values``, and with the ``slots`` that :func:`join_dealt` needs."""
+    return rows.withColumn("slot", _slot(deal_by)).groupBy(key).agg(*values, F.expr("bit_or(shiftleft(1L, slot))").alias("slots"))
+
+
+def join_dealt(rows: DataFrame, groups: DataFrame, key: str, deal_by: str) -> DataFrame:
+    """``rows`` joined with the row of ``groups`` for their ``key``.
+
+    The rows of a key are dealt into slots by the value of ``deal_by``, and its group is sent to each
+    slot in use, so a key that holds most rows is not sorted in one task.
+    """
+    used = F.filter(F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda k: F.getbit("slots", k) == 1)
+    sent = groups.withColumn("slot", F.explode(used)).drop("slots")
+    return rows.withColumn("slot", _slot(deal_by)).join(sent, [key, "slot"]).drop("slot")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weft.functions.text import before_first, split_all
 from weft.operators.components import connected_components
-from weft.operators.relational import exclude_blocked
+from weft.operators.relational import aggregate_for_rows, exclude_blocked, join_dealt
 from weft.session import staged
 from weft.sources.tables import read_table
 from weft.streaming.click_streams import parse_ad_click_lines, parse_category_clicks
@@ -60,20 +60,19 @@ def linked_accounts(clicks: DataFrame, cap: int = 100) -> DataFrame:
     """``user_id, group_id, accounts``: accounts that clicked ads from the same addresses, directly or
     through other accounts, with the smallest one of the group and its size.
 
-    An address with over ``cap`` clicks on any UTC day of arrival links nobody.  Accounts and
-    addresses are both nodes of the graph, so an address with many accounts costs one edge for
-    each, never a pair.
+    An address with over ``cap`` clicks on any UTC day of arrival links nobody.  The accounts of an
+    address are each linked to the smallest one of them, so many accounts cost one edge each, never a
+    pair, and an address that only one account uses costs none.
     """
     busy = clicks.where("ip IS NOT NULL").groupBy("ip", utc_day("arrival_ts").alias("day")).agg(
         F.count("*").alias("n")).where(F.col("n") > cap).select("ip").distinct()
-    used = clicks.where("ip IS NOT NULL AND user_id <> 'null'").select("user_id", "ip").distinct()
-    # accounts sort before addresses, so the smallest node of a group is its smallest account
-    edges = used.join(busy, "ip", "left_anti").select(
-        F.concat(F.lit("0"), "user_id").alias("account"), F.concat(F.lit("1"), "ip").alias("address"))
-    found = staged(connected_components(edges).where(F.col("id").startswith("0")), "linked-accounts")
-    sizes = found.groupBy("component").agg(F.count("*").alias("accounts")).where("accounts > 1")
-    return found.join(sizes, "component").select(
-        F.substr("id", F.lit(2)).alias("user_id"), F.substr("component", F.lit(2)).alias("group_id"), "accounts")
+    used = clicks.where("ip IS NOT NULL AND user_id <> 'null'").select("ip", "user_id").distinct()
+    smallest = F.min("user_id").over(Window.partitionBy("ip"))
+    edges = used.join(busy, "ip", "left_anti").select("user_id", smallest.alias("smallest")).where("user_id <> smallest")
+    found = staged(connected_components(edges), "linked-accounts")
+    sizes = aggregate_for_rows(found, "component", "id", F.count("*").alias("accounts"))
+    return join_dealt(found, sizes, "component", "id").select(
+        F.col("id").alias("user_id"), F.col("component").alias("group_id"), "accounts")
 
 
 def linked_accounts_job(spark: SparkSession, folder: str, cap: int = 100) -> DataFrame:
