@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, assert_same_rows, rows
 from weft.streaming import directory, queue_sql, weblog_stream, word_streams
@@ -67,3 +68,16 @@ def test_messages_without_a_whole_id_stand_for_themselves(spark):
         "topic string, kafka_partition int, msg_offset bigint, ingest_ts timestamp")
     found = first_in_batch(batch).groupBy("kafka_partition").count().collect()
     assert sorted((r[0] is None, r[1]) for r in found) == [(False, 1), (True, 2)]
+
+
+def test_late_rows_split_a_body_once_and_count_equal_lags_together(spark, tmp_path):
+    # the messages are made up: all came 1.5 seconds after their event, some microseconds apart
+    event = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
+    body = f"2026-11-01\t{int(event.timestamp()) * 1000}\t5\t7\tnews\tView"
+    made = [("userlogs", 0, k, None, body.encode(), event + dt.timedelta(microseconds=1_500_000 + k)) for k in range(900)]
+    batch = spark.createDataFrame(made, "topic string, kafka_partition int, msg_offset bigint, msg_key string, value binary, ingest_ts timestamp")
+    job = weblog_stream.late_rows_stream()
+    partial = job.partial(batch.withColumn("sign", F.lit(1)))
+    assert partial._jdf.queryExecution().executedPlan().toString().count("split(") == 1
+    assert partial.count() == 1
+    assert [tuple(r)[1:] for r in job.merge(partial).collect()] == [(900, 0, 1500)]

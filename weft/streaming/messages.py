@@ -98,14 +98,15 @@ def undecodable(messages: DataFrame) -> Column:
     return F.col("value").isNotNull() & F.try_validate_utf8(F.col("value").cast("string")).isNull()
 
 
-def userlog_fields(body: str = "body", strict_date: bool = False) -> dict[str, Column]:
+def userlog_fields(body: str = "body", strict_date: bool = False, parts: str | None = None) -> dict[str, Column]:
     """Parse a web-log body ``date\\tts_millis\\tuser\\tpage_id\\tchannel\\taction``.
 
     Returns the typed columns plus ``valid``: exactly six tab-separated fields, an integer
     ``ts_millis`` that is a time in the years 1 to 9999, an integer ``page_id``, and a user that is the text ``null`` or an integer.
-    With ``strict_date`` the date must also be a real year-month-day date.
+    With ``strict_date`` the date must also be a real year-month-day date.  ``parts`` names a column
+    with the body already split at tabs.
     """
-    f = split_all(body, "\t")
+    f = F.col(parts) if parts else split_all(body, "\t")
     user_text = F.get(f, 2)
     user = strict_int(user_text, 64)
     ts = event_millis(strict_int(F.get(f, 1), 64))
@@ -133,8 +134,10 @@ def userlog_fields(body: str = "body", strict_date: bool = False) -> dict[str, C
 def parse_userlogs(messages: DataFrame, strict_date: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid web-log rows ``*keep, log_date, ts, user_id, page_id, channel, action``
     from decoded ``userlogs`` messages."""
-    fields = userlog_fields("body", strict_date)
-    parsed = messages.select(*keep, *[v.alias(k) for k, v in fields.items()])
+    # exploding one array keeps the split in a step of its own; else each use of a field splits the body again
+    split = messages.select(*keep, F.explode(F.array(split_all("body", "\t"))).alias("parts"))
+    fields = userlog_fields(strict_date=strict_date, parts="parts")
+    parsed = split.select(*keep, *[v.alias(k) for k, v in fields.items()])
     return parsed.filter("valid").drop("valid")
 
 

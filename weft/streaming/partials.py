@@ -66,8 +66,8 @@ def run_partial_job(spark: SparkSession, stream: DataFrame, job: PartialJob, wor
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         if job.first_delivery:
-            # the batch is read by several steps; keep one copy instead of rescanning
-            batch = batch.persist()
+            if batch_id > 0:  # it is compared with earlier batches too; keep one copy instead of rescanning
+                batch = batch.persist()
             rows = first_deliveries(session, batch, paths["seen"], batch_id, job.by_arrival)
         else:
             rows = batch

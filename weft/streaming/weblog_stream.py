@@ -126,17 +126,19 @@ def late_rows_stream(every: str = "1 hour", bound: str = "10 minutes") -> Partia
     event time, and the largest lag seen; used to size watermarks and reprocessing."""
 
     def partial(m: DataFrame) -> DataFrame:
-        # messages with the same lag are counted together: the largest lag may be corrected later
+        # messages with the same lag in milliseconds are counted together: the largest lag may be corrected later
         rows = parse_userlogs(decoded(m, [USERLOGS]), keep=("ingest_ts", "sign"))
-        lag = F.unix_micros("ingest_ts") - F.col("ts_millis") * 1000
-        return rows.groupBy(bucket_start("ts", every).alias("bucket_start"), lag.alias("lag")).agg(F.sum("sign").alias("n"))
+        late = F.timestamp_micros(F.unix_micros("ingest_ts") - F.col("ts_millis") * 1000) > F.timestamp_micros(
+            F.lit(0)) + F.expr(f"INTERVAL {bound}")
+        lag = F.unix_millis("ingest_ts") - F.col("ts_millis")
+        return rows.groupBy(bucket_start("ts", every).alias("bucket_start"), lag.alias("lag_ms"), late.alias("late")).agg(
+            F.sum("sign").alias("n"))
 
     def merge(log: DataFrame) -> DataFrame:
-        late = F.timestamp_micros("lag") > F.timestamp_micros(F.lit(0)) + F.expr(f"INTERVAL {bound}")
-        return summed(["bucket_start", "lag"], ["n"])(log).where("n <> 0").groupBy("bucket_start").agg(
+        return summed(["bucket_start", "lag_ms", "late"], ["n"])(log).where("n <> 0").groupBy("bucket_start").agg(
             F.sum("n").alias("rows"),
-            F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).alias("late_rows"),
-            F.unix_millis(F.timestamp_micros(F.max("lag"))).alias("max_lag_ms"),
+            F.coalesce(F.sum(F.when(F.col("late"), F.col("n"))), F.lit(0)).alias("late_rows"),
+            F.max("lag_ms").alias("max_lag_ms"),
         )
 
     return PartialJob(partial=partial, merge=merge, first_delivery=True, by_arrival=True)
@@ -189,7 +191,8 @@ INGESTED_SCHEMA = (
 
 
 def _replay(spark: SparkSession, folder: str, job: PartialJob, label: str, workdir: str | None) -> DataFrame:
-    stream = table_stream(spark, folder, "log_messages")
+    # an id belongs to one topic, so no other message can be a copy of a web-log message
+    stream = table_stream(spark, folder, "log_messages").where(F.col("topic") == USERLOGS)
     return run_and_merge(spark, stream, job, workdir or new_run_dir(spark, label))
 
 
