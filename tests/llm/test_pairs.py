@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from tests.llm.test_jaccard_join import groups_by_brute_force
+from weft.llm import near_duplicates as near_duplicates_module
 from weft.llm import pairs
 from weft.llm.near_duplicates import near_duplicates
 
@@ -48,3 +49,20 @@ def test_near_copies_with_repeated_and_missing_ids(spark):
     got = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got if r.doc_id) == [(1, 2, 1)] * 3 + [(2, 2, 1)]
     assert sorted(r.n_shingles for r in got if r.doc_id is None) == [0, 2]
+
+
+def test_texts_just_too_different_to_link_make_few_rows(spark, monkeypatch):
+    shared = " ".join(f"w{k}" for k in range(104))
+    texts = [" ".join([shared, *(f"t{doc}-{k}" for k in range(21))]) for doc in range(60)]  # 100 of 142 shingles are common
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found, search = [], near_duplicates_module._plausible
+
+    def counted(members, distinct, percent, turn):
+        pairs_found = search(members, distinct, percent, turn)
+        found.append((turn, pairs_found.count()))
+        return pairs_found
+
+    monkeypatch.setattr(near_duplicates_module, "_plausible", counted)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(table).collect()}
+    assert got == groups_by_brute_force(texts, 75)
+    assert dict(found)[None] < 60

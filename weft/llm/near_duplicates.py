@@ -29,6 +29,7 @@ BANDS, ROWS = 8, 2
 TURNS = 2  # comparisons with a random member of each table key, before those of all pairs
 SKETCH_HASHES = 512  # MinHash values of which four bits each make the sketch
 SKETCH_LONGS = SKETCH_HASHES // 64  # in each of the four bit planes of a sketch
+PARITY_BITS = 2048  # each shingle flips one, so sets differ in at least as many shingles as bits
 SKETCH_SLACK = 3.5  # standard deviations below PERCENT at which a sketch rules a pair out
 
 _U = np.uint64
@@ -43,6 +44,7 @@ SIGNATURE = T.StructType([
     T.StructField("left", T.ArrayType(T.LongType())),
     T.StructField("right", T.ArrayType(T.LongType())),
     T.StructField("sketch", T.ArrayType(T.LongType())),
+    T.StructField("parity", T.ArrayType(T.LongType())),
 ])
 
 
@@ -63,6 +65,7 @@ def _signatures(width: int):
         n = np.zeros(len(column), dtype=np.int64)
         prints = np.zeros((2, len(column)), dtype=np.uint64)
         minima = np.zeros((len(column), SKETCH_HASHES), dtype=np.uint64)
+        parity = np.zeros((len(column), PARITY_BITS // 8), dtype=np.uint8)
         for first, shingles, bounds in _sets(column, width):
             sizes = np.diff(bounds)
             filled = first + np.flatnonzero(sizes)
@@ -72,6 +75,9 @@ def _signatures(width: int):
             starts = bounds[:-1][sizes > 0]
             prints[0, filled] = np.add.reduceat(mix(shingles), starts)
             prints[1, filled] = np.add.reduceat(mix(shingles ^ _MASK[0]), starts)
+            places = (mix(shingles) % _U(PARITY_BITS)).astype(np.int64)
+            for row, a, b in zip(filled, starts, np.append(starts[1:], len(places))):
+                parity[row] = np.packbits(np.bincount(places[a:b], minlength=PARITY_BITS) & 1)
             for k in range(SKETCH_HASHES):
                 minima[filled, k] = np.minimum.reduceat((shingles ^ _MASK[k]) * _ODD[k], starts)
         values = mix(minima)
@@ -81,7 +87,8 @@ def _signatures(width: int):
             joined = mix(joined + bands[..., k])
         planes = [np.packbits((values >> _U(k)).astype(np.uint8) & 1, axis=1).view(np.uint64) for k in range(4)]
         return [pa.array(n), pa.array(prints[0].view(np.int64)), pa.array(prints[1].view(np.int64)),
-                rows_of(joined[:, 0]), rows_of(joined[:, 1]), rows_of(np.concatenate(planes, axis=1))]
+                rows_of(joined[:, 0]), rows_of(joined[:, 1]), rows_of(np.concatenate(planes, axis=1)),
+                rows_of(parity.view(np.uint64))]
 
     return compute
 
@@ -101,7 +108,7 @@ def _plausible(members: DataFrame, distinct: DataFrame, percent: int, turn: int
     ``turn``, each block is compared with one member drawn from it; without, each guest of the
     key with all members.
     """
-    sent = ["n_shingles", "sketch"] + (["left", "right"] if turn is None else [])
+    sent = ["n_shingles", "sketch"] + (["left", "right", "parity"] if turn is None else [])
     blocks = (
         seated(members, turn is None).join(distinct.select("id", *sent), "id").groupBy("key", "i", "j", "p", "q")
         .agg(F.collect_list(F.struct("id", "component", "guest", "resident", *sent)).alias("members"))
@@ -114,7 +121,7 @@ def _plausible(members: DataFrame, distinct: DataFrame, percent: int, turn: int
             groups = rows.field("component").dictionary_encode().indices.to_numpy()
             guest, resident = (rows.field(c).to_numpy(zero_copy_only=False) for c in ("guest", "resident"))
             lists = {c: rows.field(c).flatten().to_numpy().reshape(len(rows), -1) for c in sent[1:]}
-            sketch = lists["sketch"].view(np.uint64)  # bits of signed numbers are counted without their sign
+            sketch, parity = (lists[c].view(np.uint64) for c in ("sketch", sent[-1]))  # bits of signed numbers are counted without their sign
             ends = np.cumsum(batch.column(2).value_lengths().to_numpy())
             found = [np.zeros((2, 0), dtype=np.int64)]
             for i, j, begin, end in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), [0, *ends[:-1]], ends):
@@ -130,7 +137,10 @@ def _plausible(members: DataFrame, distinct: DataFrame, percent: int, turn: int
                     # the first bit of each value rules most pairs out
                     y = y[_few_differ(sketch[y, :SKETCH_LONGS] ^ sketch[x, :SKETCH_LONGS], percent, 1, SKETCH_SLACK + 1)]
                     y = y[_few_differ(sketch[y] ^ sketch[x], percent, 4, SKETCH_SLACK)]
-                    if turn is None:  # a pair is taken from the first of the keys that it shares
+                    if turn is None:
+                        differ = np.bitwise_count(parity[y] ^ parity[x]).sum(axis=1, dtype=np.int64)
+                        y = y[(100 + percent) * differ <= (100 - percent) * (sizes[y] + sizes[x])]
+                        # a pair is taken from the first of the keys that it shares
                         left, right = ((lists[c][y] == lists[c][x]).argmax(axis=1) for c in ("left", "right"))
                         y = y[(left == i) & (right == j)]
                     found.append(np.stack([np.full(len(y), x), y]))
@@ -159,7 +169,8 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
     groups with one member drawn at random for each table key, which joins looser groups.
     What still shares a key without being in one group is compared pair by pair, in blocks of
     bounded size: all members with those outside the largest group of the key.  Sketches thin
-    these pairs out before a row is made.
+    these pairs out before a row is made; the last one counts the shingles in which two sets differ,
+    so a large group of texts that are just too different to link makes few rows.
 
     A pair at exactly ``percent`` is missed with a chance of about 0.003, and a more similar one
     with less.
@@ -167,7 +178,7 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
     signed = staged(add_columns(
         documents.select("doc_id", "text"), "text", lambda: _signatures(width), SIGNATURE, ["doc_id"]), "signatures")
     distinct = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).groupBy("set_high", "set_low").agg(
-        F.min("doc_id").alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "left", "right", "sketch")])
+        F.min("doc_id").alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "left", "right", "sketch", "parity")])
     distinct = staged(distinct, "distinct-sets")
 
     keys = distinct.select("id", F.posexplode("left").alias("i", "l"), "right").select(
