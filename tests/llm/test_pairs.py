@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.test_jaccard_join import groups_by_brute_force
@@ -66,3 +67,26 @@ def test_texts_just_too_different_to_link_make_few_rows(spark, monkeypatch):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(table).collect()}
     assert got == groups_by_brute_force(texts, 75)
     assert dict(found)[None] < 60
+
+
+def test_only_texts_of_pairs_are_moved(spark, monkeypatch):
+    texts = spark.range(4000).select("id", F.lit("a b c d e f").alias("text"))
+    found = spark.range(0, 400, 2).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    moved, choose = [], pairs.rows_of_pairs
+    monkeypatch.setattr(pairs, "rows_of_pairs", lambda *args: moved.append(choose(*args)) or moved[-1])
+    assert pairs.linked_pairs(found, texts, 5, 80).count() == 200
+    ids = {r.id for r in moved[0].collect()}
+    assert ids >= set(range(400)) and len(ids) < 1200
+
+
+def test_parity_sketches_of_any_length_never_exceed_the_difference():
+    rng = np.random.default_rng(4)
+    codes = rng.integers(0, 2**63, 9000, dtype=np.uint64)
+    sets = [codes[:3000], codes[:5000], codes[100:5000], codes[5000:], codes[:10], codes[:0]]
+    sketches = pairs.ParitySketches(pairs.lists_of([pairs.parity_sketch(s) for s in sets]))
+    assert len(set(sketches.lengths)) > 2
+    for x, own in enumerate(sets):
+        differ = sketches.differing(x, np.arange(len(sets)))
+        assert all(d <= len(np.setxor1d(own, other)) for d, other in zip(differ, sets))
+        assert differ[x] == 0
+    assert sketches.differing(1, np.array([3]))[0] > 2000  # nothing in common

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weft.llm.batches import add_columns
-from weft.llm.pairs import linked_pairs, open_members, seated
+from weft.llm.pairs import ParitySketches, linked_pairs, lists_of, open_members, parity_sketch, possible_pairs, seated
 from weft.llm.words import mix, shingle_hashes, text_slices, word_hashes
 from weft.operators.components import connected_components
 from weft.session import staged
@@ -29,7 +29,6 @@ BANDS, ROWS = 8, 2
 TURNS = 2  # comparisons with a random member of each table key, before those of all pairs
 SKETCH_HASHES = 512  # MinHash values of which four bits each make the sketch
 SKETCH_LONGS = SKETCH_HASHES // 64  # in each of the four bit planes of a sketch
-PARITY_BITS = 2048  # each shingle flips one, so sets differ in at least as many shingles as bits
 SKETCH_SLACK = 3.5  # standard deviations below PERCENT at which a sketch rules a pair out
 
 _U = np.uint64
@@ -64,8 +63,9 @@ def _signatures(width: int):
     def compute(column: pa.Array) -> list[pa.Array]:
         n = np.zeros(len(column), dtype=np.int64)
         prints = np.zeros((2, len(column)), dtype=np.uint64)
-        minima = np.zeros((len(column), SKETCH_HASHES), dtype=np.uint64)
-        parity = np.zeros((len(column), PARITY_BITS // 8), dtype=np.uint8)
+        keys = np.zeros((len(column), 2, BANDS), dtype=np.uint64)
+        sketch = np.zeros((len(column), 4 * SKETCH_LONGS), dtype=np.uint64)
+        parity = [np.zeros(0, dtype=np.uint64)] * len(column)
         for first, shingles, bounds in _sets(column, width):
             sizes = np.diff(bounds)
             filled = first + np.flatnonzero(sizes)
@@ -73,22 +73,24 @@ def _signatures(width: int):
             if not len(filled):
                 continue
             starts = bounds[:-1][sizes > 0]
-            prints[0, filled] = np.add.reduceat(mix(shingles), starts)
+            codes = mix(shingles)
+            prints[0, filled] = np.add.reduceat(codes, starts)
             prints[1, filled] = np.add.reduceat(mix(shingles ^ _MASK[0]), starts)
-            places = (mix(shingles) % _U(PARITY_BITS)).astype(np.int64)
-            for row, a, b in zip(filled, starts, np.append(starts[1:], len(places))):
-                parity[row] = np.packbits(np.bincount(places[a:b], minlength=PARITY_BITS) & 1)
+            for row, a, b in zip(filled, starts, np.append(starts[1:], len(codes))):
+                parity[row] = parity_sketch(codes[a:b])
+            values = np.zeros((len(filled), SKETCH_HASHES), dtype=np.uint64)
             for k in range(SKETCH_HASHES):
-                minima[filled, k] = np.minimum.reduceat((shingles ^ _MASK[k]) * _ODD[k], starts)
-        values = mix(minima)
-        bands = values[:, :2 * BANDS * ROWS].reshape(len(column), 2, BANDS, ROWS)
-        joined = bands[..., 0]
-        for k in range(1, ROWS):
-            joined = mix(joined + bands[..., k])
-        planes = [np.packbits((values >> _U(k)).astype(np.uint8) & 1, axis=1).view(np.uint64) for k in range(4)]
+                values[:, k] = np.minimum.reduceat((shingles ^ _MASK[k]) * _ODD[k], starts)
+            values = mix(values)
+            bands = values[:, :2 * BANDS * ROWS].reshape(len(filled), 2, BANDS, ROWS)
+            joined = bands[..., 0]
+            for k in range(1, ROWS):
+                joined = mix(joined + bands[..., k])
+            keys[filled] = joined
+            sketch[filled] = np.concatenate(
+                [np.packbits((values >> _U(k)).astype(np.uint8) & 1, axis=1).view(np.uint64) for k in range(4)], axis=1)
         return [pa.array(n), pa.array(prints[0].view(np.int64)), pa.array(prints[1].view(np.int64)),
-                rows_of(joined[:, 0]), rows_of(joined[:, 1]), rows_of(np.concatenate(planes, axis=1)),
-                rows_of(parity.view(np.uint64))]
+                rows_of(keys[:, 0]), rows_of(keys[:, 1]), rows_of(sketch), lists_of(parity)]
 
     return compute
 
@@ -120,8 +122,9 @@ def _plausible(members: DataFrame, distinct: DataFrame, percent: int, turn: int
             ids, sizes = rows.field("id"), rows.field("n_shingles").to_numpy()
             groups = rows.field("component").dictionary_encode().indices.to_numpy()
             guest, resident = (rows.field(c).to_numpy(zero_copy_only=False) for c in ("guest", "resident"))
-            lists = {c: rows.field(c).flatten().to_numpy().reshape(len(rows), -1) for c in sent[1:]}
-            sketch, parity = (lists[c].view(np.uint64) for c in ("sketch", sent[-1]))  # bits of signed numbers are counted without their sign
+            lists = {c: rows.field(c).flatten().to_numpy().reshape(len(rows), -1) for c in sent[1:] if c != "parity"}
+            sketch = lists["sketch"].view(np.uint64)  # bits of signed numbers are counted without their sign
+            parity = ParitySketches(rows.field("parity")) if turn is None else None
             ends = np.cumsum(batch.column(2).value_lengths().to_numpy())
             found = [np.zeros((2, 0), dtype=np.int64)]
             for i, j, begin, end in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), [0, *ends[:-1]], ends):
@@ -138,8 +141,7 @@ def _plausible(members: DataFrame, distinct: DataFrame, percent: int, turn: int
                     y = y[_few_differ(sketch[y, :SKETCH_LONGS] ^ sketch[x, :SKETCH_LONGS], percent, 1, SKETCH_SLACK + 1)]
                     y = y[_few_differ(sketch[y] ^ sketch[x], percent, 4, SKETCH_SLACK)]
                     if turn is None:
-                        differ = np.bitwise_count(parity[y] ^ parity[x]).sum(axis=1, dtype=np.int64)
-                        y = y[(100 + percent) * differ <= (100 - percent) * (sizes[y] + sizes[x])]
+                        y = y[(100 + percent) * parity.differing(x, y) <= (100 - percent) * (sizes[y] + sizes[x])]
                         # a pair is taken from the first of the keys that it shares
                         left, right = ((lists[c][y] == lists[c][x]).argmax(axis=1) for c in ("left", "right"))
                         y = y[(left == i) & (right == j)]
@@ -189,7 +191,7 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
     # a document id can have rows with several texts; any of them can link it
     texts = documents.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     first = keys.where("id <> smallest").select(F.col("smallest").alias("a"), F.col("id").alias("b"))
-    links = [staged(linked_pairs(first, texts, width, percent), "links")]
+    links = [staged(linked_pairs(possible_pairs(first.distinct(), distinct, percent), texts, width, percent), "links")]
     members = keys.drop("smallest")
     for turn in [*range(TURNS), None]:
         groups = connected_components(reduce(DataFrame.unionByName, links))
