@@ -6,8 +6,10 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.test_jaccard_join import groups_by_brute_force
+from weft.llm import jaccard_join as jaccard_module
 from weft.llm import near_duplicates as near_duplicates_module
 from weft.llm import pairs
+from weft.llm.jaccard_join import jaccard_groups
 from weft.llm.near_duplicates import near_duplicates
 
 
@@ -90,3 +92,18 @@ def test_parity_sketches_of_any_length_never_exceed_the_difference():
         assert all(d <= len(np.setxor1d(own, other)) for d, other in zip(differ, sets))
         assert differ[x] == 0
     assert sketches.differing(1, np.array([3]))[0] > 2000  # nothing in common
+
+
+def test_long_texts_with_one_common_passage_make_no_pairs(spark, monkeypatch):
+    passage = " ".join(f"p{k}" for k in range(600))
+    texts = [" ".join([passage, *(f"t{doc}-{k}" for k in range(6000))]) for doc in range(25)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    checked, check = [], jaccard_module.linked_pairs
+
+    def counted(found, *args):
+        checked.append(found.count())
+        return check(found, *args)
+
+    monkeypatch.setattr(jaccard_module, "linked_pairs", counted)
+    assert {r.component_id for r in jaccard_groups(table).collect()} == set(range(25))
+    assert checked == [0, 0, 0]

@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weft.llm.batches import add_columns
-from weft.llm.pairs import linked_pairs, open_members, seated, shingle_sets
+from weft.llm.pairs import (
+    PARITY_BITS, ParitySketches, linked_pairs, lists_of, open_members, parity_sketch, possible_pairs, seated, shingle_sets,
+)
 from weft.llm.words import mix
 from weft.operators.components import connected_components
 from weft.session import staged
@@ -31,8 +33,7 @@ from weft.session import staged
 WIDTH = 5  # words in a shingle
 PERCENT = 80  # least similarity of linked documents, in hundredths
 KEYS = 32  # blocks of a set that are joined: those with the smallest hashes
-BITS = 2048  # of the real sketch
-HALF = BITS // 128  # 64-bit numbers in half of it
+HALF = PARITY_BITS // 128  # 64-bit numbers in half of the shortest real sketch
 
 _U = np.uint64
 SIGNATURE = T.StructType([
@@ -40,7 +41,7 @@ SIGNATURE = T.StructType([
     T.StructField("set_high", T.LongType()),
     T.StructField("set_low", T.LongType()),
     T.StructField("keys", T.ArrayType(T.LongType())),
-    T.StructField("sketch", T.ArrayType(T.LongType())),
+    T.StructField("parity", T.ArrayType(T.LongType())),
 ])
 
 
@@ -57,13 +58,13 @@ def _block_keys(codes: np.ndarray, places: np.ndarray, band: int) -> np.ndarray:
 
 def _signatures(width: int, percent: int):
     def compute(column: pa.Array) -> list[pa.Array]:
-        n, prints, keys = [], np.zeros((2, len(column)), dtype=np.uint64), []
-        sketches = np.zeros((len(column), BITS // 8), dtype=np.uint8)
+        n, prints, keys, parity = [], np.zeros((2, len(column)), dtype=np.uint64), [], []
         for row, shingles in enumerate(shingle_sets(column, width)):
             size = len(shingles)
             n.append(size)
             if not size:
                 keys.append(np.zeros(0, dtype=np.uint64))
+                parity.append(np.zeros(0, dtype=np.uint64))
                 continue
             codes = mix(shingles)
             places = mix(codes + _U(1))
@@ -73,13 +74,9 @@ def _signatures(width: int, percent: int):
             if 100 * size >= percent * 2 ** (band + 1):
                 found.append(_block_keys(codes, places, band + 1))
             keys.append(np.concatenate(found))
-            sketches[row] = np.packbits(np.bincount((codes % _U(BITS)).astype(np.int64), minlength=BITS) & 1)
-        ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-        flat = np.concatenate([np.zeros(0, dtype=np.uint64), *keys]).view(np.int64)
-        even = np.arange(len(column) + 1, dtype=np.int32) * (BITS // 64)
+            parity.append(parity_sketch(codes))
         return [pa.array(n, type=pa.int64()), pa.array(prints[0].view(np.int64)), pa.array(prints[1].view(np.int64)),
-                pa.ListArray.from_arrays(ends, pa.array(flat)),
-                pa.ListArray.from_arrays(even, pa.array(sketches.reshape(-1).view(np.int64)))]
+                lists_of(keys), lists_of(parity)]
 
     return compute
 
@@ -91,8 +88,8 @@ def _candidates(members: DataFrame, distinct: DataFrame, percent: int, nearest:
     meets at a time, so no task outgrows its memory.  With ``nearest``, guests look
     only within one slice and take the member with the closest sketch.
     """
-    blocks = seated(members, not nearest).join(distinct.select("id", "n_shingles", "sketch"), "id").groupBy("key", "p", "q").agg(
-        F.collect_list(F.struct("id", "component", "guest", "resident", "n_shingles", "sketch")).alias("members"))
+    blocks = seated(members, not nearest).join(distinct.select("id", "n_shingles", "parity"), "id").groupBy("key", "p", "q").agg(
+        F.collect_list(F.struct("id", "component", "guest", "resident", "n_shingles", "parity")).alias("members"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,7 +97,8 @@ def _candidates(members: DataFrame, distinct: DataFrame, percent: int, nearest:
             ids, sizes = rows.field("id"), rows.field("n_shingles").to_numpy()
             groups = rows.field("component").dictionary_encode().indices.to_numpy()
             guest, resident = (rows.field(c).to_numpy(zero_copy_only=False) for c in ("guest", "resident"))
-            sketch = rows.field("sketch").flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)
+            parity = ParitySketches(rows.field("parity"))
+            sketch = parity.folded(np.arange(len(rows)), 2 * HALF)
             ends = np.cumsum(batch.column(0).value_lengths().to_numpy())
             found = [np.zeros((2, 0), dtype=np.int64)]
             for begin, end in zip([0, *ends[:-1]], ends):
@@ -116,10 +114,11 @@ def _candidates(members: DataFrame, distinct: DataFrame, percent: int, nearest:
                     differ = np.bitwise_count(sketch[y, :HALF] ^ sketch[x, :HALF]).sum(axis=1)
                     y, most, differ = (v[differ <= most] for v in (y, most, differ))
                     differ = differ + np.bitwise_count(sketch[y, HALF:] ^ sketch[x, HALF:]).sum(axis=1)
-                    fits = differ <= most
-                    y = y[fits]
+                    y, most = (v[differ <= most] for v in (y, most))
+                    differ = parity.differing(x, y)  # large sets have more bits
+                    y, most, differ = (v[differ <= most] for v in (y, most, differ))
                     if nearest and len(y):
-                        y = y[[np.argmin(differ[fits] / (most[fits] + 1))]]
+                        y = y[[np.argmin(differ / (most + 1))]]
                     found.append(np.stack([np.full(len(y), x), y]))
             a, b = np.concatenate(found, axis=1)
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], names=["a", "b"])
@@ -149,7 +148,7 @@ def jaccard_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERC
         documents.select("doc_id", "text"), "text", lambda: _signatures(width, percent), SIGNATURE, ["doc_id"]), "parity-sketches")
     filled = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     distinct = staged(filled.groupBy("set_high", "set_low").agg(
-        F.min("doc_id").alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "keys", "sketch")]), "distinct-sets")
+        F.min("doc_id").alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "keys", "parity")]), "distinct-sets")
 
     keys = distinct.select("id", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("smallest"), F.max("id").alias("largest")).where("smallest < largest")
@@ -158,7 +157,8 @@ def jaccard_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERC
 
     votes = members.where("id <> smallest").groupBy("id", "smallest").agg(F.count("*").alias("n"))
     first = votes.groupBy("id").agg(F.max_by("smallest", F.struct("n", "smallest")).alias("a"))
-    links = [staged(linked_pairs(first.select("a", F.col("id").alias("b")), texts, width, percent), "links")]
+    first = possible_pairs(first.select("a", F.col("id").alias("b")), distinct, percent)
+    links = [staged(linked_pairs(first, texts, width, percent), "links")]
     members = members.select("key", "id").distinct()
     for nearest in (True, False):
         open_ = staged(open_members(members, connected_components(reduce(DataFrame.unionByName, links))), "undecided")
