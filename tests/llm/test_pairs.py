@@ -1,8 +1,10 @@
 """Blocks in which members of a shared key are compared, and near copies dealt over many blocks."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.llm.test_jaccard_join import groups_by_brute_force
@@ -107,3 +109,14 @@ def test_long_texts_with_one_common_passage_make_no_pairs(spark, monkeypatch):
     monkeypatch.setattr(jaccard_module, "linked_pairs", counted)
     assert {r.component_id for r in jaccard_groups(table).collect()} == set(range(25))
     assert checked == [0, 0, 0]
+
+
+def test_signatures_of_many_short_texts_need_little_memory():
+    column = pa.array([f"{k} b c d e f g" for k in range(10_000)])
+    compute = near_duplicates_module._signatures(5)
+    compute(column.slice(0, 10))
+    tracemalloc.start()
+    compute(column)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6

@@ -29,6 +29,7 @@ BANDS, ROWS = 8, 2
 TURNS = 2  # comparisons with a random member of each table key, before those of all pairs
 SKETCH_HASHES = 512  # MinHash values of which four bits each make the sketch
 SKETCH_LONGS = SKETCH_HASHES // 64  # in each of the four bit planes of a sketch
+SLICE_ROWS = 1000  # texts whose MinHash values are held at once; they take many times the room of the sketches
 SKETCH_SLACK = 3.5  # standard deviations below PERCENT at which a sketch rules a pair out
 
 _U = np.uint64
@@ -49,10 +50,11 @@ SIGNATURE = T.StructType([
 
 def _sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each slice of the column: first row, sorted distinct shingles, row bounds."""
-    for part in text_slices(column):
-        shingles, bounds = shingle_hashes(*word_hashes(part), width)
-        sets = [np.unique(shingles[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-        yield part.first, np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    for begin in range(0, len(column), SLICE_ROWS):
+        for part in text_slices(column.slice(begin, SLICE_ROWS)):
+            shingles, bounds = shingle_hashes(*word_hashes(part), width)
+            sets = [np.unique(shingles[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+            yield begin + part.first, np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])])
 
 
 def _signatures(width: int):
