@@ -120,3 +120,14 @@ def test_signatures_of_many_short_texts_need_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 60e6
+
+
+def test_shingles_of_many_long_texts_need_little_memory():
+    column = pa.array([" ".join(f"{k}-{i}" for i in range(400)) for k in range(2000)])
+    for _ in pairs.shingle_sets(column.slice(0, 10), 5):
+        pass
+    tracemalloc.start()
+    assert sum(len(s) for s in pairs.shingle_sets(column, 5)) == 2000 * 396
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30e6

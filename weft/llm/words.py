@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20  # text handled at once; a longer text is a slice of its own
+SLICE_BYTES = 256 << 10  # text hashed at once, which takes many times its room; a longer text is a slice of its own
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -127,7 +127,7 @@ class WordTable:
     A word whose slot another one has taken since is simply worked out again.
     """
 
-    def __init__(self, bits: int = 22):
+    def __init__(self, bits: int = 21):
         self._shift = _U(64 - bits)
         self._keys = np.zeros(1 << bits, dtype=np.uint64)
         self._values = np.zeros(1 << bits, dtype=np.int64)
