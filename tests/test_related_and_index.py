@@ -1,6 +1,8 @@
 """Related items and the search index against plain SQL, with users who clicked nearly everything."""
 
+import itertools
 import random
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -28,6 +30,25 @@ def test_busy_users_change_nothing(spark, tmp_path, busy_from):
     assert related.related_items(clicks.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("slice_size", [3, 1000])
+def test_users_in_common_of_busy_users_and_popular_items(spark, slice_size):
+    rng = random.Random(9)  # the clicks are made up
+    clicked = {f"u{u}": {0, *rng.sample(range(1, 60), rng.choice([1, 2, 5]))} for u in range(50)}  # all clicked item 0
+    clicked |= {f"busy{u}": set(rng.sample(range(60), 16 + 5 * u)) for u in range(6)} | {"one": {7}}
+    members = spark.createDataFrame([(u, b) for u, own in clicked.items() for b in own] + [(None, 1), (None, 2)], "user string, bundle long")
+    want = Counter(pair for own in clicked.values() for pair in itertools.combinations(sorted(own), 2))
+    found = related.users_in_common(members, slice_size)
+    assert {(r.bundle, r.other): r.n for r in found.collect()} == want
+    assert found.count() == len(want)
+
+
+def test_pairs_of_busy_users_meet_before_they_are_shuffled(spark):
+    # the join keeps the tasks that the clicks were dealt to, where busy users share theirs
+    members = spark.range(100).selectExpr("concat('u', id % 3) AS user", "id AS bundle")
+    plan = related.users_in_common(members)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange shufflepartitionidpassthrough") == 2 and "hashpartitioning(task" not in plan
+
+
 def test_similarities_carry_no_lists_of_users(spark, sf001):
     # lists of busy users would be sent once for each pair of items
     clicks = parse_category_clicks(spark.read.parquet(f"{sf001}/category_clicks.parquet"))

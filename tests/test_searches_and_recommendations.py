@@ -47,6 +47,12 @@ def test_scores_of_all_items_are_never_rows(spark, sf001):
     assert "FlatMapCoGroupsInArrow" in plan and "sum(" not in plan
 
 
+def test_pairs_of_items_are_counted_once(spark):
+    members = spark.createDataFrame([("u", 1, 1), ("u", 2, 1)], "user string, bundle long, users long")
+    similar = recommended._similarities(members, 1000)
+    assert [tuple(r) for r in similar.collect()] == [(1, 2, 1.0)]  # the other way is added to the stored rows
+
+
 def test_answers_and_suggestions_of_odd_keywords(spark, tmp_path):
     asked = ["b  a,2026-11-01 00:00:00", " A b", "a b,", "a a", "ünï", "b zzz,x", ",2026", "", " \t", "the", "the a", "\U0001f600 x"]
     lines = [("f1", "a b a the"), ("f2", "b the"), ("f2", "A"), ("f3", "the ünï"), ("f4", "the  the\r"), ("f5", "")]

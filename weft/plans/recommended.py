@@ -28,14 +28,13 @@ CLICKS = 1_000_000  # pairs of a user and a bundle that a task scores
 
 
 def _similarities(members: DataFrame, slice_size: int) -> DataFrame:
-    """``bundle, other, similarity`` of bundles that share a user."""
+    """``bundle, other, similarity`` of bundles that share a user (``bundle < other``)."""
     common = users_in_common(members, slice_size)
     sizes = members.select("bundle", "users").distinct()
     share = F.col("n") / (F.col("users") + F.col("other_users") - F.col("n"))
-    half = common.join(sizes, "bundle").join(
+    return common.join(sizes, "bundle").join(
         sizes.select(F.col("bundle").alias("other"), F.col("users").alias("other_users")), "other"
     ).select("bundle", "other", share.alias("similarity"))
-    return both_ways(half)
 
 
 def _best_in_block(k: int, cells: int):
@@ -112,7 +111,7 @@ def recommended_items(clicks: DataFrame, k: int = 10, slice_size: int = SLICE, c
     bundles = numbered(items.groupBy(*CROWD).agg(F.min("item").alias("first"), F.count("*").alias("items")), "first")
     members = staged(
         pairs.join(bundles, F.col("item") == F.col("first")).select("user", F.col("code").alias("bundle"), "users", "items"), "user-bundles")
-    similar = staged(_similarities(members, slice_size), "similarities")
+    similar = both_ways(staged(_similarities(members, slice_size), "similarities"))  # staged first, so pairs are counted once
 
     # a bundle is named for its first item, so the k best bundles hold the k best items
     best = top_rows_per_group(

@@ -27,16 +27,24 @@ def users_in_common(members: DataFrame, slice_size: int = SLICE) -> DataFrame:
 
     ``members`` has ``user, bundle``, each pair once.  The bundles of a user are dealt into slices,
     each of which meets all of them, so that the pairs of a busy user are counted by many tasks.
+    The slices of users with very many bundles are the same for all of them, one for each task:
+    the pairs that such users share meet in one task and are added up before they are shuffled.
+    Their bundles are copied less often than they would make pairs.
     """
-    loads = members.groupBy("user").agg(F.ceil(F.count("*") / slice_size).alias("slices"))
-    dealt = members.join(loads, "user")
-    one = dealt.select("user", "bundle", F.pmod(F.xxhash64("bundle"), "slices").alias("slice"))
-    all_of_them = dealt.select(
-        "user", F.col("bundle").alias("other"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"))
     # few clicks make very many pairs, so the tasks are not to be merged by the size of what they read
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    one, all_of_them = (side.repartition(tasks, "user", "slice") for side in (one, all_of_them))
-    return one.join(all_of_them, ["user", "slice"]).where("bundle < other").groupBy("bundle", "other").agg(F.count("*").alias("n"))
+    busy = F.col("bundles") > 2 * tasks
+    loads = members.groupBy("user").agg(F.count("*").alias("bundles")).select(
+        "user", busy.alias("busy"), F.when(busy, tasks).otherwise(F.ceil(F.col("bundles") / slice_size)).alias("slices"))
+    dealt = members.join(loads, "user")
+    one = dealt.select("user", "busy", "bundle", F.pmod(F.xxhash64("bundle"), "slices").alias("slice"))
+    all_of_them = dealt.select(
+        "user", "busy", F.col("bundle").alias("other"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"))
+    task = F.when(F.col("busy"), F.col("slice")).otherwise(F.pmod(F.xxhash64("user", "slice"), F.lit(tasks))).cast("int")
+    one, all_of_them = (
+        side.select("user", "slice", name, task.alias("task")).repartitionById(tasks, "task")
+        for side, name in ((one, "bundle"), (all_of_them, "other")))
+    return one.join(all_of_them, ["task", "user", "slice"]).where("bundle < other").groupBy("bundle", "other").agg(F.count("*").alias("n"))
 
 
 def both_ways(half: DataFrame) -> DataFrame:
