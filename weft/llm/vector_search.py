op5_vector_search: compare nearly all candidates by matrix products

Symptom: op5_vector_search used far more CPU than its comparisons need, nearly all of it in Python.
Evidence: the codes ruled out only about a tenth of a list of 64-dimensional vectors; every query then copied the other vectors, worked out their lengths anew and made a table of its own for the result.
Fix: the vectors that the codes leave are compared by one matrix product for 32 queries at a time; only those within rounding of the best ones get the exact comparison, and a block's results form one table.
Effect: at 0.6 GB of input CPU 236 -> 180 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7913 -> 1166 s, shuffle 9.10 -> 9.10 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 73 -> 17 s, peak JVM execution memory of a task 246 -> 246 MB; with hot keys, at 0.6 GB of input CPU 200 -> 157 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -3,7 +3,8 @@
 Vectors are put into lists by their nearest centroid.  Within a list, a vector is coded
 as the signs of its randomly rotated distance from the centroid, with two correction
 scalars.  The codes give an estimate of each cosine and a bound on its error, and only
-vectors whose bound reaches the best ones are compared exactly.
+vectors whose bound reaches the best ones are compared further: by a matrix product, whose
+rounding leaves a few that are compared exactly.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ TRAIN_PER_LIST = 64  # sampled vectors for each centroid
 LISTS = 32
 BLOCK = 8192  # vectors, and
 QUERY_BLOCK = 512  # queries, that one task compares at once
+STEP = 32  # queries whose exact comparisons are made together
+ROUNDING = 1e-9  # more than a cosine from a matrix product can be off
 ERROR_WIDTH = 3.0  # standard deviations in the error bound
 
 
@@ -64,15 +67,27 @@ def _search_block(vectors: pd.DataFrame, queries: pd.DataFrame, centres: np.ndar
     width = np.where(length < 1e-6, 1e-5, error + 1e-5)
     raw = np.array(vectors["vector"].tolist()), np.array(queries["vector"].tolist())
     found = []
-    for i in range(len(asked)):
-        other = ids != asked[i]
-        low = np.where(other, guess[i] - width, -np.inf)
-        reach = np.partition(low, len(low) - k)[len(low) - k] if len(low) > k else -np.inf
-        near = np.flatnonzero(other & (guess[i] + width >= reach))
-        score = cosines(raw[0][near], raw[1][i])
-        best = np.lexsort((ids[near], -score))[:k]
-        found.append(pd.DataFrame({"query_id": asked[i], "vec_id": ids[near][best], "score": score[best]}))
-    return pd.concat(found)
+    for first in range(0, len(asked), STEP):
+        part = slice(first, first + STEP)
+        other = ids != asked[part, None]
+        reach = _kth_greatest(np.where(other, guess[part] - width, -np.inf), k)
+        near = other & (guess[part] + width >= reach)
+        reached = np.flatnonzero(near.any(axis=0))
+        near = near[:, reached]
+        score = np.where(near, q[part] @ x[reached].T, -np.inf)
+        near &= score >= _kth_greatest(score, k) - ROUNDING
+        for i, chosen in enumerate(near, first):
+            rows = reached[chosen]
+            score = cosines(raw[0][rows], raw[1][i])
+            best = np.lexsort((ids[rows], -score))[:k]
+            found.append((np.full(len(best), asked[i]), ids[rows][best], score[best]))
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
+
+
+def _kth_greatest(rows: np.ndarray, k: int) -> np.ndarray:
+    """The ``k``-th greatest value of each row, as a column; minus infinity if there are no more than ``k``."""
+    n = rows.shape[1]
+    return np.partition(rows, n - k, axis=1)[:, n - k, None] if n > k else np.full((len(rows), 1), -np.inf)
 
 
 def cosines(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
