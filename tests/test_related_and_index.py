@@ -56,6 +56,13 @@ def test_similarities_carry_no_lists_of_users(spark, sf001):
     assert "array_intersect" not in plan and "collect_list" not in plan
 
 
+def test_lines_are_split_into_words_once(spark):
+    lines = spark.createDataFrame([("f1", 1, "a A b"), ("f1", 2, "b"), ("f2", 1, "a"), ("f2", 2, None)], "path string, line_no long, line string")
+    index = text_index.word_index(lines)
+    assert sorted(tuple(r)[:4] for r in index.collect()) == [("a", "f1", 2, 1), ("a", "f2", 1, 1), ("b", "f1", 2, 1)]
+    assert "Generate" not in index._jdf.queryExecution().executedPlan().toString()  # it reads the stored counts
+
+
 def test_one_word_is_looked_up_in_one_folder(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.01"
     text_index.text_search_index_job(spark, folder, str(tmp_path / "index"))

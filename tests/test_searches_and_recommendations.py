@@ -64,6 +64,18 @@ def test_answers_and_suggestions_of_odd_keywords(spark, tmp_path):
     assert_matches_sql(searches.search_suggestions_job(spark, folder, target), folder, searches_sql.SEARCH_SUGGESTIONS)
     assert [(r.rank, r.keyword, r.searches) for r in searches.suggestions_for(spark, target, " A ").collect()] == [
         (1, "a b", 2), (2, "a a", 1)]
+    for slice_size in (1, 4):
+        found = searches.search_answers(*(spark.read.parquet(f"{folder}/{t}.parquet") for t in ("search_log", "text_lines")), slice_size=slice_size)
+        assert_matches_sql(found, folder, searches_sql.SEARCH_ANSWERS)
     nothing = spark.createDataFrame([], "line string")
     assert searches.search_suggestions(nothing).count() == 0
     assert searches.search_answers(nothing, spark.createDataFrame(lines, "path string, line string").selectExpr("*", "1L AS line_no")).count() == 0
+
+
+def test_words_of_keywords_are_never_shuffled(spark):
+    tried = spark.createDataFrame([("a b", "f1"), ("a b", "f2"), ("a", "f2"), ("a a", "f2"), ("a", None)], "keyword string, path string")
+    held = spark.createDataFrame([("a", "f1", 1.0), ("b", "f1", 2.0), ("a", "f2", 4.0), ("a", None, 8.0)], "word string, path string, weight double")
+    found = searches._files_with_all_words(tried, held, 3)
+    assert sorted(map(tuple, found.collect())) == [("a", "f2", 4.0), ("a a", "f2", 4.0), ("a b", "f1", 3.0)]
+    plan = searches._files_with_all_words(tried, held, 3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Exchange shufflepartitionidpassthrough") == 2

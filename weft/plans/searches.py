search_answers: bring keywords and the words of a file together once

Symptom: search_answers shuffled more than ten times what it read.
Evidence: the text was split into words twice and the word counts moved three times to weigh them; every keyword was sent to every file to try once for each of its words, and the partial scores were then shuffled again.
Fix: the word counts are stored and read twice instead of made twice; a keyword goes to the task of a file whole and is split there, where all words of the file are, so its score needs no further shuffle.
Effect: at 1 GB of input CPU 809 -> 550 s, shuffle 3.67 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.50 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 654 -> 268 MB; at 6 GB of input CPU 3040 -> 2059 s, shuffle 20.82 -> 6.40 GB, spill 0.07 -> 0.79 GB, read 4.42 -> 2.72 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 856 -> 906 MB; with hot keys, at 1 GB of input CPU 699 -> 493 s, shuffle 3.67 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.50 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 654 -> 268 MB.

@@ -20,6 +20,7 @@ from weft.sources.tables import read_table
 
 HOUR_SECONDS = 3600
 DAY_SECONDS = 86_400
+SLICE = 1_000_000  # keywords that a task tries on one file
 
 
 def keyword_trends(searches: DataFrame) -> DataFrame:
@@ -83,7 +84,29 @@ def search_suggestions_job(spark: SparkSession, folder: str, target: str | None
     return read_lookup(spark, path, table.schema, "prefix")
 
 
-def search_answers(searches: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
+def _files_with_all_words(tried: DataFrame, held: DataFrame, slices: int) -> DataFrame:
+    """``keyword, path, score`` of the pairs in ``tried`` (``keyword, path``) whose file holds all words of the keyword.
+
+    ``held`` has ``word, path, weight``.  The keywords to try on a file meet its words in one task,
+    so nothing is shuffled once they are split into words.  Very many keywords are dealt into slices,
+    each with a task of its own for the file.
+    """
+    tasks = int(held.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(max(slices, 1), tasks)
+
+    def dealt(rows: DataFrame, number: F.Column) -> DataFrame:
+        return rows.withColumn("slice", number).withColumn(
+            "task", F.pmod(F.xxhash64("path") + F.col("slice"), F.lit(tasks)).cast("int")).drop("slice").repartitionById(tasks, "task")
+
+    words = F.array_distinct(F.split("keyword", " "))
+    wanted = dealt(tried, F.pmod(F.xxhash64("keyword"), F.lit(slices))).withColumn("word", F.explode(words))
+    # a task has each searched word of its files once, far less than what is looked up there
+    there = dealt(held, F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))).hint("shuffle_hash")
+    return wanted.join(there, ["word", "path", "task"]).groupBy("task", "keyword", "path").agg(
+        F.count("*").alias("n"), F.sum("weight").alias("score")).where(F.col("n") == F.size(words)).select("keyword", "path", "score")
+
+
+def search_answers(searches: DataFrame, lines: DataFrame, k: int = 10, slice_size: int = SLICE) -> DataFrame:
     """``keyword, searches, matches, rank, path, score``: the ``k`` best files for every keyword.
 
     A file matches when it holds all words of the keyword; its score is the sum of their weights
@@ -91,7 +114,8 @@ def search_answers(searches: DataFrame, lines: DataFrame, k: int = 10) -> DataFr
     and ``rank`` 0.  Words are in lower case, and one space stands between them.
 
     Only the files that hold a keyword's rarest word are looked at, so a word of nearly all
-    files costs nothing beside a rarer one.
+    files costs nothing beside a rarer one.  A task tries about ``slice_size`` keywords on a file
+    at most, which changes no result.
     """
     keyword = F.array_join(words_of(before_first("line", ",")), " ")
     asked = staged(searches.groupBy(keyword.alias("keyword")).agg(F.count("*").alias("searches")).where("keyword <> ''"), "keywords")
@@ -102,11 +126,9 @@ def search_answers(searches: DataFrame, lines: DataFrame, k: int = 10) -> DataFr
     rarest = spread.groupBy("keyword").agg(
         F.count("*").alias("words"), F.count("files").alias("known"), F.min_by("word", F.struct("files", "word")).alias("word")
     ).where("known = words")
-    tried = rarest.join(held.select("word", "path"), "word").select("keyword", "words", "path")
-    found = staged(
-        tried.join(words, "keyword").join(held, ["word", "path"])
-        .groupBy("keyword", "path", "words").agg(F.count("*").alias("n"), F.sum("weight").alias("score"))
-        .where("n = words").select("keyword", "path", "score"), "answers")
+    # merged, the files of a keyword stay together and take little room in the shuffle
+    tried = rarest.hint("merge").join(held.select("word", "path"), "word").select("keyword", "path")
+    found = staged(_files_with_all_words(tried, held, -(-asked.count() // slice_size)), "answers")
 
     best = top_rows_per_group(found, ["keyword"], [without_noise("score").desc(), F.asc("path")], k, rank="rank")
     matches = found.groupBy("keyword").agg(F.count("*").alias("matches"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.session import new_run_dir
+from weft.session import new_run_dir, staged
 from weft.sources.lookup import read_lookup, write_lookup
 from weft.sources.tables import read_table
 
@@ -24,12 +24,14 @@ def word_index(lines: DataFrame) -> DataFrame:
     """``word, path, n, first_line, weight``: one row for each word of each file.
 
     ``weight`` is ``n`` times the logarithm of how many files there are for each one that
-    holds the word, so 0 for words of all files.  Words are counted before the shuffle.
+    holds the word, so 0 for words of all files.  Words are counted before the shuffle.  The
+    counts are stored, as they are read twice, and so is the number of files of each word: by
+    its size Spark can tell whether the counts have to be shuffled again to meet it.
     """
     files = lines.select("path").distinct().count()
-    found = lines.select("path", "line_no", F.explode(words_of("line")).alias("word")).groupBy("word", "path").agg(
-        F.count("*").alias("n"), F.min("line_no").alias("first_line"))
-    spread = found.groupBy("word").agg(F.count("*").alias("holding"))
+    found = staged(lines.select("path", "line_no", F.explode(words_of("line")).alias("word")).groupBy("word", "path").agg(
+        F.count("*").alias("n"), F.min("line_no").alias("first_line")), "words-of-files")
+    spread = staged(found.groupBy("word").agg(F.count("*").alias("holding")), "files-of-words")
     return found.join(spread, "word").select(
         "word", "path", "n", "first_line", (F.col("n") * F.ln(F.lit(files) / F.col("holding"))).alias("weight"))
 
