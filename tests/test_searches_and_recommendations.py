@@ -53,6 +53,16 @@ def test_pairs_of_items_are_counted_once(spark):
     assert [tuple(r) for r in similar.collect()] == [(1, 2, 1.0)]  # the other way is added to the stored rows
 
 
+def test_clicks_are_stored_by_user(spark, monkeypatch):
+    # they are copied to each block of items, where names in order take less room
+    stored = {}
+    monkeypatch.setattr(recommended, "staged", lambda df, label, f=recommended.staged: stored.setdefault(label, f(df, label)))
+    clicks = spark.createDataFrame([(f"u{i * 7 % 10}", f"i{i % 13}") for i in range(60)], "user string, item string")
+    recommended.recommended_items(clicks)
+    kept = [(r.user, r.bundle) for r in stored["user-bundles"].coalesce(1).collect()]
+    assert len(kept) == 60 and kept == sorted(kept)
+
+
 def test_answers_and_suggestions_of_odd_keywords(spark, tmp_path):
     asked = ["b  a,2026-11-01 00:00:00", " A b", "a b,", "a a", "ünï", "b zzz,x", ",2026", "", " \t", "the", "the a", "\U0001f600 x"]
     lines = [("f1", "a b a the"), ("f2", "b the"), ("f2", "A"), ("f3", "the ünï"), ("f4", "the  the\r"), ("f5", "")]

@@ -109,8 +109,9 @@ def recommended_items(clicks: DataFrame, k: int = 10, slice_size: int = SLICE, c
         F.count("*").alias("users"), F.bit_xor(F.xxhash64("user")).alias("crowd_a"),
         F.bit_xor(F.xxhash64(F.lit(1), "user")).alias("crowd_b")), "items")
     bundles = numbered(items.groupBy(*CROWD).agg(F.min("item").alias("first"), F.count("*").alias("items")), "first")
-    members = staged(
-        pairs.join(bundles, F.col("item") == F.col("first")).select("user", F.col("code").alias("bundle"), "users", "items"), "user-bundles")
+    members = staged(  # in order, as equal names that follow each other take little room wherever the rows are copied to
+        pairs.join(bundles, F.col("item") == F.col("first")).select("user", F.col("code").alias("bundle"), "users", "items")
+        .orderBy("user", "bundle"), "user-bundles")
     similar = both_ways(staged(_similarities(members, slice_size), "similarities"))  # staged first, so pairs are counted once
 
     # a bundle is named for its first item, so the k best bundles hold the k best items
